@@ -1,0 +1,21 @@
+"""DuckDB SQL that states what the batch jobs return, one file per job.
+
+Each ``sql/<job>.sql`` file runs over the input tables registered as views
+under their own names (``access_records``, ``geo_records``, ...).  The test
+suite runs them and compares with the Spark jobs.
+"""
+
+from __future__ import annotations
+
+import os
+
+SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
+
+
+def oracle_queries() -> dict[str, str]:
+    out = {}
+    for name in sorted(os.listdir(SQL_DIR)):
+        if name.endswith(".sql"):
+            with open(os.path.join(SQL_DIR, name)) as f:
+                out[name[:-4]] = f.read()
+    return out
