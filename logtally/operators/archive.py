@@ -26,10 +26,14 @@ def write_archive(lines: DataFrame, root: str, batch: str) -> None:
 
     Rows are range-partitioned on the batch and then the line text, so a batch
     lands in one or a few files, and a very large batch is split over several
-    tasks instead of landing on one.
+    tasks instead of landing on one.  The partition count is fixed to the
+    session's shuffle partitions: left to adaptive execution, a backfill of
+    many small batches is coalesced into a single task that then creates
+    every batch folder alone.
     """
+    parts = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        lines.repartitionByRange(batch, "value")
+        lines.repartitionByRange(parts, batch, "value")
         .sortWithinPartitions(batch)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
