@@ -48,7 +48,8 @@ def _whole_files(reader) -> DataFrame:
 
 def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
     """All lines of the files in ``folder`` as a batch DataFrame."""
-    files = spark.read.option("wholetext", "true").text(folder)
+    # wholetext goes to text() itself: text() resets the option to its own default.
+    files = spark.read.text(folder, wholetext=True)
     return _explode_files(_whole_files(files))
 
 
@@ -60,10 +61,10 @@ def stream_log_folder(
     Files are taken oldest first by modification time; ``max_files_per_trigger``
     bounds how many a micro-batch takes.
     """
-    reader = spark.readStream.option("wholetext", "true")
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return _explode_files(_whole_files(reader.text(folder)))
+    return _explode_files(_whole_files(reader.text(folder, wholetext=True)))
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
