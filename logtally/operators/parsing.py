@@ -42,10 +42,12 @@ def parse_geo_events(events: DataFrame, line: str = "line") -> DataFrame:
     ``reason`` (first failing rule: bad_json, bad_geoip, bad_country,
     bad_bucket).
 
-    The variant is parsed once in its own projection; every later field reads
-    that column.
+    The variant is parsed once: the parse sits in a one-element ``explode``.
+    A filter on the reason (or on anything derived from the document) cannot
+    be pushed below that generator, whereas through a plain projection the
+    optimizer would inline the parse into the filter once per reference.
     """
-    parsed = events.select("*", G.parse_event(line).alias("_doc"))
+    parsed = events.select("*", F.explode(F.array(G.parse_event(line))).alias("_doc"))
     parsed = parsed.select(
         "*",
         (F.col("_doc").isNotNull() & G.is_object_text(line)).alias("doc_ok"),
@@ -64,9 +66,25 @@ def parse_geo_events(events: DataFrame, line: str = "line") -> DataFrame:
         .when(G.country_is_bad(ok_geoip), F.lit(G.BAD_COUNTRY))
         .when(F.col("bucket_raw").isNull() | (F.col("bucket_raw") == ""), F.lit(G.BAD_BUCKET))
     )
-    return parsed.select(
+    out = parsed.select(
         "*",
-        G.geoip_json(ok_geoip).alias("geoip_json"),
+        ok_geoip.alias("_ok_geoip"),
         F.when(F.col("geoip_ok"), G.country_name(ok_geoip)).alias("country"),
         reason.alias("reason"),
     ).drop("_doc", "_geoip")
+    # The JSON text is built after the fence, so jobs that do not read it never build it.
+    out = _fenced(out)
+    cols = [c for c in out.columns if c not in ("_ok_geoip", "country", "reason")]
+    return out.select(
+        *cols, G.geoip_json(F.col("_ok_geoip")).alias("geoip_json"), "country", "reason"
+    )
+
+
+def _fenced(df: DataFrame) -> DataFrame:
+    """The same rows, with every column computed once.
+
+    A one-row ``inline`` is a barrier to filter pushdown, so a later filter on
+    ``reason`` reads the finished column instead of re-evaluating the variant
+    checks it was built from.
+    """
+    return df.select(F.inline(F.array(F.struct(*df.columns))))
