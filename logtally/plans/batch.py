@@ -191,6 +191,21 @@ def _country_deltas(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _merge_counts(spark: SparkSession, cells: DataFrame, deltas: DataFrame, name: str) -> DataFrame:
+    """Merge count deltas into cells, persist the result and report invalid cells.
+
+    The deltas (one row per key) are written once and read back, so the merge,
+    its range sample and the invalid-cell report share one pass over the
+    records, and a lost executor never sends the job back to the raw topic.
+    """
+    out = new_work_dir(spark, name)
+    deltas.write.mode("overwrite").parquet(f"{out}/deltas")
+    d = spark.read.parquet(f"{out}/deltas")
+    C.write_cells(C.counter_merge(cells, d), f"{out}/cells")
+    C.invalid_counter_cells(cells, d).write.mode("overwrite").parquet(f"{out}/invalid")
+    return spark.read.parquet(f"{out}/cells")
+
+
 def counter_merge_job(spark: SparkSession, folder: str) -> DataFrame:
     """Add visits per address to the stored count cells and persist them.
 
@@ -198,21 +213,17 @@ def counter_merge_job(spark: SparkSession, folder: str) -> DataFrame:
     ``invalid`` table next to the merged cells.
     """
     cells = table(spark, folder, "visitor_cells")
-    deltas = _visit_deltas(spark, folder)
-    out = new_work_dir(spark, "visitor_counts")
-    C.write_cells(C.counter_merge(cells, deltas), f"{out}/cells")
-    C.invalid_counter_cells(cells, deltas).write.mode("overwrite").parquet(f"{out}/invalid")
-    return spark.read.parquet(f"{out}/cells")
+    return _merge_counts(spark, cells, _visit_deltas(spark, folder), "visitor_counts")
 
 
 def country_counter_merge_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Add events per (bucket, country) to the stored country cells and persist them."""
+    """Add events per (bucket, country) to the stored country cells and persist them.
+
+    Cells whose text is not a count are left as they are and written to an
+    ``invalid`` table next to the merged cells.
+    """
     cells = table(spark, folder, "country_cells")
-    deltas = _country_deltas(spark, folder)
-    out = new_work_dir(spark, "country_counts")
-    C.write_cells(C.counter_merge(cells, deltas), f"{out}/cells")
-    C.invalid_counter_cells(cells, deltas).write.mode("overwrite").parquet(f"{out}/invalid")
-    return spark.read.parquet(f"{out}/cells")
+    return _merge_counts(spark, cells, _country_deltas(spark, folder), "country_counts")
 
 
 def visitor_table_backfill_job(spark: SparkSession, folder: str) -> DataFrame:
