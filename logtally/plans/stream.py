@@ -75,6 +75,20 @@ def running_visits_by_country_job(spark: SparkSession, folder: str) -> DataFrame
     return read_current(spark, folders.table, ["bucket", "country"])
 
 
+def visitor_profile_stream_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Streaming visits and last-seen per address kept by one aggregate.
+
+    Update mode cannot join two streaming aggregates, so both metrics come
+    from a single grouped aggregate; the result equals the full outer join of
+    the two stored tables.
+    """
+    J.use_state_store(spark)
+    folders = J.JobFolders(new_work_dir(spark, "visitor_profile"))
+    lines = J.access_lines(_topic_stream(spark, folder, "access_records", ACCESS_TOPIC))
+    J.finish(J.start_visitor_profile(lines, folders, trigger=J.available_now()))
+    return read_current(spark, folders.table, ["ip"]).select("ip", "visits", "last_timestamp")
+
+
 def micro_batch_trigger_job(spark: SparkSession, folder: str) -> DataFrame:
     """Cut both topics into processing-time batches (1 s and 20 s) and record them.
 
