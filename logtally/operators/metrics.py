@@ -21,6 +21,8 @@ from logtally.operators.quarantine import QUARANTINE, usable
 
 # Arrival order of a topic record: record time, then partition, then offset.
 TOPIC_ARRIVAL = ("timestamp", "partition", "seq")
+# Write order of delivered log lines: file modification time, then path, then line.
+FILE_ORDER = ("modified", "path", "line_no")
 
 
 def arrival_key(order: Sequence[str]) -> Column:

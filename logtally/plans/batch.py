@@ -17,17 +17,12 @@ from logtally.operators import archive as AR
 from logtally.operators import cells as C
 from logtally.operators import metrics as M
 from logtally.operators import quarantine as Q
-from logtally.operators.parsing import parse_access_lines
 from logtally.operators.topic_io import DEFAULT_KEY, dump_messages, publish_batch, to_records, write_dump
 from logtally.plans.tables import access_lines, access_records, geo_events, table
 from logtally.session import new_work_dir
 from logtally.sources.log_folder import distinct_lines
 from logtally.sources.topic import ACCESS_TOPIC, TOPIC_RECORD_SCHEMA, record_value
 
-# Order of delivered log lines: file modification time, then path, then line.
-FILE_ORDER = ("modified", "path", "line_no")
-
-
 # -- extraction -------------------------------------------------------------
 
 
@@ -83,14 +78,20 @@ def time_bucket_key_job(spark: SparkSession, folder: str) -> DataFrame:
 # -- quarantine -------------------------------------------------------------
 
 
+def _quarantine_table(spark: SparkSession, bad: DataFrame, name: str) -> DataFrame:
+    out = new_work_dir(spark, name)
+    bad.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
 def malformed_access_lines_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Access records the count or last-seen rule cannot use."""
-    return Q.malformed_access_lines(access_lines(spark, folder))
+    """Write the quarantine table of access records the count or last-seen rule cannot use."""
+    return _quarantine_table(spark, Q.malformed_access_lines(access_lines(spark, folder)), "access_quarantine")
 
 
 def malformed_geo_events_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Geo events the country job cannot use."""
-    return Q.malformed_geo_events(geo_events(spark, folder))
+    """Write the quarantine table of geo events the country job cannot use."""
+    return _quarantine_table(spark, Q.malformed_geo_events(geo_events(spark, folder)), "geo_quarantine")
 
 
 def malformed_reason_counts_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -301,27 +302,3 @@ def topic_publish_batch_job(spark: SparkSession, folder: str) -> DataFrame:
     topic = new_work_dir(spark, "topic")
     publish_batch(to_records(lines, DEFAULT_KEY), topic, topic=ACCESS_TOPIC, fmt="parquet")
     return spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(topic).select("key", "value")
-
-
-# -- delivered log files ----------------------------------------------------
-
-
-def log_file_source_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Every delivered log line once, as the folder source yields it."""
-    return distinct_lines(table(spark, folder, "log_files")).select(
-        "path", "line_no", "line", "modified"
-    )
-
-
-def _file_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return parse_access_lines(distinct_lines(table(spark, folder, "log_files")))
-
-
-def running_visits_by_ip_from_files_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Visits per address over distinct delivered log lines."""
-    return M.visits_by_ip(_file_lines(spark, folder))
-
-
-def last_seen_by_ip_from_files_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Last-seen per address over delivered log lines in file write order."""
-    return M.last_seen_by_ip(_file_lines(spark, folder), FILE_ORDER)

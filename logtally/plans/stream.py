@@ -11,8 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logtally.operators.metrics import FILE_ORDER
+from logtally.operators.parsing import parse_access_lines
 from logtally.operators.topic_io import DEFAULT_KEY
 from logtally.session import new_work_dir, prepare_session, table_stream_path
+from logtally.sources.log_folder import LINE_SCHEMA, drop_redelivered
 from logtally.sources.topic import ACCESS_TOPIC, GEO_TOPIC, TOPIC_RECORD_SCHEMA, stream_topic
 from logtally.streaming import jobs as J
 from logtally.streaming.state_table import read_current
@@ -110,24 +113,62 @@ def micro_batch_trigger_job(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _delivered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered log lines as a stream, each (path, line_no) once."""
+    lines = (
+        spark.readStream.schema(LINE_SCHEMA)
+        .option("maxFilesPerTrigger", REPLAY_FILES_PER_TRIGGER)
+        .parquet(table_stream_path(folder, "log_files"))
+    )
+    return drop_redelivered(lines)
+
+
 def topic_publish_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     """Ship every delivered log line to the access topic under the constant key.
 
-    The delivered lines arrive as a stream; a file delivered twice carries the
-    same ``(path, line_no)`` and modification time, so it is dropped within a
-    watermark on the modification time and published once.
+    A file delivered twice is published once; the checkpoint records what was
+    shipped, so a restart republishes nothing.
     """
     out = new_work_dir(spark, "shipper")
-    lines = (
-        spark.readStream.schema("path string, line_no bigint, line string, modified timestamp")
-        .option("maxFilesPerTrigger", REPLAY_FILES_PER_TRIGGER)
-        .parquet(table_stream_path(folder, "log_files"))
-        .withWatermark("modified", "7 days")
-        .dropDuplicatesWithinWatermark(["path", "line_no"])
-    )
     q = J.start_log_shipper(
-        lines, f"{out}/topic", f"{out}/_checkpoint", key=DEFAULT_KEY, fmt="parquet",
-        trigger=J.available_now(),
+        _delivered_lines(spark, folder), f"{out}/topic", f"{out}/_checkpoint",
+        key=DEFAULT_KEY, fmt="parquet", trigger=J.available_now(),
     )
     J.finish([q])
     return spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(f"{out}/topic").select("key", "value")
+
+
+def log_file_source_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every delivered log line once, taken by a checkpointed stream."""
+    out = new_work_dir(spark, "log_lines")
+    q = (
+        _delivered_lines(spark, folder).writeStream.format("parquet")
+        .option("path", f"{out}/lines")
+        .option("checkpointLocation", f"{out}/_checkpoint")
+        .trigger(**J.available_now())
+        .start()
+    )
+    J.finish([q])
+    return spark.read.schema(LINE_SCHEMA).parquet(f"{out}/lines")
+
+
+def running_visits_by_ip_from_files_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Streaming all-time visits per address over delivered log lines."""
+    J.use_state_store(spark)
+    folders = J.JobFolders(new_work_dir(spark, "file_visits_by_ip"))
+    lines = parse_access_lines(_delivered_lines(spark, folder))
+    J.finish(J.start_visits_by_ip(lines, folders, trigger=J.available_now()))
+    return read_current(spark, folders.table, ["ip"])
+
+
+def last_seen_by_ip_from_files_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Streaming last-seen per address over delivered log lines in file write order."""
+    J.use_state_store(spark)
+    folders = J.JobFolders(new_work_dir(spark, "file_last_seen_by_ip"))
+    lines = parse_access_lines(_delivered_lines(spark, folder))
+    J.finish(
+        J.start_last_seen_by_ip(
+            lines, folders, order=FILE_ORDER, archive=False, trigger=J.available_now()
+        )
+    )
+    return read_current(spark, folders.table, ["ip"])

@@ -20,6 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LINE_COLUMNS = ["path", "line_no", "line", "modified"]
+LINE_SCHEMA = "path string, line_no bigint, line string, modified timestamp"
+
+# Event time after a file's modification within which a second delivery of
+# the same file is recognised as a copy.
+REDELIVERY_WINDOW = "7 days"
 
 
 def _explode_files(files: DataFrame) -> DataFrame:
@@ -74,3 +79,18 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     so a file repeated many times costs no more shuffle than a single copy.
     """
     return lines.dropDuplicates(["path", "line_no"])
+
+
+def drop_redelivered(lines: DataFrame, window: str = REDELIVERY_WINDOW) -> DataFrame:
+    """One row per (path, line_no) on a stream of delivered lines.
+
+    A redelivered file repeats its lines with the same modification time, so
+    duplicates are recognised within a watermark on ``modified``; the state
+    holds only the lines of files modified within ``window`` of the newest
+    one, instead of every line ever read.  A copy arriving later than that is
+    not recognised.  A folder source needs none of this: it never reads the
+    same path twice.
+    """
+    return lines.withWatermark("modified", window).dropDuplicatesWithinWatermark(
+        ["path", "line_no"]
+    )
