@@ -40,7 +40,7 @@ from logtally.operators.parsing import parse_access_lines, parse_geo_events
 from logtally.operators.quarantine import QUARANTINE
 from logtally.operators.topic_io import DEFAULT_KEY, to_records
 from logtally.sources.topic import ACCESS_TOPIC, KAFKA, record_value
-from logtally.streaming.state_table import BATCH_COLUMN, write_batch
+from logtally.streaming.state_table import BATCH_COLUMN, compact, write_batch
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -49,6 +49,9 @@ VISITS_INTERVAL = 1
 LAST_SEEN_INTERVAL = 1
 COUNTRY_INTERVAL = 20
 
+# A state table is compacted into a snapshot after every this many batches.
+COMPACT_EVERY = 100
+
 
 def processing_trigger(seconds: float) -> dict:
     """Disjoint processing-time micro-batches every ``seconds`` until stopped."""
@@ -94,10 +97,20 @@ def use_state_store(spark: SparkSession, provider: str | None = ROCKSDB_PROVIDER
 
 
 def _start_table_writer(
-    agg: DataFrame, path: str, checkpoint: str, trigger: Mapping, name: str
+    agg: DataFrame,
+    path: str,
+    checkpoint: str,
+    trigger: Mapping,
+    name: str,
+    keys: Sequence[str],
+    compact_every: int | None = None,
 ) -> StreamingQuery:
+    every = compact_every or COMPACT_EVERY
+
     def write(rows: DataFrame, batch_id: int) -> None:
         write_batch(rows, path, batch_id)
+        if batch_id > 0 and batch_id % every == 0:
+            compact(rows.sparkSession, path, keys, batch_id)
 
     return (
         agg.writeStream.queryName(name)
@@ -150,7 +163,7 @@ def start_visits_by_ip(
     queries = [
         _start_table_writer(
             visits_by_ip(lines, on_error=on_error),
-            folders.table, folders.checkpoint("totals"), trigger, name,
+            folders.table, folders.checkpoint("totals"), trigger, name, ["ip"],
         )
     ]
     if on_error == QUARANTINE:
@@ -182,7 +195,7 @@ def start_last_seen_by_ip(
     queries = [
         _start_table_writer(
             last_seen_by_ip(lines, order, on_error=on_error),
-            folders.table, folders.checkpoint("latest"), trigger, name,
+            folders.table, folders.checkpoint("latest"), trigger, name, ["ip"],
         )
     ]
 
@@ -227,7 +240,8 @@ def start_visitor_profile(
     trigger = trigger or processing_trigger(VISITS_INTERVAL)
     return [
         _start_table_writer(
-            visitor_profile(lines, order), folders.table, folders.checkpoint("profile"), trigger, name
+            visitor_profile(lines, order), folders.table, folders.checkpoint("profile"), trigger, name,
+            ["ip"],
         )
     ]
 
@@ -245,7 +259,7 @@ def start_visits_by_country(
     queries = [
         _start_table_writer(
             visits_by_country(events, on_error=on_error),
-            folders.table, folders.checkpoint("totals"), trigger, name,
+            folders.table, folders.checkpoint("totals"), trigger, name, ["bucket", "country"],
         )
     ]
     if on_error == QUARANTINE:

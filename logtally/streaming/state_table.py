@@ -8,9 +8,13 @@ own partition ``batch_id=N``, with dynamic partition overwrite.  So:
   own partition with the same rows and changes nothing;
 * the current table is, per key, the row from the highest ``batch_id``.
 
-``compact`` folds the partitions into a snapshot so that reads stay cheap as
-batches accumulate.  The snapshot is written next to the table and never
-replaces data in place.
+Short triggers add a partition per second, so the table is compacted every
+few batches: the current rows up to batch N are written as a snapshot under
+``_snapshots/upto=N`` (hidden from Parquet discovery by its leading
+underscore).  Readers take the newest complete snapshot plus only the batch
+partitions after it, so a read costs the table's size plus the recent
+changes, however long the stream has run.  Nothing is deleted; old batch
+partitions are left to the storage's retention policy.
 """
 
 from __future__ import annotations
@@ -21,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_COLUMN = "batch_id"
+SNAPSHOTS = "_snapshots"
 
 
 def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
@@ -41,16 +46,48 @@ def latest_rows(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     return history.groupBy(*keys).agg(latest).select(*keys, "_v.*")
 
 
+def _latest_snapshot(
+    spark: SparkSession, path: str, before: int | None = None
+) -> tuple[int, str] | None:
+    """(N, folder) of the newest completely written snapshot, N < ``before`` if given."""
+    jvm = spark._jvm
+    root = jvm.org.apache.hadoop.fs.Path(f"{path}/{SNAPSHOTS}")
+    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    done = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if not name.startswith("upto="):
+            continue
+        upto = int(name[len("upto="):])
+        complete = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+        if complete and (before is None or upto < before):
+            done.append((upto, status.getPath().toString()))
+    return max(done) if done else None
+
+
+def _history(spark: SparkSession, path: str, before: int | None = None) -> DataFrame:
+    """Batch rows after the newest usable snapshot, plus that snapshot as one batch."""
+    history = spark.read.parquet(path)
+    snapshot = _latest_snapshot(spark, path, before)
+    if snapshot is None:
+        return history
+    upto, folder = snapshot
+    base = spark.read.parquet(folder).withColumn(BATCH_COLUMN, F.lit(upto).cast("bigint"))
+    return base.unionByName(history.filter(F.col(BATCH_COLUMN) > upto))
+
+
 def read_current(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
     """The table as of the last written batch."""
-    return latest_rows(spark.read.parquet(path), keys)
+    return latest_rows(_history(spark, path), keys)
 
 
-def compact(spark: SparkSession, path: str, snapshot: str, keys: Sequence[str]) -> None:
-    """Write the current table to ``snapshot`` as a single partition ``batch_id=-1``.
+def compact(spark: SparkSession, path: str, keys: Sequence[str], upto: int) -> None:
+    """Write the current rows up to batch ``upto`` as a snapshot.
 
-    Readers may then use ``snapshot`` plus only the partitions written after
-    the compaction.
+    Built from older snapshots and batches only, so rewriting the same
+    snapshot (a replayed batch) gives the same rows.
     """
-    current = read_current(spark, path, keys)
-    write_batch(current, snapshot, -1)
+    history = _history(spark, path, before=upto).filter(F.col(BATCH_COLUMN) <= upto)
+    latest_rows(history, keys).write.mode("overwrite").parquet(f"{path}/{SNAPSHOTS}/upto={upto}")

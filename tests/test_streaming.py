@@ -69,7 +69,8 @@ def table(df, keys):
     return {tuple(r[k] for k in keys): tuple(r[c] for c in df.columns if c not in keys) for r in df.collect()}
 
 
-def test_stream_restart_and_replay_equal_batch(spark, scratch):
+def test_stream_restart_and_replay_equal_batch(spark, scratch, monkeypatch):
+    monkeypatch.setattr(J, "COMPACT_EVERY", 1)  # snapshot after every batch, replay included
     prepare_session(spark)
     J.use_state_store(spark)
     topic_dir, geo_dir = f"{scratch}/topic", f"{scratch}/geo"
@@ -92,6 +93,7 @@ def test_stream_restart_and_replay_equal_batch(spark, scratch):
     assert table(read_current(spark, country.table, ["bucket", "country"]), ["bucket", "country"]) == want
     assert want[("2026-11-01 10:00", "ALIEN")] == (3,)
 
+    assert os.listdir(f"{visits.table}/_snapshots")
     # The archive holds each usable line once, although the last batch ran twice.
     archive = spark.read.text(latest.archive)
     assert archive.count() == all_access.filter(F.col("reason_last_seen").isNull()).count()
@@ -136,3 +138,25 @@ def test_log_folder_reads_each_file_once(spark, scratch):
     run()
     assert spark.read.parquet(out).count() == 4
     assert distinct_lines(spark.read.parquet(out).unionByName(spark.read.parquet(out))).count() == 4
+
+
+def test_state_table_reads_snapshot_plus_newer_batches(spark, scratch):
+    from logtally.streaming.state_table import compact, latest_rows, write_batch
+
+    path = f"{scratch}/table"
+    batches = [
+        [("a", 1), ("b", 1)],
+        [("a", 2)],
+        [("c", 1)],
+        [("b", 5), ("d", 1)],
+    ]
+    for i, rows in enumerate(batches):
+        write_batch(spark.createDataFrame(rows, "ip string, visits bigint"), path, i)
+        if i == 2:
+            compact(spark, path, ["ip"], 2)
+    want = {"a": 2, "b": 5, "c": 1, "d": 1}
+    assert {r.ip: r.visits for r in read_current(spark, path, ["ip"]).collect()} == want
+    assert {r.ip: r.visits for r in latest_rows(spark.read.parquet(path), ["ip"]).collect()} == want
+    # A snapshot written again for the same batch changes nothing.
+    compact(spark, path, ["ip"], 2)
+    assert {r.ip: r.visits for r in read_current(spark, path, ["ip"]).collect()} == want
