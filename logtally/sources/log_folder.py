@@ -6,18 +6,21 @@ gets its file path, its 1-based line number and the file's modification
 time: together these identify the line and order it in write order, which
 stands in for arrival order when there are no topic offsets.
 
-Line numbers need the whole file, so a file is read as one value and split
-on ``\\n`` inside the task (carriage returns stay part of the line).  Files
-are bounded by the rotation size, so one file per task is safe; the files of
-a folder still spread over all executors.  A streaming read remembers every
-file it has taken in its checkpoint, so a restart reads no file twice and
-later appends to a file already read are ignored.
+Lines end at ``\\n`` only, so carriage returns stay part of the line.  A
+batch read splits large files across tasks and numbers lines from per-split
+counts.  A stream reads each new file as one value and splits it inside the
+task, since a stream cannot run the running sum over splits; files are
+bounded by the rotation size, so one file per task is safe there.  A
+streaming read remembers every file it has taken in its checkpoint, so a
+restart reads no file twice and later appends to a file already read are
+ignored.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 LINE_COLUMNS = ["path", "line_no", "line", "modified"]
 LINE_SCHEMA = "path string, line_no bigint, line string, modified timestamp"
@@ -52,10 +55,37 @@ def _whole_files(reader) -> DataFrame:
 
 
 def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """All lines of the files in ``folder`` as a batch DataFrame."""
-    # wholetext goes to text() itself: text() resets the option to its own default.
-    files = spark.read.text(folder, wholetext=True)
-    return _explode_files(_whole_files(files))
+    """All lines of the files in ``folder`` as a batch DataFrame.
+
+    Files are read in splits like any text input, so a large file is spread
+    over many tasks.  Line numbers come from counting the lines of each
+    split: a running sum of the counts of a file's earlier splits is the
+    number of lines before the split, and a line's place within its split
+    comes from its position in the task.  Only the per-split counts are
+    aggregated and joined back, never the lines themselves.
+    """
+    w = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    raw = (
+        spark.read.text(folder, lineSep="\n")
+        .select(
+            F.col("value").alias("line"),
+            F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_modification_time").alias("modified"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("_pos"),
+        )
+    )
+    splits = (
+        raw.groupBy("path", "block")
+        .agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
+        .select("path", "block", "_first", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_before"))
+    )
+    return raw.join(splits, ["path", "block"]).select(
+        "path",
+        (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("bigint").alias("line_no"),
+        "line",
+        "modified",
+    )
 
 
 def stream_log_folder(

@@ -160,3 +160,29 @@ def test_state_table_reads_snapshot_plus_newer_batches(spark, scratch):
     # A snapshot written again for the same batch changes nothing.
     compact(spark, path, ["ip"], 2)
     assert {r.ip: r.visits for r in read_current(spark, path, ["ip"]).collect()} == want
+
+
+def test_log_folder_numbers_lines_across_splits(spark, scratch):
+    logs = f"{scratch}/logs"
+    os.makedirs(logs)
+    texts = {
+        "access.log.1": "".join(f"10.0.0.{i} - - [01/Nov/2026:10:00:{i:02d} +0000] x\n" for i in range(40)),
+        "access.log.2": "a\r\n\nb\n" * 30 + "last line without newline",
+        "access.log.3": "",
+    }
+    for name, text in texts.items():
+        with open(f"{logs}/{name}", "w") as f:
+            f.write(text)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64")
+    try:
+        df = read_log_folder(spark, logs)
+        splits = spark.read.text(logs).select("_metadata.file_path", "_metadata.file_block_start")
+        assert splits.distinct().count() > 10
+        got = {(os.path.basename(r.path), r.line_no): r.line for r in df.collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    want = {}
+    for name, text in texts.items():
+        lines = text[:-1].split("\n") if text.endswith("\n") else (text.split("\n") if text else [])
+        want.update({(name, i + 1): line for i, line in enumerate(lines)})
+    assert got == want
