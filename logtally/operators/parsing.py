@@ -45,7 +45,7 @@ def parse_geo_events(events: DataFrame, line: str = "line") -> DataFrame:
     The variant is parsed once: the parse sits in a one-element ``explode``.
     A filter on the reason (or on anything derived from the document) cannot
     be pushed below that generator, whereas through a plain projection the
-    optimizer would inline the parse into the filter once per reference.
+    optimizer would inline the parse into the filter once per use.
     """
     parsed = events.select("*", F.explode(F.array(G.parse_event(line))).alias("_doc"))
     parsed = parsed.select(

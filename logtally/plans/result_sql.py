@@ -1,4 +1,4 @@
-"""DuckDB SQL that states what the batch jobs return, one file per job.
+"""DuckDB SQL that states what each job returns, one file per job.
 
 Each ``sql/<job>.sql`` file runs over the input tables registered as views
 under their own names (``access_records``, ``geo_records``, ...).  The test
@@ -12,7 +12,8 @@ import os
 SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
 
 
-def oracle_queries() -> dict[str, str]:
+def result_sql() -> dict[str, str]:
+    """SQL text per job name."""
     out = {}
     for name in sorted(os.listdir(SQL_DIR)):
         if name.endswith(".sql"):
