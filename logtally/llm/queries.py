@@ -14,6 +14,7 @@ from logtally.llm.mixing import estimated_tokens, mix_sources
 from logtally.llm.packing import pack_documents
 from logtally.llm.quality_rules import judge_documents, rules_from_labels
 from logtally.llm.sharding import assign_shards
+from logtally.llm.suffix_dedup import remove_repeats
 from logtally.llm.toxicity import score_toxicity, train_on_labels
 from logtally.llm.va_search import nearest
 from logtally.llm.web_archive import read_records, record_places, write_archives
@@ -35,6 +36,12 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return judge_documents(docs, rules_from_labels(docs, read_table(spark, folder, "labels")))
 
 
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages that an earlier one has, as a checksum."""
+    kept = remove_repeats(read_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The training order of all documents, with no source read more than twice as often as another."""
     docs = read_table(spark, folder, "documents").select(
