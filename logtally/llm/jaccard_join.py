@@ -21,7 +21,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,7 +32,9 @@ from logtally.llm.components import connected_components
 DIFFERENCES, SUBPARTS = 1, 2
 BAND_RATIO = 1.25
 # Sets that are compared with each other in one group.
-GROUP = 512
+GROUP = 2048
+# Sets that are all compared if signatures chain them together.
+FAMILY = 8192
 _LOWER = bytes(range(256)).lower()
 _MIX = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xFF51AFD7ED558CCD)
 
@@ -183,14 +185,61 @@ def _groups(signed: DataFrame) -> DataFrame:
     )
     hot = written(hot.select("_hot", F.ceil(F.col("count") * 2 / GROUP).alias("_chunks")), "hot-signatures")
     # Their sets are dealt into chunks, and every two chunks make a group.
-    chunks = F.coalesce("_chunks", F.lit(1))
-    own = F.pmod(F.xxhash64("key"), chunks)
-    dealt = rows.join(hot, F.col("sig") == F.col("_hot"), "left").select(
-        "sig", "key", chunks.alias("_n"), own.alias("_a"), F.explode(F.sequence(F.lit(0), chunks - 1)).alias("_b")
-    )
-    cell = F.least("_a", "_b") * F.col("_n") + F.greatest("_a", "_b")
-    grouped = dealt.groupBy("sig", cell.alias("_cell")).agg(F.collect_set("key").alias("members"))
-    return grouped.where("size(members) > 1").select(F.array_sort("members").alias("members")).distinct()
+    dealt = _in_cells(rows.join(hot, F.col("sig") == F.col("_hot"), "left"), "key", F.coalesce("_chunks", F.lit(1)))
+    place = F.xxhash64("sig", "_cell")
+
+    def group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Collect the keys of each place; rows come sorted by place."""
+        place, key = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+        for batch in batches:
+            place = np.append(place, batch.column(0).to_numpy())
+            key = np.append(key, batch.column(1).to_numpy())
+            # The last place may go on in the next batch.
+            last = int(np.searchsorted(place, place[-1])) if len(place) else 0
+            yield _arrays(place[:last], key[:last])
+            place, key = place[last:], key[last:]
+        yield _arrays(place, key)
+
+    parts = int(signed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sorted_rows = dealt.select(place.alias("place"), "key").repartition(parts, "place").sortWithinPartitions("place")
+    return sorted_rows.mapInArrow(group, "members array<long>").distinct()
+
+
+def _in_cells(rows: DataFrame, key: str, chunks: Column) -> DataFrame:
+    """Copy each row to every pair of chunks that its own chunk is in (``_cell``); one chunk is one cell."""
+    own = F.pmod(F.xxhash64(key), chunks)
+    dealt = rows.select("*", chunks.alias("_n"), own.alias("_a"), F.explode(F.sequence(F.lit(0), chunks - 1)).alias("_b"))
+    return dealt.withColumn("_cell", F.least("_a", "_b") * F.col("_n") + F.greatest("_a", "_b"))
+
+
+def _arrays(place: np.ndarray, key: np.ndarray) -> pa.RecordBatch:
+    """The sorted distinct keys of every place that has two or more."""
+    starts = np.flatnonzero(np.append(True, place[1:] != place[:-1])) if len(place) else np.zeros(0, dtype=np.int64)
+    sizes = np.diff(np.append(starts, len(place)))
+    found = (np.unique(key[s : s + n]) for s, n in zip(starts[sizes > 1].tolist(), sizes[sizes > 1].tolist(), strict=True))
+    members = pa.array([m for m in found if len(m) > 1], pa.list_(pa.int64()))
+    return pa.RecordBatch.from_arrays([members], ["members"])
+
+
+def _comparisons(groups: DataFrame) -> DataFrame:
+    """Which sets to compare with which: ``unit`` and ``key``, every group within some unit.
+
+    A family of near copies shares signatures in a great many combinations.  Its sets are
+    cheaper to compare all at once, in cells of bounded size; only where groups chain
+    up to more than FAMILY sets is each group compared by itself.
+    """
+    first = F.element_at("members", 1)
+    chained = groups.select(first.alias("a"), F.explode("members").alias("b"))
+    families = written(connected_components(chained), "families")
+    sizes = written(families.groupBy(F.col("component").alias("_family")).agg(F.count("*").alias("_size")), "family-sizes")
+    sized = families.join(sizes, F.col("component") == F.col("_family"))
+    chunks = F.when(F.col("_size") > GROUP, F.ceil(F.col("_size") * 2 / GROUP)).otherwise(1)
+    small = _in_cells(sized.where(F.col("_size") <= FAMILY), "node", chunks)
+    small = small.select(F.xxhash64("component", "_cell").alias("unit"), F.col("node").alias("key"))
+    large = sized.where(F.col("_size") > FAMILY).select("node")
+    alone = groups.join(large, first == F.col("node"), "left_semi")
+    alone = alone.select(F.xxhash64("members").alias("unit"), F.explode("members").alias("key"))
+    return small.unionByName(alone)
 
 
 def _links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -200,9 +249,12 @@ def _links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     if n == 2:
         shared = np.array([[0, len(np.intersect1d(*sets, assume_unique=True))]] * 2)
     else:
-        words, at = np.unique(np.concatenate(sets), return_inverse=True)
-        shared = np.zeros((n, n))
-        row = np.repeat(np.arange(n), size)
+        found, at, seen = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        # What one set alone has is shared with none.
+        common = seen > 1
+        row = np.repeat(np.arange(n), size)[common[at]]
+        at, words = (np.cumsum(common) - 1)[at[common[at]]], found[common]
+        shared = np.zeros((n, n), dtype=np.float32)
         for start in range(0, len(words), 8192):
             own = (at >= start) & (at < start + 8192)
             has = np.zeros((n, min(8192, len(words) - start)), dtype=np.float32)
@@ -265,22 +317,19 @@ def similar_documents(
         signed.where("key is not null and doc_id is not null").groupBy("key").agg(F.min("doc_id").alias("first")),
         "copies",
     )
-    groups = written(_groups(signed), "candidates").withColumn("group", F.xxhash64("members"))
-    members = groups.select("group", F.explode("members").alias("key")).join(classes, "key")
-    members = written(members.select("group", "first"), "members")
+    groups = written(_groups(signed), "candidates")
+    members = written(_comparisons(groups).join(classes, "key").select("unit", "first"), "members")
 
     def as_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingles(t.as_py(), words).tobytes() for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
 
-    wanted = members.select(F.col("first").alias("doc_id")).distinct()
-    sets = narrow.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(
-        as_sets, "doc_id long, shingles binary"
-    )
-    compared = members.join(sets, F.col("first") == F.col("doc_id")).select("group", "doc_id", "shingles")
+    wanted = written(members.select(F.col("first").alias("doc_id")).distinct(), "wanted")
+    sets = narrow.join(wanted, "doc_id", "left_semi").mapInArrow(as_sets, "doc_id long, shingles binary")
+    compared = members.join(sets, F.col("first") == F.col("doc_id")).select("unit", "doc_id", "shingles")
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    links = compared.repartition(parts, "group").sortWithinPartitions("group").mapInArrow(
+    links = compared.repartition(parts, "unit").sortWithinPartitions("unit").mapInArrow(
         _compare(percent, words), "a long, b long"
     )
     joined = connected_components(links)

@@ -17,7 +17,7 @@ again.
 
 from __future__ import annotations
 
-import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,7 +31,7 @@ from logtally.llm.common import written
 LENGTH, ANCHOR = 50, 28
 SIDE = LENGTH - ANCHOR
 # Bytes of text that a task turns into one run.
-RUN_BYTES = 8 << 20
+RUN_BYTES = 3 << 20
 _BASE = 0x9E3779B97F4A7C15
 _NONE = np.uint64(2**64 - 1)
 _FINGERPRINTS = "part int, ids binary, doc binary, at binary, hash binary"
@@ -238,8 +238,10 @@ def _runs(parts: int):
                 for at in np.unique(np.frombuffer(places, dtype="<u4")).tolist():
                     p = start + at
                     after, before = min(SIDE, end - p - ANCHOR), min(SIDE, at)
+                    if before + after < SIDE:
+                        continue
                     string = raw[p : p + ANCHOR + after].ljust(LENGTH, b"\0") + raw[p - before : p][::-1].ljust(SIDE, b"\0")
-                    part = hash_of(string[:ANCHOR]) % parts
+                    part = zlib.crc32(string[:ANCHOR]) % parts
                     entries.setdefault(part, []).append((string, before, after, doc, at))
                 start = end
             for part, found in entries.items():
@@ -260,10 +262,6 @@ def _runs(parts: int):
     return runs
 
 
-def hash_of(anchor: bytes) -> int:
-    return int.from_bytes(hashlib.blake2b(anchor, digest_size=6).digest())
-
-
 _RUN_SCHEMA = pa.schema([("part", pa.int32()), *((n, pa.binary()) for n in ("shared", "rest", "docs", "at", "before", "after", "repeats"))])
 
 
@@ -272,7 +270,11 @@ def _judge(group: list[tuple[bytes, int, int, int, int]]) -> Iterator[tuple[int,
 
     Every LENGTH bytes around the anchor belong to the first document that has them.
     """
-    if all(e[3] == group[0][3] for e in group):
+    owner = min(e[3] for e in group)
+    if all(e[3] == owner for e in group):
+        return
+    if len({e[:3] for e in group}) == 1:
+        yield from ((e[3], e[4] - e[1], e[4] + ANCHOR + e[2]) for e in group if e[3] > owner)
         return
     first: dict[tuple[int, bytes], int] = {}
     windows = []
