@@ -31,9 +31,24 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Stands after the line when it is parsed, to show where the line's value ended.
+_END = "end of line"
+
+
 def parse_event(line: Column | str) -> Column:
-    """The line as a variant, or null when it is not valid JSON."""
-    return F.try_parse_json(_col(line))
+    """The line and an end mark as one variant array, or null when that is not valid JSON.
+
+    The parser stops at the end of the first value and ignores what follows, so a line
+    by itself would also be accepted with text after its object.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), _col(line), F.lit(f',"{_END}"]')))
+
+
+def only_value(parsed: Column) -> Column:
+    """The line's value when the line holds exactly one, else null."""
+    alone = F.try_variant_get(parsed, "$[1]", "string") == _END
+    alone &= F.try_variant_get(parsed, "$[2]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(parsed, "$[0]", "variant"))
 
 
 def is_object_text(line: Column | str) -> Column:

@@ -43,8 +43,12 @@ def write_archive(lines: DataFrame, root: str, batch: str) -> None:
 
 
 def read_archive(spark: SparkSession, root: str, batch: str) -> DataFrame:
-    """Archive lines with their batch value, as written."""
-    return spark.read.text(root).select(F.col(batch).cast("bigint").alias(batch), "value")
+    """Archive lines with their batch value, as written.
+
+    Lines end at a line feed only, so carriage returns in a value come back.  A value
+    with a line feed in it comes back as two lines.
+    """
+    return spark.read.text(root, lineSep="\n").select(F.col(batch).cast("bigint").alias(batch), "value")
 
 
 def decode_archive(archive: DataFrame) -> DataFrame:

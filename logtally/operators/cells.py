@@ -96,24 +96,24 @@ def counter_merge(cells: DataFrame, deltas: DataFrame) -> DataFrame:
     """Add count deltas to stored counts; a missing cell counts as zero.
 
     ``deltas`` has ``row_key, qualifier, delta`` with unique keys.  A stored
-    cell that is not a valid count is left unchanged (see
-    ``invalid_counter_cells``).  Merging deltas in two steps equals merging
+    cell that is not a valid count, or whose sum would not fit 64 bits, is left
+    unchanged (see ``invalid_counter_cells``).  Merging deltas in two steps equals merging
     their sum, because absent cells start at zero and valid sums stay valid.
     """
     m = _merged(cells, deltas)
     value = (
         F.when(F.col("value").isNull(), count_text(F.col("delta")))
-        .when(F.col("delta").isNull() | F.col("_stored").isNull(), F.col("value"))
-        .otherwise(count_text(F.col("_stored") + F.col("delta")))
+        .when(F.col("delta").isNull(), F.col("value"))
+        .otherwise(F.coalesce(count_text(F.try_add("_stored", "delta")), F.col("value")))
     )
     return m.select(*CELL_KEY, value.alias("value"))
 
 
 def invalid_counter_cells(cells: DataFrame, deltas: DataFrame) -> DataFrame:
-    """Cells that received a delta but hold text that is not a count."""
+    """Cells that received a delta but hold no count, or one too large to add it to."""
     d = deltas.select(*CELL_KEY, F.col("delta").cast("bigint").alias("delta"))
-    return cells.join(d, CELL_KEY, "left_semi").filter(
-        count_value("value").isNull()
+    return cells.join(d.where("delta is not null"), CELL_KEY).filter(
+        F.try_add(count_value("value"), "delta").isNull()
     ).select(*CELL_COLUMNS)
 
 
@@ -121,7 +121,7 @@ def visitor_table_backfill(cells: DataFrame, profile: DataFrame) -> DataFrame:
     """Stored visitor metrics combined with a visitor profile from records.
 
     ``profile`` has ``ip, visits, last_timestamp``.  visits is the stored count
-    plus the profile's visits; an invalid stored count makes it null, as does
+    plus the profile's visits; an invalid stored count or a sum over 64 bits makes it null, as does
     having neither a count cell nor records.  last_timestamp prefers the
     profile and falls back to the stored cell.
     """
@@ -134,7 +134,7 @@ def visitor_table_backfill(cells: DataFrame, profile: DataFrame) -> DataFrame:
     visits = (
         F.when(count_cell.isNull() & F.col("visits").isNull(), F.lit(None).cast("bigint"))
         .when(count_cell.isNotNull() & stored_n.isNull(), F.lit(None).cast("bigint"))
-        .otherwise(F.coalesce(stored_n, F.lit(0)) + F.coalesce(F.col("visits"), F.lit(0)))
+        .otherwise(F.try_add(F.coalesce(stored_n, F.lit(0)), F.coalesce(F.col("visits"), F.lit(0))))
     )
     return j.select(
         F.col("row_key").alias("ip"),
@@ -157,7 +157,7 @@ def country_table_backfill(cells: DataFrame, counts: DataFrame) -> DataFrame:
     stored_n = count_value("_text")
     visits = F.when(
         F.col("_text").isNotNull() & stored_n.isNull(), F.lit(None).cast("bigint")
-    ).otherwise(F.coalesce(stored_n, F.lit(0)) + F.coalesce(F.col("visits"), F.lit(0)))
+    ).otherwise(F.try_add(F.coalesce(stored_n, F.lit(0)), F.coalesce(F.col("visits"), F.lit(0))))
     return j.select("bucket", "country", visits.alias("visits"))
 
 

@@ -47,7 +47,8 @@ def parse_geo_events(events: DataFrame, line: str = "line") -> DataFrame:
     be pushed below that generator, whereas through a plain projection the
     optimizer would inline the parse into the filter once per use.
     """
-    parsed = events.select("*", F.explode(F.array(G.parse_event(line))).alias("_doc"))
+    parsed = events.select("*", F.explode(F.array(G.parse_event(line))).alias("_all"))
+    parsed = parsed.select("*", F.explode(F.array(G.only_value(F.col("_all")))).alias("_doc")).drop("_all")
     parsed = parsed.select(
         "*",
         (F.col("_doc").isNotNull() & G.is_object_text(line)).alias("doc_ok"),

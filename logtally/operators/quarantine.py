@@ -67,12 +67,14 @@ def reason_counts(parsed_access: DataFrame, parsed_geo: DataFrame) -> DataFrame:
         .groupBy("reason_count", "reason_last_seen")
         .agg(F.count(F.lit(1)).alias("records"))
     )
-    visits = access.filter(F.col("reason_count").isNotNull()).select(
-        F.lit(RULE_VISITS).alias("rule"), F.col("reason_count").alias("reason"), "records"
-    )
-    last_seen = access.select(
-        F.lit(RULE_LAST_SEEN).alias("rule"), F.col("reason_last_seen").alias("reason"), "records"
+    # Both rules come from the one aggregate: a filter on either would be pushed below it and scan twice.
+    by_rule = F.inline(
+        F.array(
+            F.struct(F.lit(RULE_VISITS).alias("rule"), F.col("reason_count").alias("reason")),
+            F.struct(F.lit(RULE_LAST_SEEN).alias("rule"), F.col("reason_last_seen").alias("reason")),
+        )
     )
+    access = access.select("records", by_rule).where("reason is not null").select("rule", "reason", "records")
     country = (
         parsed_geo.filter(F.col("reason").isNotNull())
         .groupBy("reason")
@@ -80,8 +82,7 @@ def reason_counts(parsed_access: DataFrame, parsed_geo: DataFrame) -> DataFrame:
         .select(F.lit(RULE_COUNTRY).alias("rule"), "reason", "records")
     )
     return (
-        visits.unionByName(last_seen)
-        .unionByName(country)
+        access.unionByName(country)
         .groupBy("rule", "reason")
         .agg(F.sum("records").cast("bigint").alias("records"))
     )

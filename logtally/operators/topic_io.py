@@ -18,8 +18,8 @@ from logtally.sources.topic import ACCESS_TOPIC, KAFKA
 
 # Key written by the log shipper unless told otherwise.
 DEFAULT_KEY = "Key"
-# Key mode that uses each line's client address instead of a constant.
-KEY_BY_ADDRESS = "address"
+# Given instead of a constant text, this keys each record by its line's client address.
+KEY_BY_ADDRESS = None
 
 
 def dump_messages(records: DataFrame) -> DataFrame:
@@ -41,14 +41,14 @@ def write_dump(messages: DataFrame, path: str | None = None) -> None:
         messages.select("message").write.mode("overwrite").text(path)
 
 
-def record_key(line: Column | str, key: str = DEFAULT_KEY) -> Column:
+def record_key(line: Column | str, key: str | None = DEFAULT_KEY) -> Column:
     """Record key bytes: a constant text, or the line's client address."""
     line_col = F.col(line) if isinstance(line, str) else line
-    text = client_ip(line_col) if key == KEY_BY_ADDRESS else F.lit(key)
+    text = client_ip(line_col) if key is KEY_BY_ADDRESS else F.lit(key)
     return F.encode(text, "UTF-8")
 
 
-def to_records(lines: DataFrame, key: str = DEFAULT_KEY, line: str = "line") -> DataFrame:
+def to_records(lines: DataFrame, key: str | None = DEFAULT_KEY, line: str = "line") -> DataFrame:
     """Topic records ``(key, value)`` for lines, values unchanged as UTF-8 bytes."""
     return lines.select(
         record_key(line, key).alias("key"), F.encode(F.col(line), "UTF-8").alias("value")

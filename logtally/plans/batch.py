@@ -241,17 +241,22 @@ def visitor_table_backfill_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{out}/table")
 
 
-def _country_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    return C.country_table_backfill(
-        table(spark, folder, "country_cells"), M.visits_by_country(geo_events(spark, folder))
-    )
+def _country_backfill(spark: SparkSession, folder: str, events: DataFrame | None = None) -> DataFrame:
+    events = geo_events(spark, folder) if events is None else events
+    return C.country_table_backfill(table(spark, folder, "country_cells"), M.visits_by_country(events))
 
 
 def country_table_backfill_job(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild per-bucket country counts from stored cells plus every geo event."""
     out = new_work_dir(spark, "country_table")
-    Q.malformed_geo_events(geo_events(spark, folder)).write.mode("overwrite").parquet(f"{out}/quarantine")
-    C.write_keyed_table(_country_backfill(spark, folder), f"{out}/table", ["bucket", "country"])
+    # Each event's JSON is parsed once; both outputs read the narrow result.
+    bad_line = F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")
+    geo_events(spark, folder).select(
+        "partition", "offset", bad_line, "bucket_raw", "country", "reason"
+    ).write.parquet(f"{out}/events")
+    events = spark.read.parquet(f"{out}/events")
+    Q.malformed_geo_events(events).write.mode("overwrite").parquet(f"{out}/quarantine")
+    C.write_keyed_table(_country_backfill(spark, folder, events), f"{out}/table", ["bucket", "country"])
     return spark.read.parquet(f"{out}/table")
 
 

@@ -20,18 +20,18 @@ from logtally.sources.topic import ACCESS_TOPIC, GEO_TOPIC, TOPIC_RECORD_SCHEMA,
 from logtally.streaming import jobs as J
 from logtally.streaming.state_table import read_current
 
-# Records taken per micro-batch when a recorded topic is replayed.
-REPLAY_FILES_PER_TRIGGER = "1"
 
-
-def _topic_stream(spark: SparkSession, folder: str, name: str, topic: str) -> DataFrame:
+def _topic_stream(
+    spark: SparkSession, folder: str, name: str, topic: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """A recorded topic as a stream; a micro-batch takes all that is there unless told otherwise."""
     return stream_topic(
         spark,
         table_stream_path(folder, name),
         [topic],
         fmt="parquet",
         starting="earliest",
-        options={"maxFilesPerTrigger": REPLAY_FILES_PER_TRIGGER},
+        options={"maxFilesPerTrigger": str(files_per_batch)} if files_per_batch else None,
     )
 
 
@@ -115,12 +115,10 @@ def micro_batch_trigger_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def _delivered_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Delivered log lines as a stream, each (path, line_no) once."""
-    lines = (
-        spark.readStream.schema(LINE_SCHEMA)
-        .option("maxFilesPerTrigger", REPLAY_FILES_PER_TRIGGER)
-        .parquet(table_stream_path(folder, "log_files"))
+    J.use_state_store(spark)
+    return drop_redelivered(
+        spark.readStream.schema(LINE_SCHEMA).parquet(table_stream_path(folder, "log_files"))
     )
-    return drop_redelivered(lines)
 
 
 def topic_publish_stream_job(spark: SparkSession, folder: str) -> DataFrame:

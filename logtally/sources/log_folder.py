@@ -25,10 +25,6 @@ from pyspark.sql.window import Window
 LINE_COLUMNS = ["path", "line_no", "line", "modified"]
 LINE_SCHEMA = "path string, line_no bigint, line string, modified timestamp"
 
-# Event time after a file's modification within which a second delivery of
-# the same file is recognised as a copy.
-REDELIVERY_WINDOW = "7 days"
-
 
 def _explode_files(files: DataFrame) -> DataFrame:
     """One row per line of each whole-file row (value, path, modified)."""
@@ -111,16 +107,12 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(["path", "line_no"])
 
 
-def drop_redelivered(lines: DataFrame, window: str = REDELIVERY_WINDOW) -> DataFrame:
+def drop_redelivered(lines: DataFrame) -> DataFrame:
     """One row per (path, line_no) on a stream of delivered lines.
 
-    A redelivered file repeats its lines with the same modification time, so
-    duplicates are recognised within a watermark on ``modified``; the state
-    holds only the lines of files modified within ``window`` of the newest
-    one, instead of every line ever read.  A copy arriving later than that is
-    not recognised.  A folder source needs none of this: it never reads the
-    same path twice.
+    A delivery table can hold a file twice, however far apart.  The state keeps an
+    entry per line, in the state store; a watermark would bound it, but Spark also
+    drops every row older than the watermark, so old files that arrive late would
+    be lost.  A folder source needs none of this: it never reads a path twice.
     """
-    return lines.withWatermark("modified", window).dropDuplicatesWithinWatermark(
-        ["path", "line_no"]
-    )
+    return lines.dropDuplicates(["path", "line_no"])

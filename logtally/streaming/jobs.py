@@ -39,8 +39,9 @@ from logtally.operators.metrics import (
 from logtally.operators.parsing import parse_access_lines, parse_geo_events
 from logtally.operators.quarantine import QUARANTINE
 from logtally.operators.topic_io import DEFAULT_KEY, to_records
+from logtally.session import prepare_session
 from logtally.sources.topic import ACCESS_TOPIC, KAFKA, record_value
-from logtally.streaming.state_table import BATCH_COLUMN, compact, write_batch
+from logtally.streaming.state_table import BATCH_COLUMN, compact, create_table, write_batch
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -106,6 +107,8 @@ def _start_table_writer(
     compact_every: int | None = None,
 ) -> StreamingQuery:
     every = compact_every or COMPACT_EVERY
+    use_state_store(agg.sparkSession)
+    create_table(agg, path)
 
     def write(rows: DataFrame, batch_id: int) -> None:
         write_batch(rows, path, batch_id)
@@ -274,6 +277,7 @@ def start_visits_by_country(
 
 def geo_events(records: DataFrame) -> DataFrame:
     """Parsed geo events from topic records."""
+    prepare_session(records.sparkSession)
     return parse_geo_events(record_value(records).withColumnRenamed("seq", "offset"))
 
 
@@ -282,7 +286,7 @@ def start_log_shipper(
     target: str,
     checkpoint: str,
     *,
-    key: str = DEFAULT_KEY,
+    key: str | None = DEFAULT_KEY,
     topic: str = ACCESS_TOPIC,
     fmt: str = KAFKA,
     trigger: Mapping | None = None,

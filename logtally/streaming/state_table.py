@@ -26,12 +26,21 @@ from pyspark.sql import functions as F
 
 BATCH_COLUMN = "batch_id"
 SNAPSHOTS = "_snapshots"
+# Files that a micro-batch writes at most.
+FILES_PER_BATCH = 8
 
 
-def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's changed rows into partition ``batch_id``."""
+def create_table(rows: DataFrame, path: str) -> None:
+    """Store an empty first snapshot, so that the table can be read before any batch has rows."""
+    empty = rows.sparkSession.createDataFrame([], rows.schema)
+    empty.write.mode("overwrite").parquet(f"{path}/{SNAPSHOTS}/upto=-1")
+
+
+def write_batch(rows: DataFrame, path: str, batch_id: int, files: int = FILES_PER_BATCH) -> None:
+    """Write one micro-batch's changed rows into partition ``batch_id``, in at most ``files`` files."""
     (
-        rows.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
+        rows.repartition(files)
+        .withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BATCH_COLUMN)
@@ -46,36 +55,40 @@ def latest_rows(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     return history.groupBy(*keys).agg(latest).select(*keys, "_v.*")
 
 
+def _numbered_folders(spark: SparkSession, path: str, prefix: str) -> dict[int, str]:
+    """The folders ``<prefix>N`` right below ``path``, by N."""
+    root = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return {}
+    found = [status.getPath() for status in fs.listStatus(root)]
+    return {int(p.getName()[len(prefix):]): p.toString() for p in found if p.getName().startswith(prefix)}
+
+
 def _latest_snapshot(
     spark: SparkSession, path: str, before: int | None = None
 ) -> tuple[int, str] | None:
     """(N, folder) of the newest completely written snapshot, N < ``before`` if given."""
-    jvm = spark._jvm
-    root = jvm.org.apache.hadoop.fs.Path(f"{path}/{SNAPSHOTS}")
-    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return None
-    done = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if not name.startswith("upto="):
-            continue
-        upto = int(name[len("upto="):])
-        complete = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
-        if complete and (before is None or upto < before):
-            done.append((upto, status.getPath().toString()))
-    return max(done) if done else None
+    found = _numbered_folders(spark, f"{path}/{SNAPSHOTS}", "upto=")
+    for upto in sorted(found, reverse=True):
+        done = spark._jvm.org.apache.hadoop.fs.Path(found[upto], "_SUCCESS")
+        if (before is None or upto < before) and done.getFileSystem(spark._jsc.hadoopConfiguration()).exists(done):
+            return upto, found[upto]
+    return None
 
 
 def _history(spark: SparkSession, path: str, before: int | None = None) -> DataFrame:
-    """Batch rows after the newest usable snapshot, plus that snapshot as one batch."""
-    history = spark.read.parquet(path)
+    """The newest usable snapshot as one batch, plus the batches after it; no other folder is opened."""
     snapshot = _latest_snapshot(spark, path, before)
     if snapshot is None:
-        return history
+        return spark.read.parquet(path)
     upto, folder = snapshot
     base = spark.read.parquet(folder).withColumn(BATCH_COLUMN, F.lit(upto).cast("bigint"))
-    return base.unionByName(history.filter(F.col(BATCH_COLUMN) > upto))
+    newer = [f for n, f in sorted(_numbered_folders(spark, path, f"{BATCH_COLUMN}=").items()) if n > upto]
+    if not newer:
+        return base
+    schema = base.schema
+    return base.unionByName(spark.read.schema(schema).option("basePath", path).parquet(*newer))
 
 
 def read_current(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
