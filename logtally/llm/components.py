@@ -27,7 +27,6 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
         .distinct(),
         "edges",
     )
-    state = None
     while True:
         both = tree.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
             tree.select(F.col("lo").alias("u"), F.col("hi").alias("v"))
@@ -48,9 +47,9 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
             .distinct(),
             "small-star",
         )
-        now = tree.agg(F.count("*"), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first()
-        if now == state:
+        # Done once every node hangs on a single one, and that one on none.
+        between = tree.join(least, F.col("lo") == F.col("_node"), "left_semi")
+        if tree.count() == least.count() and between.isEmpty():
             break
-        state = now
     roots = tree.select(F.col("lo").alias("node"), F.col("lo").alias("component")).distinct()
     return tree.select(F.col("hi").alias("node"), F.col("lo").alias("component")).unionByName(roots)
