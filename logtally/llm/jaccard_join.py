@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logtally.llm.common import written
+from logtally.llm.common import WHITE_SPACE, written
 from logtally.llm.components import connected_components
 
 # A part may hold DIFFERENCES differing elements; it is cut into SUBPARTS, of which all but so many agree.
@@ -36,13 +36,44 @@ GROUP = 2048
 # Sets that are all compared if signatures chain them together.
 FAMILY = 8192
 _LOWER = bytes(range(256)).lower()
+# Which bytes separate words: those that bytes.split() splits on.
+_SPACE = np.isin(np.arange(256), np.frombuffer(WHITE_SPACE.encode(), dtype=np.uint8))
 _MIX = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xFF51AFD7ED558CCD)
 
 
 def _mixed(x: np.ndarray, seed: int = 0) -> np.ndarray:
     x = x ^ np.uint64((seed * _MIX[0] + _MIX[1]) & (2**64 - 1))
-    x = (x ^ (x >> np.uint64(33))) * np.uint64(_MIX[2])
-    return x ^ (x >> np.uint64(29))
+    x ^= x >> np.uint64(33)
+    x *= np.uint64(_MIX[2])
+    x ^= x >> np.uint64(29)
+    return x
+
+
+def _distinct(x: np.ndarray) -> np.ndarray:
+    """The sorted distinct values; for hashes, sorting is several times faster than ``np.unique``."""
+    x = np.sort(x)
+    return x[np.append(True, x[1:] != x[:-1])] if len(x) else x
+
+
+def _letter_values(x: np.ndarray) -> np.ndarray:
+    return _mixed(_mixed(x, 1), 2)
+
+
+# The values of all bytes at the first 64 places of a word.
+_LETTERS = _letter_values(np.arange(64 * 256, dtype=np.uint64))
+
+
+def word_hashes(raw: bytes) -> np.ndarray:
+    """A 64-bit hash of each word: the sum of a random value for every byte at its place."""
+    letters = np.frombuffer(raw, dtype=np.uint8)
+    at = np.flatnonzero(~_SPACE[letters])
+    if not len(at):
+        return np.zeros(0, dtype=np.uint64)
+    first = np.flatnonzero(np.append(True, at[1:] != at[:-1] + 1))
+    place = at - np.repeat(at[first], np.diff(np.append(first, len(at))))
+    which = place * 256 + letters[at]
+    short = place.max() * 256 + 256 <= len(_LETTERS)
+    return np.add.reduceat(_LETTERS[which] if short else _letter_values(which.astype(np.uint64)), first)
 
 
 def shingles(text: str | None, words: int) -> np.ndarray:
@@ -50,16 +81,13 @@ def shingles(text: str | None, words: int) -> np.ndarray:
 
     A-Z count as a-z.  A text with fewer words is one shingle; one without words has none.
     """
-    split = (text or "").encode().translate(_LOWER).split()
-    if not split:
-        return np.zeros(0, dtype=np.uint64)
-    if len(split) < words:
-        return np.array([xxhash.xxh3_64_intdigest(b" ".join(split), 1)], dtype=np.uint64)
-    hashed = np.fromiter(map(xxhash.xxh3_64_intdigest, split), dtype=np.uint64, count=len(split))
-    out = np.zeros(len(split) - words + 1, dtype=np.uint64)
-    for i in range(words):
+    hashed = word_hashes((text or "").encode().translate(_LOWER))
+    # A short text's only shingle is as long as the text, which tells it from the others.
+    length = min(words, len(hashed))
+    out = np.full(len(hashed) - length + 1 if length else 0, length, dtype=np.uint64)
+    for i in range(length):
         out = _mixed(out + hashed[i : i + len(out)], i)
-    return np.unique(out)
+    return _distinct(out)
 
 
 def _bands(largest: int) -> list[int]:
@@ -90,16 +118,25 @@ def _parts(differences: int, smallest: int) -> tuple[int, int]:
     return base, 0
 
 
-def _part_signatures(x: np.ndarray, differences: int, smallest: int, depth: int) -> list[np.ndarray]:
+@lru_cache(maxsize=4096)
+def _edges(cells: int) -> np.ndarray:
+    """Where the hash domain is cut into so many cells."""
+    return np.arange(1, cells, dtype=np.uint64) * np.uint64(2**64 // cells)
+
+
+def _running_sums(x: np.ndarray) -> np.ndarray:
+    return np.append(np.uint64(0), np.cumsum(_mixed(x, 1)))
+
+
+def _part_signatures(x: np.ndarray, running: np.ndarray, differences: int, smallest: int, depth: int) -> list[np.ndarray]:
     """Signatures that two sets share if at most ``differences`` elements are in just one of them.
 
-    ``x`` is sorted, so each part of the hash domain is a run of it.
+    ``x`` is sorted, so each part of the hash domain is a run of it; ``running`` are its running sums.
     """
     parts, spare = _parts(differences, smallest)
     cells = parts * SUBPARTS
-    edges = np.arange(1, cells, dtype=np.uint64) * np.uint64(2**64 // cells)
-    ends = np.concatenate([[0], np.searchsorted(x, edges), [len(x)]])
-    sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(_mixed(x, 1))])[ends]
+    ends = np.concatenate([[0], np.searchsorted(x, _edges(cells)), [len(x)]])
+    sums = running[ends]
     sums = (sums[1:] - sums[:-1]).reshape(parts, SUBPARTS)
     counts = np.diff(ends).reshape(parts, SUBPARTS)
     place = np.arange(parts, dtype=np.uint64)
@@ -115,7 +152,8 @@ def _part_signatures(x: np.ndarray, differences: int, smallest: int, depth: int)
     if empty.any(axis=0).sum() > spare:
         # Too many are empty, so these count too.  Small sets that agree on one are cut anew.
         if depth and differences < 16:
-            again = np.concatenate(_part_signatures(np.sort(_mixed(x, depth)), differences, smallest, depth - 1))
+            anew = np.sort(_mixed(x, depth))
+            again = np.concatenate(_part_signatures(anew, _running_sums(anew), differences, smallest, depth - 1))
             out += [_mixed(again + s) for s in found[empty]]
         else:
             out.append(found[empty])
@@ -126,18 +164,18 @@ def signatures(x: np.ndarray, percent: int) -> np.ndarray:
     """The PartEnum signatures of a set for a Jaccard similarity of ``percent`` or more."""
     if not len(x):
         return x
-    edges = _bands(len(x))
+    edges, running = _bands(len(x)), _running_sums(x)
     out, band = [], len(edges) - 2
     while band >= 0:
         # The smaller set of a pair is in this band: sizes up to `top`, and the pair differs in
         # at most top * (100 - percent) / percent elements.
         top = edges[band + 1] - 1
-        found = np.concatenate(_part_signatures(x, top * (100 - percent) // percent, edges[band], 1))
+        found = np.concatenate(_part_signatures(x, running, top * (100 - percent) // percent, edges[band], 1))
         out.append(_mixed(found, band + 10))
         if 100 * (edges[band] - 1) < percent * len(x):
             break
         band -= 1
-    return np.unique(np.concatenate(out))
+    return _distinct(np.concatenate(out))
 
 
 def _signed(docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -185,8 +223,12 @@ def _groups(signed: DataFrame) -> DataFrame:
     )
     hot = written(hot.select("_hot", F.ceil(F.col("count") * 2 / GROUP).alias("_chunks")), "hot-signatures")
     # Their sets are dealt into chunks, and every two chunks make a group.
-    dealt = _in_cells(rows.join(hot, F.col("sig") == F.col("_hot"), "left"), "key", F.coalesce("_chunks", F.lit(1)))
-    place = F.xxhash64("sig", "_cell")
+    crowd = _in_cells(rows.join(hot, F.col("sig") == F.col("_hot")), "key", F.col("_chunks"))
+    dealt = (
+        rows.join(hot, F.col("sig") == F.col("_hot"), "left_anti")
+        .select(F.col("sig").alias("place"), "key")
+        .unionByName(crowd.select(F.xxhash64("sig", "_cell").alias("place"), "key"))
+    )
 
     def group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Collect the keys of each place; rows come sorted by place."""
@@ -201,7 +243,7 @@ def _groups(signed: DataFrame) -> DataFrame:
         yield _arrays(place, key)
 
     parts = int(signed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sorted_rows = dealt.select(place.alias("place"), "key").repartition(parts, "place").sortWithinPartitions("place")
+    sorted_rows = dealt.repartition(parts, "place").sortWithinPartitions("place")
     return sorted_rows.mapInArrow(group, "members array<long>").distinct()
 
 
@@ -216,7 +258,7 @@ def _arrays(place: np.ndarray, key: np.ndarray) -> pa.RecordBatch:
     """The sorted distinct keys of every place that has two or more."""
     starts = np.flatnonzero(np.append(True, place[1:] != place[:-1])) if len(place) else np.zeros(0, dtype=np.int64)
     sizes = np.diff(np.append(starts, len(place)))
-    found = (np.unique(key[s : s + n]) for s, n in zip(starts[sizes > 1].tolist(), sizes[sizes > 1].tolist(), strict=True))
+    found = (_distinct(key[s : s + n]) for s, n in zip(starts[sizes > 1].tolist(), sizes[sizes > 1].tolist(), strict=True))
     members = pa.array([m for m in found if len(m) > 1], pa.list_(pa.int64()))
     return pa.RecordBatch.from_arrays([members], ["members"])
 
