@@ -17,7 +17,6 @@ again.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,6 +29,8 @@ from logtally.llm.common import written
 # Bytes of a repeated string, and of the anchor that is looked for in it.
 LENGTH, ANCHOR = 50, 28
 SIDE = LENGTH - ANCHOR
+# Bytes of text that are hashed at a time.
+BLOCK = 1 << 16
 # Bytes of text that a task turns into one run.
 RUN_BYTES = 3 << 20
 _BASE = 0x9E3779B97F4A7C15
@@ -52,8 +53,24 @@ def _slid(x: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
 def anchors(raw: bytes, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Positions and hashes of the anchors in texts that stand one after another.
 
-    ``ends`` says where each text ends.  Of the ANCHOR-byte strings in any LENGTH
-    bytes, the one with the smallest hash is an anchor.
+    ``ends`` says where each text ends.  The bytes are hashed in blocks that fit a
+    core's cache; a block also sees the neighbours that decide about its edges.
+    """
+    found = []
+    for start in range(0, max(len(raw), 1), BLOCK):
+        first = max(0, start - SIDE)
+        last = start + BLOCK + SIDE + ANCHOR - 1
+        inside = ends[np.searchsorted(ends, first, side="right") : np.searchsorted(ends, last)]
+        at, h = _block_anchors(raw[first:last], inside - first)
+        own = (at + first >= start) & (at + first < start + BLOCK)
+        found.append((at[own] + first, h[own]))
+    return np.concatenate([at for at, _ in found]), np.concatenate([h for _, h in found])
+
+
+def _block_anchors(raw: bytes, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of the ANCHOR-byte strings in any LENGTH bytes, the one with the smallest hash is an anchor.
+
+    ``ends`` says where texts end within ``raw``.
     """
     n = len(raw) - ANCHOR + 1
     if n < SIDE + 1:
@@ -70,7 +87,7 @@ def anchors(raw: bytes, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     h *= np.uint64(0xFF51AFD7ED558CCD)
     h ^= h >> np.uint64(33)
     # Strings that would run into the next text are none.
-    for end in ends[:-1].tolist():
+    for end in ends.tolist():
         h[max(0, end - ANCHOR + 1) : end] = _NONE
     least = _slid(h, SIDE + 1, np.minimum)
     edge = np.zeros(SIDE, dtype=np.uint64)
@@ -157,17 +174,6 @@ def _shared_prefix(a: bytes, b: bytes, known: int) -> int:
     return len(a) - (x.bit_length() + 7) // 8
 
 
-def front_coded(strings: list[bytes]) -> tuple[bytes, bytes]:
-    """Sorted strings of equal length as shared-prefix lengths and remaining bytes."""
-    shared, rest, last = bytearray(), [], None
-    for s in strings:
-        n = _shared_prefix(last, s, 0) if last is not None else 0
-        shared.append(n)
-        rest.append(s[n:])
-        last = s
-    return bytes(shared), b"".join(rest)
-
-
 def decoded(shared: bytes, rest: bytes, length: int) -> Iterator[tuple[int, bytes]]:
     """Each string of a front-coded run with the length of the prefix it shares with the one before."""
     at, last = 0, b""
@@ -222,41 +228,71 @@ def merged(runs: list[Iterator[tuple[int, bytes]]]) -> Iterator[tuple[int, bytes
             at //= 2
 
 
+def _strings(raw: bytes, at: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """One row of bytes per anchor: the anchor, what follows it and, backwards, what stands before it.
+
+    Bytes beyond ``before`` and ``after``, where the text ends, are zero.
+    """
+    edge = np.zeros(LENGTH, dtype=np.uint8)
+    padded = np.concatenate([edge, np.frombuffer(raw, dtype=np.uint8), edge])
+    ahead = np.lib.stride_tricks.sliding_window_view(padded, LENGTH)[at + LENGTH]
+    behind = np.lib.stride_tricks.sliding_window_view(padded, SIDE)[at + LENGTH - SIDE][:, ::-1]
+    inside = np.hstack([np.arange(LENGTH) < ANCHOR + after[:, None], np.arange(SIDE) < before[:, None]])
+    return np.hstack([ahead, behind]) * inside
+
+
+def _anchor_parts(strings: np.ndarray, parts: int) -> np.ndarray:
+    """The part that merges each anchor, picked by the anchor's own bytes."""
+    h = np.zeros(len(strings), dtype=np.uint64)
+    for word in np.ascontiguousarray(strings[:, :ANCHOR]).view("<u4").T:
+        h = (h ^ word) * np.uint64(_BASE)
+        h ^= h >> np.uint64(32)
+    return (h % np.uint64(parts)).astype(np.int64)
+
+
+def front_coded(strings: np.ndarray) -> tuple[bytes, bytes]:
+    """Sorted rows of bytes as shared-prefix lengths and remaining bytes."""
+    differ = np.ones((len(strings), strings.shape[1] + 1), dtype=bool)
+    differ[1:, :-1] = strings[1:] != strings[:-1]
+    shared = differ.argmax(axis=1)
+    return shared.astype(np.uint8).tobytes(), strings[np.arange(strings.shape[1]) >= shared[:, None]].tobytes()
+
+
 def _runs(parts: int):
     """One front-coded run per part from the repeated anchors of about RUN_BYTES of text.
 
-    A string is the anchor, what follows it and, backwards, what stands before it.
     Where a run has the same string from several documents, only the first of them
     has to travel: the others are repeats already.
     """
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, raw, ends, more in _texts(batches):
-            entries: dict[int, list] = {}
-            start = 0
-            for doc, end, (places,) in zip(ids.tolist(), ends.tolist(), more, strict=True):
-                for at in np.unique(np.frombuffer(places, dtype="<u4")).tolist():
-                    p = start + at
-                    after, before = min(SIDE, end - p - ANCHOR), min(SIDE, at)
-                    if before + after < SIDE:
-                        continue
-                    string = raw[p : p + ANCHOR + after].ljust(LENGTH, b"\0") + raw[p - before : p][::-1].ljust(SIDE, b"\0")
-                    part = zlib.crc32(string[:ANCHOR]) % parts
-                    entries.setdefault(part, []).append((string, before, after, doc, at))
-                start = end
-            for part, found in entries.items():
-                found.sort()
-                kept, repeats, last = [], [], None
-                for e in found:
-                    if last is not None and e[:3] == last[:3] and e[3] != last[3]:
-                        repeats.append((e[3], e[4] - e[1], e[4] + ANCHOR + e[2]))
-                    else:
-                        kept.append(e)
-                        last = e
-                shared, rest = front_coded([e[0] for e in kept])
-                numbers = [np.array([e[k] for e in kept], dtype=kind).tobytes() for k, kind in ((3, "<i8"), (4, "<u4"), (1, "u1"), (2, "u1"))]
-                row = {"part": part, "shared": shared, "rest": rest, "docs": numbers[0], "at": numbers[1]}
-                row |= {"before": numbers[2], "after": numbers[3], "repeats": np.array(repeats, dtype="<i8").tobytes()}
+            places = [np.unique(np.frombuffer(own, dtype="<u4")).astype(np.int64) for (own,) in more]
+            row = np.repeat(np.arange(len(places)), [len(p) for p in places])
+            at, doc = np.concatenate(places), ids[row]
+            start = np.append(0, ends)[row]
+            before, after = np.minimum(SIDE, at), np.minimum(SIDE, ends[row] - start - at - ANCHOR)
+            # By document first: the sort by string keeps that order among equals.
+            order = np.lexsort((at, doc))
+            order = order[(before + after >= SIDE)[order]]
+            at, doc, start, before, after = (x[order] for x in (at, doc, start, before, after))
+            strings = _strings(raw, start + at, before, after)
+            whole = np.hstack([strings, before[:, None].astype(np.uint8), after[:, None].astype(np.uint8)])
+            part = _anchor_parts(strings, parts)
+            order = np.argsort(whole.view(f"S{whole.shape[1]}").ravel(), kind="stable")
+            order = order[np.argsort(part[order], kind="stable")]
+            at, doc, before, after, strings, whole, part = (x[order] for x in (at, doc, before, after, strings, whole, part))
+            new = np.append(True, (whole[1:] != whole[:-1]).any(axis=1))[: len(at)]
+            repeat = doc != doc[np.flatnonzero(new)[np.cumsum(new) - 1]]
+            spans = np.stack([doc, at - before, at + ANCHOR + after], axis=1).astype("<i8")
+            edges = np.searchsorted(part, np.arange(parts + 1))
+            for p in np.unique(part).tolist():
+                own = slice(edges[p], edges[p + 1])
+                kept = np.flatnonzero(~repeat[own]) + edges[p]
+                shared, rest = front_coded(strings[kept])
+                row = {"part": p, "shared": shared, "rest": rest, "repeats": spans[own][repeat[own]].tobytes()}
+                for name, values, kind in (("docs", doc, "<i8"), ("at", at, "<u4"), ("before", before, "u1"), ("after", after, "u1")):
+                    row[name] = values[kept].astype(kind).tobytes()
                 yield pa.RecordBatch.from_pylist([row], _RUN_SCHEMA)
 
     return runs
@@ -265,11 +301,25 @@ def _runs(parts: int):
 _RUN_SCHEMA = pa.schema([("part", pa.int32()), *((n, pa.binary()) for n in ("shared", "rest", "docs", "at", "before", "after", "repeats"))])
 
 
+def _judge_two(a: tuple[bytes, int, int, int, int], b: tuple[bytes, int, int, int, int]) -> Iterator[tuple[int, int, int]]:
+    """The same for two entries, from how far they agree on both sides of the anchor."""
+    if a[3] == b[3]:
+        return
+    after = min(_shared_prefix(a[0][:LENGTH], b[0][:LENGTH], ANCHOR) - ANCHOR, a[2], b[2])
+    before = min(_shared_prefix(a[0][LENGTH:], b[0][LENGTH:], 0), a[1], b[1])
+    if before + after >= SIDE:
+        _, _, _, doc, at = max(a, b, key=lambda e: e[3])
+        yield doc, at - before, at + ANCHOR + after
+
+
 def _judge(group: list[tuple[bytes, int, int, int, int]]) -> Iterator[tuple[int, int, int]]:
     """Removed spans of the entries ``(string, before, after, document, place)`` of one anchor.
 
     Every LENGTH bytes around the anchor belong to the first document that has them.
     """
+    if len(group) == 2:
+        yield from _judge_two(*group)
+        return
     owner = min(e[3] for e in group)
     if all(e[3] == owner for e in group):
         return

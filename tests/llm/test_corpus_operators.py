@@ -85,7 +85,8 @@ def test_remove_repeats(docs, none, rows):
 def test_merge_of_front_coded_runs():
     rng = np.random.default_rng(1)
     runs = [sorted(bytes(rng.integers(0, 3, 12, dtype=np.uint8)) for _ in range(rng.integers(0, 40))) for _ in range(7)]
-    coded = [suffix_dedup.decoded(*suffix_dedup.front_coded(r), 12) for r in runs]
+    rows = [np.frombuffer(b"".join(r), dtype=np.uint8).reshape(-1, 12) for r in runs]
+    coded = [suffix_dedup.decoded(*suffix_dedup.front_coded(r), 12) for r in rows]
     assert [s for _, s, _ in suffix_dedup.merged(coded)] == sorted(s for r in runs for s in r)
 
 
