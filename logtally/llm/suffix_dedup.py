@@ -37,7 +37,7 @@ _BASE = 0x9E3779B97F4A7C15
 _NONE = np.uint64(2**64 - 1)
 _FINGERPRINTS = "part int, ids binary, doc binary, at binary, hash binary"
 _RUN = "part int, shared binary, rest binary, docs binary, at binary, before binary, after binary"
-_REMOVED = "doc_id long, spans binary"
+_REMOVED = "part int, docs binary, spans binary"
 
 
 def _slid(x: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -160,12 +160,25 @@ def _repeated(key: tuple, rows: pa.Table) -> pa.Table:
     return pa.table({"doc_id": pa.array(docs, pa.int64()), "anchors": pa.array(found, pa.binary())})
 
 
-def _spans(found: list[tuple[int, int, int]]) -> pa.RecordBatch:
-    """Removed byte spans ``(document, start, end)``, gathered by document."""
-    a = np.array(sorted(found), dtype=np.int64).reshape(-1, 3)
-    docs, starts = np.unique(a[:, 0], return_index=True)
-    spans = [s.tobytes() for s in np.split(a[:, 1:].astype("<u4"), starts[1:])] if len(docs) else []
-    return pa.RecordBatch.from_arrays([pa.array(docs, pa.int64()), pa.array(spans, pa.binary())], ["doc_id", "spans"])
+def _spans(found: list[tuple[int, int, int]], parts: int) -> pa.Table:
+    """Removed byte spans ``(document, start, end)``, packed by the part that gathers the document's."""
+    a = np.array(found, dtype=np.int64).reshape(-1, 3)
+    part = ((a[:, 0].astype(np.uint64) * np.uint64(_BASE)) >> np.uint64(32)) % np.uint64(parts)
+    order = np.argsort(part, kind="stable")
+    a, (used, starts) = a[order], np.unique(part[order], return_index=True)
+    packed = [(own[:, 0].tobytes(), own[:, 1:].astype("<u4").tobytes()) for own in np.split(a, starts[1:])] if len(used) else []
+    columns = [pa.array(used.astype(np.int32)), *(pa.array([p[k] for p in packed], pa.binary()) for k in (0, 1))]
+    return pa.Table.from_arrays(columns, ["part", "docs", "spans"])
+
+
+def _by_document(key: tuple, rows: pa.Table) -> pa.Table:
+    """All spans of each document of a part."""
+    ids = np.concatenate([np.frombuffer(x.as_py(), dtype=np.int64) for x in rows["docs"]])
+    spans = np.concatenate([np.frombuffer(x.as_py(), dtype="<u4").reshape(-1, 2) for x in rows["spans"]])
+    order = np.argsort(ids, kind="stable")
+    docs, starts = np.unique(ids[order], return_index=True)
+    own = [x.tobytes() for x in np.split(spans[order], starts[1:])]
+    return pa.table({"doc_id": pa.array(docs, pa.int64()), "spans": pa.array(own, pa.binary())})
 
 
 def _shared_prefix(a: bytes, b: bytes, known: int) -> int:
@@ -344,23 +357,26 @@ def _judge(group: list[tuple[bytes, int, int, int, int]]) -> Iterator[tuple[int,
                 yield doc, at - j, at - low + LENGTH
 
 
-def _merge(key: tuple, rows: pa.Table) -> pa.Table:
-    """Merge the runs of one part and judge each anchor's neighbours."""
-    found: list[tuple[int, int, int]] = []
-    runs, facts = [], []
-    for r in rows.to_pylist():
-        runs.append(decoded(r["shared"], r["rest"], LENGTH + SIDE))
-        numbers = [np.frombuffer(r[n], dtype=k).tolist() for n, k in (("before", "u1"), ("after", "u1"), ("docs", "<i8"), ("at", "<u4"))]
-        facts.append(zip(*numbers, strict=True))
-        found += map(tuple, np.frombuffer(r["repeats"], dtype="<i8").reshape(-1, 3).tolist())
-    group: list[tuple[bytes, int, int, int, int]] = []
-    for shared, string, run in merged(runs):
-        if shared < ANCHOR and group:
-            found += _judge(group)
-            group = []
-        group.append((string, *next(facts[run])))
-    found += _judge(group) if group else []
-    return pa.Table.from_batches([_spans(found)])
+def _merge(parts: int):
+    def merge(key: tuple, rows: pa.Table) -> pa.Table:
+        """Merge the runs of one part and judge each anchor's neighbours."""
+        found: list[tuple[int, int, int]] = []
+        runs, facts = [], []
+        for r in rows.to_pylist():
+            runs.append(decoded(r["shared"], r["rest"], LENGTH + SIDE))
+            numbers = [np.frombuffer(r[n], dtype=k).tolist() for n, k in (("before", "u1"), ("after", "u1"), ("docs", "<i8"), ("at", "<u4"))]
+            facts.append(zip(*numbers, strict=True))
+            found += map(tuple, np.frombuffer(r["repeats"], dtype="<i8").reshape(-1, 3).tolist())
+        group: list[tuple[bytes, int, int, int, int]] = []
+        for shared, string, run in merged(runs):
+            if shared < ANCHOR and group:
+                found += _judge(group)
+                group = []
+            group.append((string, *next(facts[run])))
+        found += _judge(group) if group else []
+        return _spans(found, parts)
+
+    return merge
 
 
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -383,8 +399,8 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     places = repeated.groupBy("doc_id").agg(F.array_join(F.collect_list(F.hex("anchors")), "").alias("_hex"))
     places = places.select("doc_id", F.unhex("_hex").alias("anchors"))
     runs = known.join(places, "doc_id").mapInArrow(_runs(parts), _RUN + ", repeats binary")
-    spans = written(runs.groupBy("part").applyInArrow(_merge, _REMOVED), "repeated-spans")
-    spans = spans.groupBy("doc_id").agg(F.array_join(F.collect_list(F.hex("spans")), "").alias("_hex"))
+    spans = written(runs.groupBy("part").applyInArrow(_merge(parts), _REMOVED), "repeated-spans")
+    spans = spans.groupBy("part").applyInArrow(_by_document, "doc_id long, spans binary")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -402,7 +418,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
                 out.append({"doc_id": own, "n_bytes": len(raw), "n_removed": len(raw) - len(kept), "n_spans": n_spans, "kept": kept})
             yield pa.RecordBatch.from_pylist(out, _CUT_SCHEMA)
 
-    rows = narrow.join(spans.select("doc_id", F.unhex("_hex").alias("spans")), "doc_id", "left")
+    rows = narrow.join(spans, "doc_id", "left")
     return rows.select("doc_id", "text", "spans").mapInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
