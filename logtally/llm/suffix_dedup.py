@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -279,6 +280,7 @@ def _runs(parts: int):
     """
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packer = zstandard.ZstdCompressor(level=1)
         for ids, raw, ends, more in _texts(batches):
             places = [np.unique(np.frombuffer(own, dtype="<u4")).astype(np.int64) for (own,) in more]
             row = np.repeat(np.arange(len(places)), [len(p) for p in places])
@@ -303,7 +305,7 @@ def _runs(parts: int):
                 own = slice(edges[p], edges[p + 1])
                 kept = np.flatnonzero(~repeat[own]) + edges[p]
                 shared, rest = front_coded(strings[kept])
-                row = {"part": p, "shared": shared, "rest": rest, "repeats": spans[own][repeat[own]].tobytes()}
+                row = {"part": p, "shared": shared, "rest": packer.compress(rest), "repeats": spans[own][repeat[own]].tobytes()}
                 for name, values, kind in (("docs", doc, "<i8"), ("at", at, "<u4"), ("before", before, "u1"), ("after", after, "u1")):
                     row[name] = values[kept].astype(kind).tobytes()
                 yield pa.RecordBatch.from_pylist([row], _RUN_SCHEMA)
@@ -363,7 +365,7 @@ def _merge(parts: int):
         found: list[tuple[int, int, int]] = []
         runs, facts = [], []
         for r in rows.to_pylist():
-            runs.append(decoded(r["shared"], r["rest"], LENGTH + SIDE))
+            runs.append(decoded(r["shared"], zstandard.decompress(r["rest"]), LENGTH + SIDE))
             numbers = [np.frombuffer(r[n], dtype=k).tolist() for n, k in (("before", "u1"), ("after", "u1"), ("docs", "<i8"), ("at", "<u4"))]
             facts.append(zip(*numbers, strict=True))
             found += map(tuple, np.frombuffer(r["repeats"], dtype="<i8").reshape(-1, 3).tolist())
