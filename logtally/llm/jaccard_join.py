@@ -31,10 +31,8 @@ from logtally.llm.components import connected_components
 # A part may hold DIFFERENCES differing elements; it is cut into SUBPARTS, of which all but so many agree.
 DIFFERENCES, SUBPARTS = 1, 2
 BAND_RATIO = 1.25
-# Sets that are compared with each other in one group.
-GROUP = 2048
-# Sets that are all compared if signatures chain them together.
-FAMILY = 8192
+# Sets that are compared with each other in one task, and the shingles that these may have together.
+GROUP, GROUP_SHINGLES = 2048, 1 << 22
 _LOWER = bytes(range(256)).lower()
 # Which bytes separate words: those that bytes.split() splits on.
 _SPACE = np.isin(np.arange(256), np.frombuffer(WHITE_SPACE.encode(), dtype=np.uint8))
@@ -205,30 +203,17 @@ def _signed(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return docs.mapInArrow(sign, schema)
 
 
-def _groups(signed: DataFrame) -> DataFrame:
-    """Groups of set keys that share a signature: ``members`` (sorted), each group once."""
+def _groups(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Set keys that share a signature: ``members`` (sorted, each group once), and the crowds.
+
+    A crowd is a signature that more than GROUP sets have.  It is not gathered but
+    stays one row per set: ``sig`` and ``key``.
+    """
     rows = signed.where("size(signatures) > 0").select(F.explode("signatures").alias("sig"), "key")
-    # Signatures that very many different sets share are rare.  A coarse count, which is summed
-    # map-side, tells where to look for them.
-    coarse = F.pmod("sig", F.lit(1 << 14))
-    counts = written(rows.groupBy(coarse.alias("_c")).count(), "coarse-counts")
-    mean = counts.agg(F.avg("count")).first()[0] or 0.0
-    crowded = counts.where(F.col("count") > mean + 5 * mean**0.5 + GROUP).select("_c")
-    hot = (
-        rows.withColumn("_c", coarse)
-        .join(F.broadcast(crowded), "_c", "left_semi")
-        .groupBy(F.col("sig").alias("_hot"))
-        .count()
-        .where(F.col("count") > GROUP)
-    )
-    hot = written(hot.select("_hot", F.ceil(F.col("count") * 2 / GROUP).alias("_chunks")), "hot-signatures")
-    # Their sets are dealt into chunks, and every two chunks make a group.
-    crowd = _in_cells(rows.join(hot, F.col("sig") == F.col("_hot")), "key", F.col("_chunks"))
-    dealt = (
-        rows.join(hot, F.col("sig") == F.col("_hot"), "left_anti")
-        .select(F.col("sig").alias("place"), "key")
-        .unionByName(crowd.select(F.xxhash64("sig", "_cell").alias("place"), "key"))
-    )
+    counts = rows.groupBy(F.col("sig").alias("_crowd")).count()
+    crowded = written(counts.where(F.col("count") > GROUP).select("_crowd"), "crowded-signatures")
+    crowds = written(rows.join(crowded, F.col("sig") == F.col("_crowd")).select("sig", "key").distinct(), "crowds")
+    few = rows.join(crowded, F.col("sig") == F.col("_crowd"), "left_anti").select(F.col("sig").alias("place"), "key")
 
     def group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Collect the keys of each place; rows come sorted by place."""
@@ -243,14 +228,22 @@ def _groups(signed: DataFrame) -> DataFrame:
         yield _arrays(place, key)
 
     parts = int(signed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sorted_rows = dealt.repartition(parts, "place").sortWithinPartitions("place")
-    return sorted_rows.mapInArrow(group, "members array<long>").distinct()
+    sorted_rows = few.repartition(parts, "place").sortWithinPartitions("place")
+    return written(sorted_rows.mapInArrow(group, "members array<long>").distinct(), "candidates"), crowds
+
+
+def _chunks(sets: Column, shingles: Column) -> Column:
+    """How many chunks to deal sets into, so that two chunks hold about GROUP sets and GROUP_SHINGLES shingles at most."""
+    fits = (sets <= 2) | ((sets <= GROUP) & (shingles <= GROUP_SHINGLES))
+    needed = F.greatest(F.ceil(sets * 2 / GROUP), F.ceil(shingles * 2 / GROUP_SHINGLES))
+    return F.when(fits, 1).otherwise(F.least(sets, needed))
 
 
 def _in_cells(rows: DataFrame, key: str, chunks: Column) -> DataFrame:
     """Copy each row to every pair of chunks that its own chunk is in (``_cell``); one chunk is one cell."""
     own = F.pmod(F.xxhash64(key), chunks)
     dealt = rows.select("*", chunks.alias("_n"), own.alias("_a"), F.explode(F.sequence(F.lit(0), chunks - 1)).alias("_b"))
+    dealt = dealt.where("_n = 1 or _a != _b")
     return dealt.withColumn("_cell", F.least("_a", "_b") * F.col("_n") + F.greatest("_a", "_b"))
 
 
@@ -263,25 +256,47 @@ def _arrays(place: np.ndarray, key: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([members], ["members"])
 
 
-def _comparisons(groups: DataFrame) -> DataFrame:
-    """Which sets to compare with which: ``unit`` and ``key``, every group within some unit.
+def _comparisons(signed: DataFrame, classes: DataFrame) -> DataFrame:
+    """Which sets to compare with which: ``unit`` and ``first``, all that share a signature within some unit.
 
     A family of near copies shares signatures in a great many combinations.  Its sets are
-    cheaper to compare all at once, in cells of bounded size; only where groups chain
-    up to more than FAMILY sets is each group compared by itself.
+    cheaper to compare all at once; where groups merely chain up, each is cheaper to compare
+    by itself.  Either way, what is too large for one task is dealt into cells.
     """
+    groups, crowds = _groups(signed)
+    heads = crowds.groupBy(F.col("sig").alias("_crowd")).agg(F.min("key").alias("_head"), F.count("*").alias("_sets"))
+    heads = written(heads, "crowd-heads")
     first = F.element_at("members", 1)
-    chained = groups.select(first.alias("a"), F.explode("members").alias("b"))
+    chained = groups.select(first.alias("a"), F.explode("members").alias("b")).unionByName(
+        crowds.join(heads, F.col("sig") == F.col("_crowd")).select(F.col("_head").alias("a"), F.col("key").alias("b"))
+    )
     families = written(connected_components(chained), "families")
-    sizes = written(families.groupBy(F.col("component").alias("_family")).agg(F.count("*").alias("_size")), "family-sizes")
-    sized = families.join(sizes, F.col("component") == F.col("_family"))
-    chunks = F.when(F.col("_size") > GROUP, F.ceil(F.col("_size") * 2 / GROUP)).otherwise(1)
-    small = _in_cells(sized.where(F.col("_size") <= FAMILY), "node", chunks)
-    small = small.select(F.xxhash64("component", "_cell").alias("unit"), F.col("node").alias("key"))
-    large = sized.where(F.col("_size") > FAMILY).select("node")
-    alone = groups.join(large, first == F.col("node"), "left_semi")
+
+    # Rows to compare if every group is by itself, and if the family is one.
+    none = F.lit(0)
+    apart = groups.select(first.alias("_head"), F.size("members").cast("long").alias("_rows")).unionByName(
+        heads.select("_head", (F.col("_sets") * _chunks(F.col("_sets"), none)).alias("_rows"))
+    )
+    apart = apart.join(families, F.col("_head") == F.col("node")).groupBy(F.col("component").alias("_family")).agg(F.sum("_rows").alias("_apart"))
+    sizes = families.groupBy(F.col("component").alias("_own")).agg(F.count("*").alias("_size"))
+    loose = apart.join(sizes, F.col("_family") == F.col("_own")).where(F.col("_size") * _chunks(F.col("_size"), none) > F.col("_apart"))
+    loose = written(loose.select("_family"), "loose-families")
+
+    in_loose = F.col("component") == F.col("_family")
+    whole = families.join(loose, in_loose, "left_anti").select(F.col("component").alias("unit"), F.col("node").alias("key"))
+    nodes = families.join(loose, in_loose, "left_semi").select("node")
+    alone = groups.join(nodes, first == F.col("node"), "left_semi")
     alone = alone.select(F.xxhash64("members").alias("unit"), F.explode("members").alias("key"))
-    return small.unionByName(alone)
+    crowd = crowds.join(heads.join(nodes, F.col("_head") == F.col("node"), "left_semi"), F.col("sig") == F.col("_crowd"), "left_semi")
+    crowd = crowd.select(F.xxhash64("sig").alias("unit"), "key")
+    units = whole.unionByName(alone).unionByName(crowd).join(classes, "key").select("unit", "first", "n_shingles")
+    units = written(units, "units")
+
+    totals = units.groupBy(F.col("unit").alias("_unit")).agg(F.count("*").alias("_sets"), F.sum("n_shingles").alias("_shingles"))
+    totals = written(totals.where("_sets > 1"), "unit-sizes")
+    sized = units.join(totals, F.col("unit") == F.col("_unit"))
+    cells = _in_cells(sized, "first", _chunks(F.col("_sets"), F.col("_shingles")))
+    return cells.select(F.xxhash64("unit", "_cell").alias("unit"), "first")
 
 
 def _links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -356,11 +371,12 @@ def similar_documents(
     narrow = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
     signed = written(_signed(narrow, words, percent), "signatures")
     classes = written(
-        signed.where("key is not null and doc_id is not null").groupBy("key").agg(F.min("doc_id").alias("first")),
+        signed.where("key is not null and doc_id is not null").groupBy("key").agg(
+            F.min("doc_id").alias("first"), F.first("n_shingles").alias("n_shingles")
+        ),
         "copies",
     )
-    groups = written(_groups(signed), "candidates")
-    members = written(_comparisons(groups).join(classes, "key").select("unit", "first"), "members")
+    members = written(_comparisons(signed, classes), "members")
 
     def as_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -67,6 +67,26 @@ def test_similar_documents(docs, none, rows):
     assert jaccard_join.similar_documents(none).count() == 0
 
 
+def test_sets_are_compared_in_bounded_units(spark, monkeypatch):
+    """Chained crowds, a family of near copies and a few very long texts, all as made-up signatures."""
+    monkeypatch.setattr(jaccard_join, "GROUP", 16)
+    monkeypatch.setattr(jaccard_join, "GROUP_SHINGLES", 4000)
+    sets = [(i, 10, [i // 100, i // 100 + 1] if i % 100 == 99 else [i // 100]) for i in range(9000)]
+    sets += [(10_000 + i, 10, list(range(5000, 5040))) for i in range(60)] + [(20_000 + i, 1000, [6000]) for i in range(12)]
+    signed = spark.createDataFrame(sets, "key long, n_shingles long, signatures array<long>")
+    classes = signed.select("key", F.col("key").alias("first"), "n_shingles")
+    size, units, where = {k: n for k, n, _ in sets}, defaultdict(set), defaultdict(set)
+    for r in jaccard_join._comparisons(signed, classes).collect():
+        units[r.unit].add(r.first)
+        where[r.first].add(r.unit)
+    assert max(map(len, units.values())) <= 40 and max(sum(size[k] for k in u) for u in units.values()) <= 10_000
+    sharing = defaultdict(list)
+    for key, _, signatures in sets:
+        for s in signatures:
+            sharing[s].append(key)
+    assert all(where[a] & where[b] for keys in sharing.values() for a in keys for b in keys if a < b)
+
+
 def test_remove_repeats(docs, none, rows):
     texts = {i: (t or "").encode() for i, t, *_ in rows if i is not None}
     first: dict[bytes, int] = {}
