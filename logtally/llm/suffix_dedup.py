@@ -9,6 +9,9 @@ travel:
 * An anchor whose first bytes occur nowhere else cannot be in a repeated passage.  A
   first exchange of short fingerprints finds those.
 
+An anchor may stand in very many places, such as a rule of dashes.  Then each LENGTH bytes
+around it are looked up by themselves, by their hash, so that no task has to hold them all.
+
 What is left is sorted where it is read, and each run is front-coded: a suffix is stored
 as the length of the prefix it shares with the one before, and the rest.  The runs are
 merged by a loser tree that knows these lengths and never compares a shared prefix
@@ -21,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,10 +38,12 @@ SIDE = LENGTH - ANCHOR
 BLOCK = 1 << 16
 # Bytes of text that a task turns into one run.
 RUN_BYTES = 3 << 20
+# Places of an anchor that are judged in one group.
+CROWD = 1 << 14
 _BASE = 0x9E3779B97F4A7C15
 _NONE = np.uint64(2**64 - 1)
-_FINGERPRINTS = "part int, ids binary, doc binary, at binary, hash binary"
-_RUN = "part int, shared binary, rest binary, docs binary, at binary, before binary, after binary"
+_FINGERPRINTS = "part int, ids binary, doc binary, at binary, hash binary, times binary"
+_RUN = "part int, shared binary, rest binary, docs binary, at binary, before binary, after binary, windows binary, repeats binary"
 _REMOVED = "part int, docs binary, spans binary"
 
 
@@ -51,6 +57,25 @@ def _slid(x: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return x
 
 
+def _letters(x: np.ndarray) -> np.ndarray:
+    h = (x.astype(np.uint64) + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93)
+    return h ^ (h >> np.uint64(32))
+
+
+def _finished(h: np.ndarray) -> np.ndarray:
+    h = (h ^ (h >> np.uint64(31))) * np.uint64(0xFF51AFD7ED558CCD)
+    return h ^ (h >> np.uint64(33))
+
+
+def anchor_hashes(raw: bytes, at: np.ndarray) -> np.ndarray:
+    """The hashes that ``anchors`` gives to the anchors at these positions."""
+    value, text = _letters(np.arange(256)), np.frombuffer(raw, dtype=np.uint8)
+    h = np.zeros(len(at), dtype=np.uint64)
+    for k in range(ANCHOR):
+        h = h * np.uint64(_BASE) + value[text[at + k]]
+    return _finished(h)
+
+
 def anchors(raw: bytes, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Positions and hashes of the anchors in texts that stand one after another.
 
@@ -76,17 +101,14 @@ def _block_anchors(raw: bytes, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
     n = len(raw) - ANCHOR + 1
     if n < SIDE + 1:
         return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint64)
-    h = (np.frombuffer(raw, dtype=np.uint8).astype(np.uint64) + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93)
-    h ^= h >> np.uint64(32)
+    h = _letters(np.frombuffer(raw, dtype=np.uint8))
     parts, width = {1: h}, 1
     while width < 16:
         power = np.uint64(pow(_BASE, width, 2**64))
         parts[2 * width] = parts[width][:-width] * power + parts[width][width:]
         width *= 2
     h = parts[16][:n] * np.uint64(pow(_BASE, 12, 2**64)) + parts[8][16 : 16 + n] * np.uint64(pow(_BASE, 4, 2**64)) + parts[4][24 : 24 + n]
-    h ^= h >> np.uint64(31)
-    h *= np.uint64(0xFF51AFD7ED558CCD)
-    h ^= h >> np.uint64(33)
+    h = _finished(h)
     # Strings that would run into the next text are none.
     for end in ends.tolist():
         h[max(0, end - ANCHOR + 1) : end] = _NONE
@@ -121,49 +143,141 @@ def _joined(rows: list) -> tuple[np.ndarray, bytes, np.ndarray, list]:
     )
 
 
+def _dealt(x: int, parts: int) -> int:
+    """A part for what may go to any."""
+    return ((x * _BASE) % 2**64 >> 32) % parts
+
+
 def _fingerprints(parts: int):
-    """Each anchor's hash, dealt to the part that counts it."""
+    """Each anchor's hash, dealt to the part that counts it.
+
+    An anchor that a run of text has twice is repeated for certain.  Its places go to
+    any part, and only the first of them is counted, with how many there are.
+    """
 
     def fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, raw, ends, _ in _texts(batches):
             at, h = anchors(raw, ends)
+            if not len(at):
+                continue
             doc = np.searchsorted(ends, at, side="right")
             at = at - np.append(0, ends)[doc]
-            part = (h % np.uint64(parts)).astype(np.int64)
+
+            def row(p: int, own: np.ndarray, *counted: np.ndarray) -> pa.RecordBatch:
+                used, slot = np.unique(doc[own], return_inverse=True)
+                values = [ids[used], slot.astype("<u4"), at[own].astype("<u4"), *(c.astype("<u4") for c in counted)]
+                packed = [v.tobytes() for v in values] + [None] * (5 - len(values))
+                columns = [pa.array([p], pa.int32()), *(pa.array([v], pa.binary()) for v in packed)]
+                return pa.RecordBatch.from_arrays(columns, ["part", "ids", "doc", "at", "hash", "times"])
+
+            order = np.argsort(h, kind="stable")
+            first = np.flatnonzero(np.append(True, h[order][1:] != h[order][:-1]))
+            count = np.diff(np.append(first, len(h)))
+            times = np.zeros(len(h), dtype=np.int64)
+            times[order[first]] = count
+            again = np.sort(order[np.repeat(count > 1, count)])
+            if len(again):
+                yield row(_dealt(int(ids[0]), parts), again)
+            part = np.where(times > 0, (h % np.uint64(parts)).astype(np.int64), parts)
             order = np.argsort(part, kind="stable")
             edges = np.searchsorted(part[order], np.arange(parts + 1))
             for p in range(parts):
                 own = order[edges[p] : edges[p + 1]]
                 if len(own):
-                    used, slot = np.unique(doc[own], return_inverse=True)
-                    values = [ids[used], slot.astype("<u4"), at[own].astype("<u4"), (h[own] >> np.uint64(24)).astype("<u4")]
-                    columns = [pa.array([p], pa.int32()), *(pa.array([v.tobytes()], pa.binary()) for v in values)]
-                    yield pa.RecordBatch.from_arrays(columns, ["part", "ids", "doc", "at", "hash"])
+                    yield row(p, own, h[own] >> np.uint64(24), times[own])
 
     return fingerprints
 
 
-def _repeated(key: tuple, rows: pa.Table) -> pa.Table:
-    """The anchors of a part whose fingerprint occurs twice or more, by document."""
-    ids, docs, places, hashes = [], [], [], []
-    for r in rows.to_pylist():
-        own = np.frombuffer(r["ids"], dtype=np.int64)
-        ids.append(own[np.frombuffer(r["doc"], dtype="<u4")])
-        places.append(np.frombuffer(r["at"], dtype="<u4"))
-        hashes.append(np.frombuffer(r["hash"], dtype="<u4"))
-    ids, places, hashes = np.concatenate(ids), np.concatenate(places), np.concatenate(hashes)
-    order = np.argsort(hashes, kind="stable")
-    same = hashes[order][1:] == hashes[order][:-1]
-    own = np.sort(order[np.append(same, False) | np.append(False, same)])
-    own = own[np.argsort(ids[own], kind="stable")]
-    docs, starts = np.unique(ids[own], return_index=True)
-    found = [p.tobytes() for p in np.split(places[own], starts[1:])] if len(docs) else []
-    return pa.table({"doc_id": pa.array(docs, pa.int64()), "anchors": pa.array(found, pa.binary())})
-
-
-def _spans(found: list[tuple[int, int, int]], parts: int) -> pa.Table:
+def _repeated(crowd: int):
+    def repeated(key: tuple, rows: pa.Table) -> pa.Table:
+        """The anchors of a part that are repeated, by document.
+
+        A row without a document has the fingerprints that occur more than ``crowd`` times.
+        """
+        none = np.zeros(0, dtype="<u4")
+        ids, places, hashes, times, sure = [np.zeros(0, dtype=np.int64)], [none], [none], [none], [np.zeros(0, dtype=bool)]
+        for r in rows.to_pylist():
+            own = np.frombuffer(r["ids"], dtype=np.int64)[np.frombuffer(r["doc"], dtype="<u4")]
+            ids.append(own)
+            places.append(np.frombuffer(r["at"], dtype="<u4"))
+            sure.append(np.full(len(own), r["hash"] is None))
+            hashes.append(np.frombuffer(r["hash"] or b"", dtype="<u4"))
+            times.append(np.frombuffer(r["times"] or b"", dtype="<u4"))
+        ids, places, hashes, times, sure = map(np.concatenate, (ids, places, hashes, times, sure))
+        order, counted = np.argsort(hashes, kind="stable"), np.flatnonzero(~sure)
+        same = hashes[order][1:] == hashes[order][:-1]
+        if len(order):
+            sure[counted[order[np.append(same, False) | np.append(False, same)]]] = True
+        first = np.flatnonzero(np.append(True, ~same))[: len(order)]
+        total = np.add.reduceat(times[order].astype(np.int64), first) if len(order) else times
+        crowded = (np.uint64(key[0].as_py()) << np.uint64(32)) | hashes[order][first[total > crowd]].astype(np.uint64)
+        own = np.flatnonzero(sure)
+        own = own[np.argsort(ids[own], kind="stable")]
+        docs, starts = np.unique(ids[own], return_index=True)
+        found = [p.tobytes() for p in np.split(places[own], starts[1:])] if len(docs) else []
+        docs = docs.tolist()
+        if len(crowded):
+            docs, found = [*docs, None], [*found, crowded.tobytes()]
+        return pa.table({"doc_id": pa.array(docs, pa.int64()), "anchors": pa.array(found, pa.binary())})
+
+    return repeated
+
+
+def _is_crowded(h: np.ndarray, crowded: np.ndarray, parts: int) -> np.ndarray:
+    low = (h >> np.uint64(24)) & np.uint64(2**32 - 1)
+    return np.isin(((h % np.uint64(parts)) << np.uint64(32)) | low, crowded)
+
+
+def _stretches(at: np.ndarray, new: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last index of the windows that touch the one before; ``new`` starts another stretch anyway."""
+    first = np.flatnonzero(new | np.append(True, np.diff(at) > LENGTH)[: len(at)])
+    return first, np.append(first[1:], len(at))[: len(first)] - 1
+
+
+def _windows(raw: bytes, ids: np.ndarray, ends: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The LENGTH bytes from every position in ``low`` to ``high``, by 128-bit hash.
+
+    Returns ``(hash, hash, document, start, end)`` for the first document of the text that
+    has them, and the spans ``(document, start, end)`` of the others, which are repeats.
+    """
+    edges = np.zeros(len(raw) + 2, dtype=np.int64)
+    np.add.at(edges, low, 1)
+    np.add.at(edges, high + 1, -1)
+    at = np.flatnonzero(np.cumsum(edges) > 0)
+    text, row = np.frombuffer(raw, dtype=np.uint8), np.searchsorted(ends, at, side="right")
+    one, two = np.zeros(len(at), dtype=np.uint64), np.ones(len(at), dtype=np.uint64)
+    for k in range(LENGTH):
+        byte = text[at + k]
+        one, two = (one ^ byte) * np.uint64(_BASE), (two ^ byte) * np.uint64(0xC2B2AE3D27D4EB4F)
+        one, two = one ^ (one >> np.uint64(32)), two ^ (two >> np.uint64(29))
+    order = np.lexsort((at, ids[row], two, one))
+    a, b, place, own = one[order], two[order], at[order], row[order]
+    new = np.append(True, (a[1:] != a[:-1]) | (b[1:] != b[:-1]))[: len(a)]
+    repeat = ids[own] != ids[own[np.flatnonzero(new)[np.cumsum(new) - 1]]]
+    start = np.append(0, ends)
+
+    def spans(place: np.ndarray, own: np.ndarray, new: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        first, last = _stretches(place, new | np.append(True, own[1:] != own[:-1])[: len(own)])
+        begin = start[own[first]]
+        return first, np.stack([ids[own[first]], place[first] - begin, place[last] + LENGTH - begin], axis=1)
+
+    first, kept = spans(place[~repeat], own[~repeat], new[~repeat])
+    hashes = np.stack([a[~repeat][first], b[~repeat][first]], axis=1).view(np.int64)
+    gone = np.sort(order[repeat])
+    return np.hstack([hashes, kept]), spans(at[gone], row[gone], np.zeros(len(gone), dtype=bool))[1]
+
+
+def _judge_windows(found: np.ndarray) -> np.ndarray:
+    """Spans of the windows that a document with a smaller id has as well."""
+    found = found[np.lexsort((found[:, 2], found[:, 1], found[:, 0]))]
+    new = np.append(True, (found[1:, :2] != found[:-1, :2]).any(axis=1))[: len(found)]
+    owner = found[np.flatnonzero(new)[np.cumsum(new) - 1], 2]
+    return found[found[:, 2] > owner, 2:]
+
+
+def _spans(a: np.ndarray, parts: int) -> pa.Table:
     """Removed byte spans ``(document, start, end)``, packed by the part that gathers the document's."""
-    a = np.array(found, dtype=np.int64).reshape(-1, 3)
     part = ((a[:, 0].astype(np.uint64) * np.uint64(_BASE)) >> np.uint64(32)) % np.uint64(parts)
     order = np.argsort(part, kind="stable")
     a, (used, starts) = a[order], np.unique(part[order], return_index=True)
@@ -272,11 +386,12 @@ def front_coded(strings: np.ndarray) -> tuple[bytes, bytes]:
     return shared.astype(np.uint8).tobytes(), strings[np.arange(strings.shape[1]) >= shared[:, None]].tobytes()
 
 
-def _runs(parts: int):
+def _runs(parts: int, crowded: np.ndarray):
     """One front-coded run per part from the repeated anchors of about RUN_BYTES of text.
 
     Where a run has the same string from several documents, only the first of them
-    has to travel: the others are repeats already.
+    has to travel: the others are repeats already, and their spans go to any part.
+    ``crowded`` anchors travel as windows.
     """
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -291,6 +406,16 @@ def _runs(parts: int):
             order = np.lexsort((at, doc))
             order = order[(before + after >= SIDE)[order]]
             at, doc, start, before, after = (x[order] for x in (at, doc, start, before, after))
+            repeats = []
+            if len(crowded):
+                own = _is_crowded(anchor_hashes(raw, start + at), crowded, parts)
+                place = (start + at)[own]
+                windows, spans = _windows(raw, ids, ends, place - before[own], place - SIDE + after[own])
+                repeats.append(spans)
+                part = (windows[:, 0].view(np.uint64) % np.uint64(parts)).astype(np.int64) if len(windows) else windows[:, 0]
+                for p in np.unique(part).tolist():
+                    yield pa.RecordBatch.from_pylist([{"part": p, "windows": windows[part == p].tobytes()}], _RUN_SCHEMA)
+                at, doc, start, before, after = (x[~own] for x in (at, doc, start, before, after))
             strings = _strings(raw, start + at, before, after)
             whole = np.hstack([strings, before[:, None].astype(np.uint8), after[:, None].astype(np.uint8)])
             part = _anchor_parts(strings, parts)
@@ -300,12 +425,16 @@ def _runs(parts: int):
             new = np.append(True, (whole[1:] != whole[:-1]).any(axis=1))[: len(at)]
             repeat = doc != doc[np.flatnonzero(new)[np.cumsum(new) - 1]]
             spans = np.stack([doc, at - before, at + ANCHOR + after], axis=1).astype("<i8")
+            repeats = np.concatenate([*repeats, spans[repeat]])
+            if len(repeats):
+                row = {"part": _dealt(int(ids[0]), parts), "repeats": repeats.astype("<i8").tobytes()}
+                yield pa.RecordBatch.from_pylist([row], _RUN_SCHEMA)
             edges = np.searchsorted(part, np.arange(parts + 1))
             for p in np.unique(part).tolist():
                 own = slice(edges[p], edges[p + 1])
                 kept = np.flatnonzero(~repeat[own]) + edges[p]
                 shared, rest = front_coded(strings[kept])
-                row = {"part": p, "shared": shared, "rest": packer.compress(rest), "repeats": spans[own][repeat[own]].tobytes()}
+                row = {"part": p, "shared": shared, "rest": packer.compress(rest)}
                 for name, values, kind in (("docs", doc, "<i8"), ("at", at, "<u4"), ("before", before, "u1"), ("after", after, "u1")):
                     row[name] = values[kept].astype(kind).tobytes()
                 yield pa.RecordBatch.from_pylist([row], _RUN_SCHEMA)
@@ -313,7 +442,7 @@ def _runs(parts: int):
     return runs
 
 
-_RUN_SCHEMA = pa.schema([("part", pa.int32()), *((n, pa.binary()) for n in ("shared", "rest", "docs", "at", "before", "after", "repeats"))])
+_RUN_SCHEMA = pa.schema([("part", pa.int32()), *((n, pa.binary()) for n in ("shared", "rest", "docs", "at", "before", "after", "windows", "repeats"))])
 
 
 def _judge_two(a: tuple[bytes, int, int, int, int], b: tuple[bytes, int, int, int, int]) -> Iterator[tuple[int, int, int]]:
@@ -364,11 +493,11 @@ def _merge(parts: int):
         """Merge the runs of one part and judge each anchor's neighbours."""
         found: list[tuple[int, int, int]] = []
         runs, facts = [], []
-        for r in rows.to_pylist():
+        windows, repeats = ([np.frombuffer(x.as_py() or b"", dtype="<i8") for x in rows[n]] for n in ("windows", "repeats"))
+        for r in rows.filter(pc.is_valid(rows["shared"])).to_pylist():
             runs.append(decoded(r["shared"], zstandard.decompress(r["rest"]), LENGTH + SIDE))
             numbers = [np.frombuffer(r[n], dtype=k).tolist() for n, k in (("before", "u1"), ("after", "u1"), ("docs", "<i8"), ("at", "<u4"))]
             facts.append(zip(*numbers, strict=True))
-            found += map(tuple, np.frombuffer(r["repeats"], dtype="<i8").reshape(-1, 3).tolist())
         group: list[tuple[bytes, int, int, int, int]] = []
         for shared, string, run in merged(runs):
             if shared < ANCHOR and group:
@@ -376,7 +505,8 @@ def _merge(parts: int):
                 group = []
             group.append((string, *next(facts[run])))
         found += _judge(group) if group else []
-        return _spans(found, parts)
+        judged = [np.array(found, dtype=np.int64).reshape(-1, 3), _judge_windows(np.concatenate(windows).reshape(-1, 5))]
+        return _spans(np.concatenate([*judged, np.concatenate(repeats).reshape(-1, 3)]), parts)
 
     return merge
 
@@ -395,12 +525,14 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     known = narrow.where("doc_id is not null")
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     repeated = written(
-        known.mapInArrow(_fingerprints(parts), _FINGERPRINTS).groupBy("part").applyInArrow(_repeated, "doc_id long, anchors binary"),
+        known.mapInArrow(_fingerprints(parts), _FINGERPRINTS).groupBy("part").applyInArrow(_repeated(CROWD), "doc_id long, anchors binary"),
         "repeated-anchors",
     )
-    places = repeated.groupBy("doc_id").agg(F.array_join(F.collect_list(F.hex("anchors")), "").alias("_hex"))
+    crowded = [np.frombuffer(r.anchors, dtype=np.uint64) for r in repeated.where("doc_id is null").collect()]
+    crowded = np.concatenate([np.zeros(0, dtype=np.uint64), *crowded])
+    places = repeated.where("doc_id is not null").groupBy("doc_id").agg(F.array_join(F.collect_list(F.hex("anchors")), "").alias("_hex"))
     places = places.select("doc_id", F.unhex("_hex").alias("anchors"))
-    runs = known.join(places, "doc_id").mapInArrow(_runs(parts), _RUN + ", repeats binary")
+    runs = known.join(places, "doc_id").mapInArrow(_runs(parts, crowded), _RUN)
     spans = written(runs.groupBy("part").applyInArrow(_merge(parts), _REMOVED), "repeated-spans")
     spans = spans.groupBy("part").applyInArrow(_by_document, "doc_id long, spans binary")
 

@@ -87,7 +87,7 @@ def test_sets_are_compared_in_bounded_units(spark, monkeypatch):
     assert all(where[a] & where[b] for keys in sharing.values() for a in keys for b in keys if a < b)
 
 
-def test_remove_repeats(docs, none, rows):
+def _check_removal(docs, rows):
     texts = {i: (t or "").encode() for i, t, *_ in rows if i is not None}
     first: dict[bytes, int] = {}
     for i in sorted(texts):
@@ -99,9 +99,33 @@ def test_remove_repeats(docs, none, rows):
         for p in range(len(raw) - 49):
             gone[p : p + 50] |= first[raw[p : p + 50]] < r.doc_id
         assert bytes(r.kept) == bytes(b for b, g in zip(raw, gone, strict=True) if not g)
+
+
+def test_remove_repeats(docs, none, rows):
+    _check_removal(docs, rows)
     assert suffix_dedup.remove_repeats(none).count() == 0
 
 
+def test_a_rule_of_dashes_does_not_fill_one_group(spark, monkeypatch):
+    """Made-up texts around a rule; next to it, they differ in each document."""
+    rng = np.random.default_rng(6)
+    rows = [(i, f"{_text(rng, 12)}\n{'-' * int(rng.integers(45, 110))}\n{_text(rng, 12)}", None, None) for i in range(200)]
+    merge_parts = suffix_dedup._merge
+
+    def bounded(parts):
+        merge = merge_parts(parts)
+
+        def checked(key, runs):
+            assert sum(len(at.as_py() or b"") // 4 for at in runs["at"]) < 1000
+            return merge(key, runs)
+
+        return checked
+
+    monkeypatch.setattr(suffix_dedup, "CROWD", 50, raising=False)
+    monkeypatch.setattr(suffix_dedup, "_merge", bounded)
+    _check_removal(spark.createDataFrame(rows, DOCS).repartition(5), rows)
+
+
 def test_merge_of_front_coded_runs():
     rng = np.random.default_rng(1)
     runs = [sorted(bytes(rng.integers(0, 3, 12, dtype=np.uint8)) for _ in range(rng.integers(0, 40))) for _ in range(7)]
