@@ -176,8 +176,12 @@ def signatures(x: np.ndarray, percent: int) -> np.ndarray:
     return _distinct(np.concatenate(out))
 
 
+def _key(x: np.ndarray) -> int:
+    return xxhash.xxh3_64_intdigest(x.tobytes()) - 2**63
+
+
 def _signed(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``key`` (a hash of the set) and ``signatures``.
+    """``doc_id``, ``text_hash``, ``n_shingles``, ``key`` (a hash of the set) and ``signatures``.
 
     Copies have equal sets; within a task only the first of them carries signatures.
     """
@@ -190,17 +194,17 @@ def _signed(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 sizes, keys, signed = [], [], []
                 for text in part.column(1):
                     x = shingles(text.as_py(), words)
-                    key = xxhash.xxh3_64_intdigest(x.tobytes()) - 2**63
+                    key = _key(x)
                     sizes.append(len(x))
                     keys.append(key if len(x) else None)
                     signed.append(signatures(x, percent).view(np.int64) if key not in seen else [])
                     seen.add(key)
-                columns = [part.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64())]
+                columns = [part.column(0), part.column(2), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64())]
                 columns.append(pa.array(signed, pa.list_(pa.int64())))
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "key", "signatures"])
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "n_shingles", "key", "signatures"])
 
-    schema = T.StructType.fromDDL("doc_id long, n_shingles long, key long, signatures array<long>")
-    return docs.mapInArrow(sign, schema)
+    schema = T.StructType.fromDDL("doc_id long, text_hash long, n_shingles long, key long, signatures array<long>")
+    return docs.withColumn("text_hash", F.xxhash64("text")).mapInArrow(sign, schema)
 
 
 def _groups(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -257,7 +261,7 @@ def _arrays(place: np.ndarray, key: np.ndarray) -> pa.RecordBatch:
 
 
 def _comparisons(signed: DataFrame, classes: DataFrame) -> DataFrame:
-    """Which sets to compare with which: ``unit`` and ``first``, all that share a signature within some unit.
+    """Which sets to compare with which: ``unit`` and ``key``, all that share a signature within some unit.
 
     A family of near copies shares signatures in a great many combinations.  Its sets are
     cheaper to compare all at once; where groups merely chain up, each is cheaper to compare
@@ -289,14 +293,14 @@ def _comparisons(signed: DataFrame, classes: DataFrame) -> DataFrame:
     alone = alone.select(F.xxhash64("members").alias("unit"), F.explode("members").alias("key"))
     crowd = crowds.join(heads.join(nodes, F.col("_head") == F.col("node"), "left_semi"), F.col("sig") == F.col("_crowd"), "left_semi")
     crowd = crowd.select(F.xxhash64("sig").alias("unit"), "key")
-    units = whole.unionByName(alone).unionByName(crowd).join(classes, "key").select("unit", "first", "n_shingles")
+    units = whole.unionByName(alone).unionByName(crowd).join(classes, "key").select("unit", "key", "n_shingles")
     units = written(units, "units")
 
     totals = units.groupBy(F.col("unit").alias("_unit")).agg(F.count("*").alias("_sets"), F.sum("n_shingles").alias("_shingles"))
     totals = written(totals.where("_sets > 1"), "unit-sizes")
     sized = units.join(totals, F.col("unit") == F.col("_unit"))
-    cells = _in_cells(sized, "first", _chunks(F.col("_sets"), F.col("_shingles")))
-    return cells.select(F.xxhash64("unit", "_cell").alias("unit"), "first")
+    cells = _in_cells(sized, "key", _chunks(F.col("_sets"), F.col("_shingles")))
+    return cells.select(F.xxhash64("unit", "_cell").alias("unit"), "key")
 
 
 def _links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -330,7 +334,7 @@ def _links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
 
 
 def _compare(percent: int, words: int):
-    """Links between documents of a group, from rows that are sorted by group."""
+    """Links between the sets of a group, from rows that are sorted by group."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, ids, sets = None, [], []
@@ -357,16 +361,11 @@ def _compare(percent: int, words: int):
     return compare
 
 
-def similar_documents(
-    docs: DataFrame, words: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text"
-) -> DataFrame:
-    """One row per row of ``docs``: ``doc_id``, ``n_shingles`` and ``component_id``.
+def _components(docs: DataFrame, words: int, percent: int, doc_id: str, text: str) -> DataFrame:
+    """One row per row of ``docs``: ``doc_id``, ``text_hash``, ``n_shingles``, and its component's ``root`` and smallest id.
 
-    Two documents are linked when they share at least ``percent`` percent of the
-    distinct ``words``-word shingles that either has.  ``component_id`` is the smallest id
-    that can be reached over links, the document's own included.  Null texts and texts
-    without words are linked with nothing.  Rows without an id keep a null component;
-    repeated rows and copies share one.  Other columns of ``docs`` are not read.
+    Sets are linked, not ids, so rows that share an id but not their text are told apart.
+    ``root`` is null for rows without an id or without words.
     """
     narrow = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
     signed = written(_signed(narrow, words, percent), "signatures")
@@ -379,32 +378,70 @@ def similar_documents(
     members = written(_comparisons(signed, classes), "members")
 
     def as_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in batches:
-            sets = [shingles(t.as_py(), words).tobytes() for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
-
-    wanted = written(members.select(F.col("first").alias("doc_id")).distinct(), "wanted")
-    sets = narrow.join(wanted, "doc_id", "left_semi").mapInArrow(as_sets, "doc_id long, shingles binary")
-    compared = members.join(sets, F.col("first") == F.col("doc_id")).select("unit", "doc_id", "shingles")
+            found = {_key(x): x.tobytes() for x in (shingles(t.as_py(), words) for t in batch.column(1))}
+            new = [k for k in found if k not in seen]
+            seen.update(new)
+            columns = [pa.array(new, pa.int64()), pa.array([found[k] for k in new], pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["_key", "shingles"])
+
+    wanted = classes.join(members.select("key").distinct(), "key", "left_semi")
+    wanted = written(wanted.select(F.col("first").alias("doc_id")).distinct(), "wanted")
+    sets = narrow.join(wanted, "doc_id", "left_semi").mapInArrow(as_sets, "_key long, shingles binary")
+    compared = members.join(sets, F.col("key") == F.col("_key")).select("unit", "key", "shingles")
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     links = compared.repartition(parts, "unit").sortWithinPartitions("unit").mapInArrow(
         _compare(percent, words), "a long, b long"
     )
     joined = connected_components(links)
-    classes = classes.join(joined, F.col("first") == F.col("node"), "left").select(
-        F.col("key").alias("_key"), F.coalesce("component", "first").alias("_component")
+    rooted = classes.join(joined, F.col("key") == F.col("node"), "left").select(
+        F.col("key").alias("_key"), "first", F.coalesce("component", "key").alias("root")
     )
-    classes = written(classes, "components")
-    own = F.when(F.col("doc_id").isNotNull(), F.coalesce("_component", "doc_id"))
-    return signed.select("doc_id", "n_shingles", "key").join(classes, F.col("key") == F.col("_key"), "left").select(
-        "doc_id", "n_shingles", own.alias("component_id")
+    rooted = written(rooted, "roots")
+    least = rooted.groupBy(F.col("root").alias("_root")).agg(F.min("first").alias("_component"))
+    rooted = written(rooted.join(least, F.col("root") == F.col("_root")).select("_key", "root", "_component"), "components")
+    known = F.col("doc_id").isNotNull()
+    return signed.select("doc_id", "text_hash", "n_shingles", "key").join(rooted, F.col("key") == F.col("_key"), "left").select(
+        "doc_id",
+        "text_hash",
+        "n_shingles",
+        F.when(known, F.col("root")).alias("root"),
+        F.when(known, F.coalesce("_component", "doc_id")).alias("component_id"),
     )
 
 
+def similar_documents(
+    docs: DataFrame, words: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """One row per row of ``docs``: ``doc_id``, ``n_shingles`` and ``component_id``.
+
+    Two documents are linked when they share at least ``percent`` percent of the
+    distinct ``words``-word shingles that either has.  ``component_id`` is the smallest id
+    that can be reached over links, the document's own included.  Null texts and texts
+    without words are linked with nothing.  Rows without an id keep a null component;
+    repeated rows and copies share one.  Other columns of ``docs`` are not read.
+    """
+    return _components(docs, words, percent, doc_id, text).select("doc_id", "n_shingles", "component_id")
+
+
 def keep_one_of_each(
     docs: DataFrame, words: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """The rows of ``docs`` whose id is the smallest of its component; rows without an id stay."""
-    found = similar_documents(docs, words, percent, doc_id, text)
-    dropped = written(found.where("component_id != doc_id").select(F.col("doc_id").alias("_gone")).distinct(), "copies-gone")
-    return docs.join(dropped, F.col(doc_id) == F.col("_gone"), "left_anti")
+    """One row of ``docs`` from every component, with its smallest id; rows without an id or without words stay."""
+    found = _components(docs, words, percent, doc_id, text).where("root is not null")
+    texts = written(found.groupBy("root", "doc_id", "text_hash").agg(F.count("*").alias("_rows")), "component-texts")
+    kept = texts.groupBy(F.col("root").alias("_root")).agg(F.min(F.struct("doc_id", "text_hash")).alias("_kept"))
+    judged = texts.join(kept, F.col("root") == F.col("_root")).select(
+        F.col("doc_id").alias("_id"),
+        F.col("text_hash").alias("_hash"),
+        "_rows",
+        (F.struct("doc_id", "text_hash") == F.col("_kept")).alias("_stays"),
+    )
+    touched = written(judged.where("not _stays or _rows > 1"), "copies-gone")
+    same = (F.col(doc_id).cast("long") == F.col("_id")) & (F.xxhash64(F.col(text).cast("string")) == F.col("_hash"))
+    single = docs.join(touched, same, "left_anti")
+    repeated = touched.where("_stays")
+    if repeated.isEmpty():
+        return single
+    return single.unionByName(docs.join(repeated, same, "left_semi").dropDuplicates([doc_id, text]))

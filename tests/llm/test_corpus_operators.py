@@ -74,11 +74,11 @@ def test_sets_are_compared_in_bounded_units(spark, monkeypatch):
     sets = [(i, 10, [i // 100, i // 100 + 1] if i % 100 == 99 else [i // 100]) for i in range(9000)]
     sets += [(10_000 + i, 10, list(range(5000, 5040))) for i in range(60)] + [(20_000 + i, 1000, [6000]) for i in range(12)]
     signed = spark.createDataFrame(sets, "key long, n_shingles long, signatures array<long>")
-    classes = signed.select("key", F.col("key").alias("first"), "n_shingles")
+    classes = signed.select("key", "n_shingles")
     size, units, where = {k: n for k, n, _ in sets}, defaultdict(set), defaultdict(set)
     for r in jaccard_join._comparisons(signed, classes).collect():
-        units[r.unit].add(r.first)
-        where[r.first].add(r.unit)
+        units[r.unit].add(r.key)
+        where[r.key].add(r.unit)
     assert max(map(len, units.values())) <= 40 and max(sum(size[k] for k in u) for u in units.values()) <= 10_000
     sharing = defaultdict(list)
     for key, _, signatures in sets:
@@ -87,6 +87,16 @@ def test_sets_are_compared_in_bounded_units(spark, monkeypatch):
     assert all(where[a] & where[b] for keys in sharing.values() for a in keys for b in keys if a < b)
 
 
+def test_one_row_of_each_component_stays(spark):
+    """Made-up rows that share ids: copies with one id, and unrelated texts with one id."""
+    rng = np.random.default_rng(7)
+    a, b, c = (_text(rng, 80) for _ in range(3))
+    rows = [(1, a), (1, a), (2, b), (3, a + " end"), (3, c), (4, b), (5, ""), (5, ""), (6, None), (None, a)]
+    docs = spark.createDataFrame([(i, t, None, [k]) for k, (i, t) in enumerate(rows)], DOCS).repartition(3)
+    got = Counter((r.doc_id, r.text) for r in jaccard_join.keep_one_of_each(docs).collect())
+    assert got == Counter([(1, a), (2, b), (3, c), (5, ""), (5, ""), (6, None), (None, a)])
+
+
 def _check_removal(docs, rows):
     texts = {i: (t or "").encode() for i, t, *_ in rows if i is not None}
     first: dict[bytes, int] = {}
