@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 HASH_BITS = 20
-# Beginnings of a word that are terms too, in bytes: insults come with many endings.
-BEGINNINGS = (4, 5)
+# Beginnings of a word that are terms too, in characters: insults come with many endings.
+BEGINNINGS = (4, 5, 6)
 _PUNCTUATION = b".,;:!?\"'()[]{}<>|*#$%&"
 # Words whose terms a worker remembers; the frequent ones come first.
 _REMEMBERED = 500_000
@@ -29,7 +29,8 @@ _REMEMBERED = 500_000
 def word_terms(word: bytes) -> tuple[int, ...]:
     """The hashed terms of a lower-case word: the word without outer punctuation, and its beginnings."""
     word = word.strip(_PUNCTUATION)
-    parts = [zlib.crc32(word), *(zlib.crc32(word[:n], n) for n in BEGINNINGS if len(word) > n)]
+    letters = word.decode()
+    parts = [zlib.crc32(word), *(zlib.crc32(letters[:n].encode(), n) for n in BEGINNINGS if len(letters) > n)]
     return tuple(p >> (32 - HASH_BITS) for p in parts)
 
 

@@ -223,6 +223,12 @@ def test_toxicity_on_held_out_texts(spark, none):
     assert toxicity.score_toxicity(none, model).count() == 0
 
 
+def test_word_beginnings_are_as_long_in_every_script():
+    """The first word is a made-up insult; the last only shares two letters with it."""
+    insult, inflected, other = (set(toxicity.word_terms(w.encode())) for w in ("зоркунец", "зоркунами", "зонтики"))
+    assert len(insult & inflected) == 3 and not insult & other
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(4)
     rows = [(i, rng.normal(0, 0.2, 8).tolist()) for i in range(300)]
