@@ -31,23 +31,26 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-# Stands after the line when it is parsed, to show where the line's value ended.
-_END = "end of line"
+def end_mark(line: Column | str) -> Column:
+    """What stands after the line when it is parsed, to show where its value ended.
+
+    It is the line's own digest, so no producer can write it into the line.
+    """
+    return F.sha2(_col(line), 256)
 
 
-def parse_event(line: Column | str) -> Column:
-    """The line and an end mark as one variant array, or null when that is not valid JSON.
+def parse_event(line: Column | str, mark: Column | str) -> Column:
+    """The line and its end mark as one variant array, or null when that is not valid JSON.
 
     The parser stops at the end of the first value and ignores what follows, so a line
     by itself would also be accepted with text after its object.
     """
-    return F.try_parse_json(F.concat(F.lit("["), _col(line), F.lit(f',"{_END}"]')))
+    return F.try_parse_json(F.concat(F.lit("["), _col(line), F.lit(',"'), _col(mark), F.lit('"]')))
 
 
-def only_value(parsed: Column) -> Column:
+def only_value(parsed: Column, mark: Column | str) -> Column:
     """The line's value when the line holds exactly one, else null."""
-    alone = F.try_variant_get(parsed, "$[1]", "string") == _END
-    alone &= F.try_variant_get(parsed, "$[2]", "variant").isNull()
+    alone = F.try_variant_get(parsed, "$[1]", "string") == _col(mark)
     return F.when(alone, F.try_variant_get(parsed, "$[0]", "variant"))
 
 
@@ -97,6 +100,17 @@ def country_is_bad(geoip: Column) -> Column:
     return c.isNotNull() & (_kind(c) != "STRING")
 
 
+def geoip_address(geoip: Column) -> Column:
+    """``ip`` of a geoip object when it is a JSON string; else null."""
+    ip = _member(geoip, "ip")
+    return F.when(_kind(ip) == "STRING", F.try_variant_get(ip, "$", "string"))
+
+
+def names_country(geoip: Column) -> Column:
+    """True when the geoip object has a ``country_name`` member."""
+    return _member(geoip, "country_name").isNotNull()
+
+
 def geoip_json(geoip: Column) -> Column:
     """The geoip object as compact JSON text."""
     return F.to_json(geoip)

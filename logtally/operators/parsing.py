@@ -38,17 +38,20 @@ def parse_geo_events(events: DataFrame, line: str = "line") -> DataFrame:
     Added columns: ``doc_ok`` (one JSON object), ``geoip_ok`` (its ``geoip``
     member is an object), ``bucket_raw`` (``rounded_timestamp`` when a
     string; the time bucket), ``geoip_json`` (``geoip`` re-serialised),
-    ``country`` (name, ``ALIEN`` or null) and
-    ``reason`` (first failing rule: bad_json, bad_geoip, bad_country,
-    bad_bucket).
+    ``geoip_address`` (its ``ip`` when a string),
+    ``names_country`` (it has a ``country_name`` member), ``country`` (name, ``ALIEN``
+    or null) and ``reason`` (first failing rule: bad_json, bad_geoip,
+    bad_country, bad_bucket).
 
     The variant is parsed once: the parse sits in a one-element ``explode``.
     A filter on the reason (or on anything derived from the document) cannot
     be pushed below that generator, whereas through a plain projection the
     optimizer would inline the parse into the filter once per use.
     """
-    parsed = events.select("*", F.explode(F.array(G.parse_event(line))).alias("_all"))
-    parsed = parsed.select("*", F.explode(F.array(G.only_value(F.col("_all")))).alias("_doc")).drop("_all")
+    parsed = events.select("*", G.end_mark(line).alias("_mark"))
+    parsed = parsed.select("*", F.explode(F.array(G.parse_event(line, "_mark"))).alias("_all"))
+    parsed = parsed.select("*", F.explode(F.array(G.only_value(F.col("_all"), "_mark"))).alias("_doc"))
+    parsed = parsed.drop("_all", "_mark")
     parsed = parsed.select(
         "*",
         (F.col("_doc").isNotNull() & G.is_object_text(line)).alias("doc_ok"),
@@ -73,11 +76,17 @@ def parse_geo_events(events: DataFrame, line: str = "line") -> DataFrame:
         F.when(F.col("geoip_ok"), G.country_name(ok_geoip)).alias("country"),
         reason.alias("reason"),
     ).drop("_doc", "_geoip")
-    # The JSON text is built after the fence, so jobs that do not read it never build it.
+    # These are built after the fence, so jobs that do not read them never build them.
     out = _fenced(out)
     cols = [c for c in out.columns if c not in ("_ok_geoip", "country", "reason")]
+    geoip = F.col("_ok_geoip")
     return out.select(
-        *cols, G.geoip_json(F.col("_ok_geoip")).alias("geoip_json"), "country", "reason"
+        *cols,
+        G.geoip_json(geoip).alias("geoip_json"),
+        G.geoip_address(geoip).alias("geoip_address"),
+        F.coalesce(G.names_country(geoip), F.lit(False)).alias("names_country"),
+        "country",
+        "reason",
     )
 
 

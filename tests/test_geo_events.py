@@ -38,6 +38,10 @@ CASES = [
     ("null", False, False, None, None, "bad_json"),
     ("", False, False, None, None, "bad_json"),
     (None, False, False, None, None, "bad_json"),
+    # Text after the object, also text that closes an array around it.
+    ("{" + B + "," + GEO + '},"end of line"]', False, False, None, None, "bad_json"),
+    ("{" + B + "," + GEO + "},1] more", False, False, None, None, "bad_json"),
+    ("{" + B + "," + GEO + "} {}", False, False, None, None, "bad_json"),
 ]
 
 
