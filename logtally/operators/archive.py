@@ -11,7 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.functions.access_log import archive_ip, archive_timestamp, ip_timestamp_encode
+from logtally.functions.access_log import (
+    archive_ip,
+    archive_timestamp,
+    escape_line,
+    ip_timestamp_encode,
+    unescape_line,
+)
 
 
 def archive_lines(parsed: DataFrame, *batch: str) -> DataFrame:
@@ -30,10 +36,13 @@ def write_archive(lines: DataFrame, root: str, batch: str) -> None:
     session's shuffle partitions: left to adaptive execution, a backfill of
     many small batches is coalesced into a single task that then creates
     every batch folder alone.
+
+    Each value takes one line; line feeds and backslashes in it are escaped.
     """
     parts = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        lines.repartitionByRange(parts, batch, "value")
+        lines.withColumn("value", escape_line("value"))
+        .repartitionByRange(parts, batch, "value")
         .sortWithinPartitions(batch)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -43,12 +52,10 @@ def write_archive(lines: DataFrame, root: str, batch: str) -> None:
 
 
 def read_archive(spark: SparkSession, root: str, batch: str) -> DataFrame:
-    """Archive lines with their batch value, as written.
-
-    Lines end at a line feed only, so carriage returns in a value come back.  A value
-    with a line feed in it comes back as two lines.
-    """
-    return spark.read.text(root, lineSep="\n").select(F.col(batch).cast("bigint").alias(batch), "value")
+    """The archived values with their batch, each exactly as it was given to ``write_archive``."""
+    return spark.read.text(root, lineSep="\n").select(
+        F.col(batch).cast("bigint").alias(batch), unescape_line("value").alias("value")
+    )
 
 
 def decode_archive(archive: DataFrame) -> DataFrame:
