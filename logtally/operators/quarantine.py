@@ -7,8 +7,9 @@ behaviour and stops the job at the first bad record instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 QUARANTINE = "quarantine"
 FAIL = "fail"
@@ -56,6 +57,19 @@ def malformed_geo_events(parsed: DataFrame) -> DataFrame:
     )
 
 
+def _rules(count: str, last_seen: str) -> Column:
+    """Each row once per access rule, with that rule's ``reason``.
+
+    Both rules come from one aggregate: a filter on either would be pushed below it and scan twice.
+    """
+    return F.inline(
+        F.array(
+            F.struct(F.lit(RULE_VISITS).alias("rule"), F.col(count).alias("reason")),
+            F.struct(F.lit(RULE_LAST_SEEN).alias("rule"), F.col(last_seen).alias("reason")),
+        )
+    )
+
+
 def reason_counts(parsed_access: DataFrame, parsed_geo: DataFrame) -> DataFrame:
     """Quarantined records per (rule, reason), for monitoring.
 
@@ -67,14 +81,8 @@ def reason_counts(parsed_access: DataFrame, parsed_geo: DataFrame) -> DataFrame:
         .groupBy("reason_count", "reason_last_seen")
         .agg(F.count(F.lit(1)).alias("records"))
     )
-    # Both rules come from the one aggregate: a filter on either would be pushed below it and scan twice.
-    by_rule = F.inline(
-        F.array(
-            F.struct(F.lit(RULE_VISITS).alias("rule"), F.col("reason_count").alias("reason")),
-            F.struct(F.lit(RULE_LAST_SEEN).alias("rule"), F.col("reason_last_seen").alias("reason")),
-        )
-    )
-    access = access.select("records", by_rule).where("reason is not null").select("rule", "reason", "records")
+    access = access.select("records", _rules("reason_count", "reason_last_seen"))
+    access = access.where("reason is not null").select("rule", "reason", "records")
     country = (
         parsed_geo.filter(F.col("reason").isNotNull())
         .groupBy("reason")
@@ -86,3 +94,36 @@ def reason_counts(parsed_access: DataFrame, parsed_geo: DataFrame) -> DataFrame:
         .groupBy("rule", "reason")
         .agg(F.sum("records").cast("bigint").alias("records"))
     )
+
+
+def batch_reason_counts(
+    parsed_access: DataFrame, parsed_geo: DataFrame, access_batch: Column, geo_batch: Column
+) -> DataFrame:
+    """Quarantined records per (rule, batch, reason), beside the number of all records in the batch.
+
+    ``access_batch`` and ``geo_batch`` give a record's batch.  One scan of each source
+    counts its records by batch and reasons, good ones included; a batch then has a
+    handful of rows, from which both numbers follow.
+    """
+    access = (
+        parsed_access.groupBy(access_batch.alias("batch_start"), "reason_count", "reason_last_seen")
+        .agg(F.count(F.lit(1)).alias("records"))
+        .withColumn("batch_records", _size_of_batch())
+        .select("batch_start", "records", "batch_records", _rules("reason_count", "reason_last_seen"))
+    )
+    geo = (
+        parsed_geo.groupBy(geo_batch.alias("batch_start"), "reason")
+        .agg(F.count(F.lit(1)).alias("records"))
+        .withColumn("batch_records", _size_of_batch())
+        .select("batch_start", "records", "batch_records", F.lit(RULE_COUNTRY).alias("rule"), "reason")
+    )
+    return (
+        access.unionByName(geo)
+        .where("reason is not null")
+        .groupBy("rule", "batch_start", "reason")
+        .agg(F.sum("records").cast("bigint").alias("records"), F.max("batch_records").alias("batch_records"))
+    )
+
+
+def _size_of_batch() -> Column:
+    return F.sum("records").over(Window.partitionBy("batch_start"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from logtally.operators.metrics import FILE_ORDER
 from logtally.operators.parsing import parse_access_lines
 from logtally.operators.topic_io import DEFAULT_KEY
+from logtally.plans.tables import table
 from logtally.session import new_work_dir, prepare_session, table_stream_path
 from logtally.sources.log_folder import LINE_SCHEMA, drop_redelivered
 from logtally.sources.topic import ACCESS_TOPIC, GEO_TOPIC, TOPIC_RECORD_SCHEMA, stream_topic
@@ -92,6 +93,24 @@ def visitor_profile_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     return read_current(spark, folders.table, ["ip"]).select("ip", "visits", "last_timestamp")
 
 
+def live_visitor_table_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored visitor table, continued by a stream over the access topic."""
+    folders = J.JobFolders(new_work_dir(spark, "live_visitor_table"))
+    lines = J.access_lines(_topic_stream(spark, folder, "access_records", ACCESS_TOPIC))
+    cells = table(spark, folder, "visitor_cells")
+    J.finish(J.start_live_visitor_table(lines, cells, folders, trigger=J.available_now()))
+    return read_current(spark, folders.table, ["ip"]).select("ip", "visits", "last_timestamp")
+
+
+def live_country_table_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored per-bucket country table, continued by a stream over the geo topic."""
+    folders = J.JobFolders(new_work_dir(spark, "live_country_table"))
+    events = J.geo_events(_topic_stream(spark, folder, "geo_records", GEO_TOPIC))
+    cells = table(spark, folder, "country_cells")
+    J.finish(J.start_live_country_table(events, cells, folders, trigger=J.available_now()))
+    return read_current(spark, folders.table, ["bucket", "country"]).select("bucket", "country", "visits")
+
+
 def micro_batch_trigger_job(spark: SparkSession, folder: str) -> DataFrame:
     """Cut both topics into processing-time batches (1 s and 20 s) and record them.
 

@@ -6,14 +6,14 @@ gets its file path, its 1-based line number and the file's modification
 time: together these identify the line and order it in write order, which
 stands in for arrival order when there are no topic offsets.
 
-Lines end at ``\\n`` only, so carriage returns stay part of the line.  A
-batch read splits large files across tasks and numbers lines from per-split
-counts.  A stream reads each new file as one value and splits it inside the
-task, since a stream cannot run the running sum over splits; files are
-bounded by the rotation size, so one file per task is safe there.  A
-streaming read remembers every file it has taken in its checkpoint, so a
-restart reads no file twice and later appends to a file already read are
-ignored.
+Lines end at ``\\n`` only, so carriage returns stay part of the line.  Batch and
+streaming reads both split large files across tasks, so a file may be of any
+size.  Line numbers come from counting the lines of each split: a running sum of
+the counts of a file's earlier splits is the number of lines before the split.
+A stream cannot run that sum itself, so ``land_log_lines`` numbers the lines of each
+micro-batch as it stores them.  A streaming read remembers every file it has taken
+in its checkpoint, so a restart reads no file twice and later appends to a file
+already read are ignored.
 """
 
 from __future__ import annotations
@@ -26,51 +26,23 @@ LINE_COLUMNS = ["path", "line_no", "line", "modified"]
 LINE_SCHEMA = "path string, line_no bigint, line string, modified timestamp"
 
 
-def _explode_files(files: DataFrame) -> DataFrame:
-    """One row per line of each whole-file row (value, path, modified)."""
-    body = F.col("value")
-    # A final newline ends the last line; it does not start an empty one.
-    body = F.when(body.endswith("\n"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(body)
-    lines = F.when(F.col("value") == "", F.array()).otherwise(F.split(body, "\n"))
-    return files.select(
-        "path", "modified", F.posexplode(lines).alias("pos", "line")
-    ).select(
-        "path",
-        (F.col("pos") + 1).cast("bigint").alias("line_no"),
-        "line",
-        "modified",
-    )
-
-
-def _whole_files(reader) -> DataFrame:
+def _split_lines(reader: DataFrame) -> DataFrame:
     return reader.select(
-        "value",
+        F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_modification_time").alias("modified"),
+        F.col("_metadata.file_block_start").alias("block"),
     )
 
 
-def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """All lines of the files in ``folder`` as a batch DataFrame.
-
-    Files are read in splits like any text input, so a large file is spread
-    over many tasks.  Line numbers come from counting the lines of each
-    split: a running sum of the counts of a file's earlier splits is the
-    number of lines before the split, and a line's place within its split
-    comes from its position in the task.  Only the per-split counts are
-    aggregated and joined back, never the lines themselves.
+def number_lines(lines: DataFrame) -> DataFrame:
+    """``path, line_no, line, modified`` of whole files that were read in splits.
+
+    A line's place within its split comes from its position in the task that read it.
+    Only the per-split counts are aggregated and joined back, never the lines themselves.
     """
     w = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    raw = (
-        spark.read.text(folder, lineSep="\n")
-        .select(
-            F.col("value").alias("line"),
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_modification_time").alias("modified"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("_pos"),
-        )
-    )
+    raw = lines.withColumn("_pos", F.monotonically_increasing_id())
     splits = (
         raw.groupBy("path", "block")
         .agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
@@ -84,18 +56,23 @@ def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """All lines of the files in ``folder`` as a batch DataFrame, large files spread over many tasks."""
+    return number_lines(_split_lines(spark.read.text(folder, lineSep="\n")))
+
+
 def stream_log_folder(
     spark: SparkSession, folder: str, *, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """New complete files in ``folder`` as a stream of lines.
+    """The lines of new complete files in ``folder`` as a stream: ``line, path, modified, block``.
 
     Files are taken oldest first by modification time; ``max_files_per_trigger``
-    bounds how many a micro-batch takes.
+    bounds how many a micro-batch takes.  ``block`` is where a line's split starts.
     """
     reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return _explode_files(_whole_files(reader.text(folder, wholetext=True)))
+    return _split_lines(reader.text(folder, lineSep="\n"))
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:

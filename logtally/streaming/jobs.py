@@ -28,7 +28,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from logtally.operators import quarantine as Q
 from logtally.operators.archive import archive_lines, write_archive
+from logtally.operators.balances import (
+    continued_countries,
+    continued_visitors,
+    stored_countries,
+    stored_visitors,
+)
 from logtally.operators.metrics import (
     TOPIC_ARRIVAL,
     last_seen_by_ip,
@@ -40,8 +47,16 @@ from logtally.operators.parsing import parse_access_lines, parse_geo_events
 from logtally.operators.quarantine import QUARANTINE
 from logtally.operators.topic_io import DEFAULT_KEY, to_records
 from logtally.session import prepare_session
+from logtally.sources.log_folder import number_lines
 from logtally.sources.topic import ACCESS_TOPIC, KAFKA, record_value
-from logtally.streaming.state_table import BATCH_COLUMN, compact, create_table, write_batch
+from logtally.streaming.state_table import (
+    BATCH_COLUMN,
+    compact,
+    create_table,
+    is_complete,
+    write_batch,
+    write_changes,
+)
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -78,6 +93,10 @@ class JobFolders:
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"
 
+    @property
+    def opening(self) -> str:
+        return f"{self.root}/opening"
+
     @property
     def archive(self) -> str:
         return f"{self.root}/archive"
@@ -108,10 +127,10 @@ def _start_table_writer(
 ) -> StreamingQuery:
     every = compact_every or COMPACT_EVERY
     use_state_store(agg.sparkSession)
-    create_table(agg, path)
+    create_table(agg.sparkSession.createDataFrame([], agg.schema), path)
 
     def write(rows: DataFrame, batch_id: int) -> None:
-        write_batch(rows, path, batch_id)
+        write_changes(rows, path, batch_id)
         if batch_id > 0 and batch_id % every == 0:
             compact(rows.sparkSession, path, keys, batch_id)
 
@@ -233,6 +252,7 @@ def start_visitor_profile(
     *,
     order: Sequence[str] = TOPIC_ARRIVAL,
     trigger: Mapping | None = None,
+    compact_every: int | None = None,
     name: str = "visitor_profile",
 ) -> list[StreamingQuery]:
     """Visits and last-seen per address as one streaming aggregate.
@@ -244,11 +264,76 @@ def start_visitor_profile(
     return [
         _start_table_writer(
             visitor_profile(lines, order), folders.table, folders.checkpoint("profile"), trigger, name,
-            ["ip"],
+            ["ip"], compact_every,
         )
     ]
 
 
+def _opening_stream(stored: DataFrame, path: str) -> DataFrame:
+    """The stored rows as a stream, from a copy made when the job first starts.
+
+    The copy is what the checkpoint refers to, so cells that change later are not added again.
+    """
+    create_table(stored, path)
+    return stored.sparkSession.readStream.schema(stored.schema).parquet(f"{path}/*/table")
+
+
+def start_live_visitor_table(
+    lines: DataFrame,
+    cells: DataFrame,
+    folders: JobFolders,
+    *,
+    order: Sequence[str] = TOPIC_ARRIVAL,
+    trigger: Mapping | None = None,
+    compact_every: int | None = None,
+    name: str = "live_visitor_table",
+) -> list[StreamingQuery]:
+    """The visitor table that goes on from stored ``cells``, kept current by a stream of lines.
+
+    Rows are ``ip, visits, unusable, last_timestamp``; ``unusable`` marks addresses whose
+    stored count, or its sum with the new visits, is no 64-bit count.
+    """
+    trigger = trigger or processing_trigger(VISITS_INTERVAL)
+    opening = _opening_stream(stored_visitors(cells), folders.opening)
+    return [
+        _start_table_writer(
+            continued_visitors(lines, opening, order),
+            folders.table, folders.checkpoint("totals"), trigger, name, ["ip"], compact_every,
+        ),
+        _start_batch_sink(
+            lines, _quarantine_writer(folders.quarantine, Q.malformed_access_lines),
+            folders.checkpoint("quarantine"), trigger, f"{name}_quarantine",
+        ),
+    ]
+
+
+def start_live_country_table(
+    events: DataFrame,
+    cells: DataFrame,
+    folders: JobFolders,
+    *,
+    trigger: Mapping | None = None,
+    compact_every: int | None = None,
+    name: str = "live_country_table",
+) -> list[StreamingQuery]:
+    """The per-bucket country table that goes on from stored ``cells``, kept current by a stream.
+
+    Rows are ``bucket, country, visits, unusable``, as in ``start_live_visitor_table``.
+    """
+    trigger = trigger or processing_trigger(COUNTRY_INTERVAL)
+    opening = _opening_stream(stored_countries(cells), folders.opening)
+    return [
+        _start_table_writer(
+            continued_countries(events, opening),
+            folders.table, folders.checkpoint("totals"), trigger, name, ["bucket", "country"], compact_every,
+        ),
+        _start_batch_sink(
+            events, _quarantine_writer(folders.quarantine, Q.malformed_geo_events),
+            folders.checkpoint("quarantine"), trigger, f"{name}_quarantine",
+        ),
+    ]
+
+
 def start_visits_by_country(
     events: DataFrame,
     folders: JobFolders,
@@ -310,6 +395,28 @@ def start_log_shipper(
     return writer.trigger(**(trigger or available_now())).start()
 
 
+def start_log_landing(
+    lines: DataFrame,
+    path: str,
+    checkpoint: str,
+    *,
+    trigger: Mapping | None = None,
+    name: str = "log_landing",
+) -> StreamingQuery:
+    """Store the lines of new log files with their line numbers, for jobs that need write order.
+
+    ``lines`` comes from ``stream_log_folder``.  The stored table has the columns of delivered
+    log lines and can itself be streamed: a batch that is complete is never written again.
+    """
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        folder = f"{path}/{BATCH_COLUMN}={batch_id}"
+        if not is_complete(batch.sparkSession, folder):
+            number_lines(batch).write.mode("overwrite").parquet(folder)
+
+    return _start_batch_sink(lines, land, checkpoint, trigger or available_now(), name)
+
+
 def start_batch_monitor(
     source: DataFrame,
     path: str,

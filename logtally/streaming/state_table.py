@@ -1,20 +1,24 @@
 """A keyed metric table written one micro-batch at a time.
 
-Each micro-batch writes the absolute values of the keys it changed into its
-own partition ``batch_id=N``, with dynamic partition overwrite.  So:
+Each micro-batch writes the absolute values of the keys it changed into a
+folder of its own, with dynamic partition overwrite.  So:
 
 * the write is proportional to the change, not to the table;
 * a replayed batch (after a failure between write and commit) rewrites its
-  own partition with the same rows and changes nothing;
+  own folder with the same rows and changes nothing;
 * the current table is, per key, the row from the highest ``batch_id``.
 
-Short triggers add a partition per second, so the table is compacted every
-few batches: the current rows up to batch N are written as a snapshot under
-``_snapshots/upto=N`` (hidden from Parquet discovery by its leading
-underscore).  Readers take the newest complete snapshot plus only the batch
-partitions after it, so a read costs the table's size plus the recent
-changes, however long the stream has run.  Nothing is deleted; old batch
-partitions are left to the storage's retention policy.
+Short triggers add a folder per second, so every few batches the current rows
+are written as a snapshot, and later batches go below that snapshot::
+
+    upto=-1/table                    the rows that the table starts with
+    upto=-1/changes/batch_id=0 ...   batches after them
+    upto=99/table                    the rows as of batch 99
+    upto=99/changes/batch_id=100 ... batches after that
+
+A reader takes the newest complete snapshot and the batches below it, and
+lists no other batch, however long the stream has run.  Nothing is deleted;
+replaced snapshots are left to the storage's retention policy.
 """
 
 from __future__ import annotations
@@ -25,27 +29,70 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_COLUMN = "batch_id"
-SNAPSHOTS = "_snapshots"
-# Files that a micro-batch writes at most.
-FILES_PER_BATCH = 8
+_SNAPSHOT = "upto="
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
+
+def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Write one micro-batch's rows into partition ``batch_id`` of the table at ``path``.
+
+    The number of writers follows the measured size of the rows: a small batch makes one
+    file, and a long backlog read as one batch is spread over many tasks.  Streams switch
+    adaptive execution off, which does this, so it is on for the write alone.
+    """
+    conf = rows.sparkSession.conf
+    adaptive = conf.get(_ADAPTIVE)
+    conf.set(_ADAPTIVE, "true")
+    try:
+        (
+            rows.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
+            .hint("rebalance")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BATCH_COLUMN)
+            .parquet(path)
+        )
+    finally:
+        conf.set(_ADAPTIVE, adaptive)
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether a write to ``folder`` has ended well."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")
+    return done.getFileSystem(spark._jsc.hadoopConfiguration()).exists(done)
+
+
+def _exists(spark: SparkSession, folder: str) -> bool:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+
+
+def _snapshot(path: str, upto: int) -> str:
+    return f"{path}/{_SNAPSHOT}{upto}"
+
+
+def latest_snapshot(spark: SparkSession, path: str, before: int | None = None) -> int:
+    """The last batch of the newest complete snapshot, below ``before`` if given."""
+    root = spark._jvm.org.apache.hadoop.fs.Path(path)
+    names = [s.getPath().getName() for s in root.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(root)]
+    found = sorted((int(n[len(_SNAPSHOT):]) for n in names if n.startswith(_SNAPSHOT)), reverse=True)
+    for upto in found:
+        if (before is None or upto < before) and is_complete(spark, f"{_snapshot(path, upto)}/table"):
+            return upto
+    raise FileNotFoundError(f"no complete snapshot in {path}")
 
 
 def create_table(rows: DataFrame, path: str) -> None:
-    """Store an empty first snapshot, so that the table can be read before any batch has rows."""
-    empty = rows.sparkSession.createDataFrame([], rows.schema)
-    empty.write.mode("overwrite").parquet(f"{path}/{SNAPSHOTS}/upto=-1")
+    """Start the table with ``rows``; a table that is there already stays as it is."""
+    first = f"{_snapshot(path, -1)}/table"
+    if not is_complete(rows.sparkSession, first):
+        rows.write.mode("overwrite").parquet(first)
 
 
-def write_batch(rows: DataFrame, path: str, batch_id: int, files: int = FILES_PER_BATCH) -> None:
-    """Write one micro-batch's changed rows into partition ``batch_id``, in at most ``files`` files."""
-    (
-        rows.repartition(files)
-        .withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH_COLUMN)
-        .parquet(path)
-    )
+def write_changes(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Write the rows that a micro-batch changed, below the snapshot before it."""
+    upto = latest_snapshot(rows.sparkSession, path, before=batch_id)
+    write_batch(rows, f"{_snapshot(path, upto)}/changes", batch_id)
 
 
 def latest_rows(history: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -55,52 +102,26 @@ def latest_rows(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     return history.groupBy(*keys).agg(latest).select(*keys, "_v.*")
 
 
-def _numbered_folders(spark: SparkSession, path: str, prefix: str) -> dict[int, str]:
-    """The folders ``<prefix>N`` right below ``path``, by N."""
-    root = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return {}
-    found = [status.getPath() for status in fs.listStatus(root)]
-    return {int(p.getName()[len(prefix):]): p.toString() for p in found if p.getName().startswith(prefix)}
-
-
-def _latest_snapshot(
-    spark: SparkSession, path: str, before: int | None = None
-) -> tuple[int, str] | None:
-    """(N, folder) of the newest completely written snapshot, N < ``before`` if given."""
-    found = _numbered_folders(spark, f"{path}/{SNAPSHOTS}", "upto=")
-    for upto in sorted(found, reverse=True):
-        done = spark._jvm.org.apache.hadoop.fs.Path(found[upto], "_SUCCESS")
-        if (before is None or upto < before) and done.getFileSystem(spark._jsc.hadoopConfiguration()).exists(done):
-            return upto, found[upto]
-    return None
-
-
-def _history(spark: SparkSession, path: str, before: int | None = None) -> DataFrame:
-    """The newest usable snapshot as one batch, plus the batches after it; no other folder is opened."""
-    snapshot = _latest_snapshot(spark, path, before)
-    if snapshot is None:
-        return spark.read.parquet(path)
-    upto, folder = snapshot
-    base = spark.read.parquet(folder).withColumn(BATCH_COLUMN, F.lit(upto).cast("bigint"))
-    newer = [f for n, f in sorted(_numbered_folders(spark, path, f"{BATCH_COLUMN}=").items()) if n > upto]
-    if not newer:
+def _history(spark: SparkSession, path: str, upto: int) -> DataFrame:
+    """A snapshot as one batch, plus the batches below it; no other folder is opened."""
+    folder = _snapshot(path, upto)
+    base = spark.read.parquet(f"{folder}/table").withColumn(BATCH_COLUMN, F.lit(upto).cast("bigint"))
+    if not _exists(spark, f"{folder}/changes"):
         return base
-    schema = base.schema
-    return base.unionByName(spark.read.schema(schema).option("basePath", path).parquet(*newer))
+    return base.unionByName(spark.read.schema(base.schema).parquet(f"{folder}/changes"))
 
 
 def read_current(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
     """The table as of the last written batch."""
-    return latest_rows(_history(spark, path), keys)
+    return latest_rows(_history(spark, path, latest_snapshot(spark, path)), keys)
 
 
 def compact(spark: SparkSession, path: str, keys: Sequence[str], upto: int) -> None:
-    """Write the current rows up to batch ``upto`` as a snapshot.
+    """Write the current rows as of batch ``upto`` as a snapshot, unless it is there already.
 
-    Built from older snapshots and batches only, so rewriting the same
-    snapshot (a replayed batch) gives the same rows.
+    Batches after ``upto`` must not have been written yet: they belong below the new snapshot.
     """
-    history = _history(spark, path, before=upto).filter(F.col(BATCH_COLUMN) <= upto)
-    latest_rows(history, keys).write.mode("overwrite").parquet(f"{path}/{SNAPSHOTS}/upto={upto}")
+    target = f"{_snapshot(path, upto)}/table"
+    if not is_complete(spark, target):
+        history = _history(spark, path, latest_snapshot(spark, path, before=upto))
+        latest_rows(history, keys).write.mode("overwrite").parquet(target)

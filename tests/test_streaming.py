@@ -14,7 +14,7 @@ from logtally.session import prepare_session
 from logtally.sources.log_folder import distinct_lines, read_log_folder, stream_log_folder
 from logtally.sources.topic import GEO_TOPIC, TOPIC_RECORD_SCHEMA, record_value, stream_topic
 from logtally.streaming import jobs as J
-from logtally.streaming.state_table import read_current
+from logtally.streaming.state_table import compact, create_table, latest_snapshot, read_current, write_changes
 from rows import access_line, topic_records
 
 IPS = ["10.0.0.1", "10.0.0.2", "198.51.100.77", "198.51.100.77", "Value", " ", "2001:db8::1"]
@@ -79,8 +79,11 @@ def test_stream_restart_and_replay_equal_batch(spark, scratch, monkeypatch):
         stage(access_batch(spark, b), topic_dir, "a")
         stage(geo_batch(spark, b), geo_dir, "g")
         run_jobs(spark, topic_dir, geo_dir, visits, latest, country)
-    for jf, q in ((visits, "totals"), (latest, "latest"), (country, "totals")):
-        forget_last_commit(jf.checkpoint(q))
+    for jf, names in (
+        (visits, ("totals", "quarantine")), (latest, ("latest", "archive")), (country, ("totals", "quarantine")),
+    ):
+        for q in names:
+            forget_last_commit(jf.checkpoint(q))
     run_jobs(spark, topic_dir, geo_dir, visits, latest, country)
 
     all_access = parse_access_lines(record_value(spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(topic_dir)))
@@ -93,21 +96,23 @@ def test_stream_restart_and_replay_equal_batch(spark, scratch, monkeypatch):
     assert table(read_current(spark, country.table, ["bucket", "country"]), ["bucket", "country"]) == want
     assert want[("2026-11-01 10:00", "ALIEN")] == (3,)
 
-    assert os.listdir(f"{visits.table}/_snapshots")
+    assert latest_snapshot(spark, visits.table) == 2
     # The archive holds each usable line once, although the last batch ran twice.
-    archive = spark.read.text(latest.archive)
-    assert archive.count() == all_access.filter(F.col("reason_last_seen").isNull()).count()
+    archive = AR.read_archive(spark, latest.archive, "batch_id")
+    assert sorted(r.value for r in archive.collect()) == sorted(r.value for r in AR.archive_lines(all_access).collect())
     quarantine = spark.read.parquet(visits.quarantine)
     assert quarantine.count() == all_access.filter(F.col("reason_count").isNotNull()).count()
 
 
 def test_archive_rewrite_replaces_batch(spark, scratch):
-    df = spark.createDataFrame([(1, "a,t"), (1, "a,t"), (2, "b,u")], "batch_id bigint, value string")
+    odd = ["a\nb,t", "a\r\nb,t\r", "\\n,t", "\\\n\\\\n,\\", "\n", "\\"]
+    rows = [(1, "a,t"), (1, "a,t"), (2, "b,u"), *((2, v) for v in odd)]
+    df = spark.createDataFrame(rows, "batch_id bigint, value string")
     root = f"{scratch}/archive"
     AR.write_archive(df, root, "batch_id")
     AR.write_archive(df.filter("batch_id = 1"), root, "batch_id")
     got = sorted(tuple(r) for r in AR.read_archive(spark, root, "batch_id").collect())
-    assert got == [(1, "a,t"), (1, "a,t"), (2, "b,u")]
+    assert got == sorted(rows)
 
 
 def test_log_folder_reads_each_file_once(spark, scratch):
@@ -128,38 +133,79 @@ def test_log_folder_reads_each_file_once(spark, scratch):
     out, cp = f"{scratch}/lines", f"{scratch}/cp"
 
     def run():
-        q = (stream_log_folder(spark, logs, max_files_per_trigger=1).writeStream.format("parquet")
-             .option("path", out).option("checkpointLocation", cp).trigger(availableNow=True).start())
-        q.awaitTermination()
+        lines = stream_log_folder(spark, logs, max_files_per_trigger=1)
+        J.finish([J.start_log_landing(lines, out, cp)])
 
     run()
     with open(f"{logs}/access.log.2", "a") as f:
         f.write("appended later\n")  # an append to a file already read is ignored
     run()
-    assert spark.read.parquet(out).count() == 4
+    forget_last_commit(cp)
+    run()
+    landed = spark.read.parquet(out)
+    assert landed.count() == 4
+    assert {(os.path.basename(r.path), r.line_no): r.line for r in landed.collect()} == batch
     assert distinct_lines(spark.read.parquet(out).unionByName(spark.read.parquet(out))).count() == 4
 
 
 def test_state_table_reads_snapshot_plus_newer_batches(spark, scratch):
-    from logtally.streaming.state_table import compact, latest_rows, write_batch
-
     path = f"{scratch}/table"
-    batches = [
-        [("a", 1), ("b", 1)],
-        [("a", 2)],
-        [("c", 1)],
-        [("b", 5), ("d", 1)],
-    ]
+    kind = "ip string, visits bigint"
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 1)], [("b", 5), ("d", 1)]]
+    create_table(spark.createDataFrame([("z", 9), ("a", 0)], kind), path)
+    create_table(spark.createDataFrame([("other", 1)], kind), path)  # the table is there already
+
+    def current():
+        return {r.ip: r.visits for r in read_current(spark, path, ["ip"]).collect()}
+
+    assert current() == {"z": 9, "a": 0}
     for i, rows in enumerate(batches):
-        write_batch(spark.createDataFrame(rows, "ip string, visits bigint"), path, i)
+        write_changes(spark.createDataFrame(rows, kind), path, i)
         if i == 2:
             compact(spark, path, ["ip"], 2)
-    want = {"a": 2, "b": 5, "c": 1, "d": 1}
-    assert {r.ip: r.visits for r in read_current(spark, path, ["ip"]).collect()} == want
-    assert {r.ip: r.visits for r in latest_rows(spark.read.parquet(path), ["ip"]).collect()} == want
-    # A snapshot written again for the same batch changes nothing.
+    want = {"a": 2, "b": 5, "c": 1, "d": 1, "z": 9}
+    assert current() == want
+    # Only batches after the snapshot are opened.
+    opened = {os.path.relpath(f.split(":", 1)[1].lstrip("/"), path.lstrip("/")) for f in read_current(spark, path, ["ip"]).inputFiles()}
+    assert {os.path.dirname(f) for f in opened} == {"upto=2/table", "upto=2/changes/batch_id=3"}
+    # A batch and its snapshot written again change nothing.
+    write_changes(spark.createDataFrame(batches[2], kind), path, 2)
     compact(spark, path, ["ip"], 2)
-    assert {r.ip: r.visits for r in read_current(spark, path, ["ip"]).collect()} == want
+    assert current() == want
+
+
+def test_a_large_batch_is_written_by_many_tasks(spark, scratch):
+    path = f"{scratch}/table"
+    keys = spark.range(200_000).selectExpr("sha2(string(id), 256) ip", "id visits")
+    create_table(keys.limit(0), path)
+    write_changes(keys.limit(10), path, 0)
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "1m")
+    try:
+        write_changes(keys, path, 1)
+    finally:
+        spark.conf.unset(size)
+    written = [f for f in read_current(spark, path, ["ip"]).inputFiles() if "batch_id=" in f]
+    assert sum("batch_id=0" in f for f in written) == 1 and sum("batch_id=1" in f for f in written) > 4
+
+
+def test_a_streamed_file_is_spread_over_tasks(spark, scratch):
+    logs = f"{scratch}/logs"
+    os.makedirs(logs)
+    text = [access_line(f"10.0.0.{i % 250}") + f" {i}" for i in range(2000)]
+    with open(f"{logs}/access.log.1", "w") as f:
+        f.write("\n".join(text))
+    tasks = []
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        q = (stream_log_folder(spark, logs).writeStream.trigger(availableNow=True)
+             .option("checkpointLocation", f"{scratch}/a")
+             .foreachBatch(lambda batch, _: tasks.append(batch.select("block").distinct().count())).start())
+        J.finish([q, J.start_log_landing(stream_log_folder(spark, logs), f"{scratch}/out", f"{scratch}/b")])
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert tasks[0] > 5
+    assert [r.line for r in spark.read.parquet(f"{scratch}/out").orderBy("line_no").collect()] == text
 
 
 def test_log_folder_numbers_lines_across_splits(spark, scratch):
