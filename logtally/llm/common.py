@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +41,19 @@ def computed_once(df: DataFrame) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*[_quoted(c) for c in df.columns]))))
 
 
+def whole_text(text: str) -> Column:
+    """A text column for Arrow: null is an empty text, and bytes that are not UTF-8 are U+FFFD."""
+    return F.make_valid_utf8(F.coalesce(F.col(text).cast("string"), F.lit("")))
+
+
+def sliced(batch: pa.RecordBatch, column: int, size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """The batch in row ranges with about ``size`` bytes of text in ``column``, or one longer text."""
+    n = pc.binary_length(batch.column(column)).to_numpy(zero_copy_only=False).astype(np.int64)
+    edges = [*np.flatnonzero(np.diff((np.cumsum(n) - n) // size, prepend=-1)).tolist(), len(n)]
+    for a, b in zip(edges, edges[1:], strict=False):
+        yield batch.slice(a, b - a)
+
+
 def without(df: DataFrame, *names: str) -> list[Column]:
     """The columns of ``df`` apart from ``names``, compared as Spark compares them."""
     dropped = {n.lower() for n in names}

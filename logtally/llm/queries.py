@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logtally.llm.byte_bpe import decode_ids, encode_texts
 from logtally.llm.common import read_table
 from logtally.llm.jaccard_join import similar_documents
 from logtally.llm.line_spread import remove_boilerplate
@@ -21,8 +22,8 @@ from logtally.llm.web_archive import read_records, record_places, write_archives
 from logtally.session import new_work_dir
 
 
-def tokenizer_file() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def boilerplate_free_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,3 +95,35 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     store = new_work_dir(spark, "web-archives")
     archives = write_archives(read_table(spark, folder, "pages"), store)
     return read_records(record_places(archives, store), store).drop("url", "html")
+
+
+def tokenized_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's token ids and what they decode to, as checksums."""
+    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    tokens = encode_texts(read_table(spark, folder, "documents"), ranks)
+    return decode_ids(tokens.select("doc_id", "ids"), ranks).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def run_digests(found: DataFrame) -> DataFrame:
+    """Per text: how many runs it has, the one with the most periods, and checksums of runs and text."""
+    each = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    # Runs of equal exponent have equal quotients here while length times period is below 2**52.
+    ranked = F.transform(
+        "runs", lambda r: F.struct((r["length"] / r["period"]).alias("e"), -r["start"], -r["period"], r.alias("run"))
+    )
+    best = F.array_max(ranked)["run"]
+    return found.select("*", best.alias("best")).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.start",
+        "best.length",
+        "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(each, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
