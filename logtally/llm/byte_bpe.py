@@ -24,8 +24,10 @@ from logtally.llm.common import sliced, whole_text
 
 # How this kind of vocabulary splits a text before it merges bytes.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Bytes of text that are encoded at once, apart from a longer text.
+_SLICE = 4 << 20
 # Distinct pieces of text whose ids a worker remembers before it starts anew.
-_REMEMBERED = 1_000_000
+_REMEMBERED = 300_000
 # New pieces that are encoded as one text.
 _TOGETHER = 4096
 
@@ -54,30 +56,31 @@ def merged_from(token: bytes, ranks: dict[bytes, int]) -> tuple[bytes, bytes] |
     return tuple(parts) if len(parts) == 2 else None
 
 
-class ByteBpe:
-    """Encoder and decoder of one rank file."""
+def spelled_vocabulary(ranks: dict[bytes, int]) -> dict[str, int]:
+    """The vocabulary with a character for each byte."""
+    character = byte_characters()
+    return {"".join(character[b] for b in token): i for token, i in ranks.items()}
+
+
+class Encoder:
+    """Texts to ids by one rank file."""
 
     def __init__(self, ranks_file: str, split: str = SPLIT) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on each core
         from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
         ranks = read_ranks(ranks_file)
-        character = byte_characters()
-        spelled = {token: "".join(character[b] for b in token) for token in ranks}
+        vocabulary = spelled_vocabulary(ranks)
+        spelled = dict(zip(ranks, vocabulary, strict=True))
         halves = (merged_from(token, ranks) for token in sorted(ranks, key=ranks.get))
         merges = [(spelled[h[0]], spelled[h[1]]) for h in halves if h]
-        vocabulary = {spelled[token]: i for token, i in ranks.items()}
         self._bpe = Tokenizer(models.BPE(vocabulary, merges, ignore_merges=True))
         self._bpe.pre_tokenizer = pre_tokenizers.Sequence([
             pre_tokenizers.Split(Regex(split), "removed", invert=True),
             pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False),
         ])
-        byte = {c: b for b, c in enumerate(character)}
-        by_id = [b""] * (max(ranks.values()) + 1)
-        for word, i in self._bpe.get_vocab().items():
-            by_id[i] = bytes(byte[c] for c in word)
-        self.tokens = pa.array(by_id, pa.large_binary())
-        self._lengths = np.array([len(t) for t in by_id], dtype=np.int32)
+        self._lengths = np.zeros(max(ranks.values()) + 1, dtype=np.int32)
+        self._lengths[list(ranks.values())] = [len(token) for token in ranks]
         self._forget()
 
     def _learn(self, pieces: list[str]) -> None:
@@ -145,17 +148,34 @@ class ByteBpe:
         offsets = pa.array(first)
         return pa.ListArray.from_arrays(offsets, pa.array(ids)), pa.ListArray.from_arrays(offsets, pa.array(starts))
 
+
+class Decoder:
+    """Ids to bytes by one rank file."""
+
+    def __init__(self, ranks_file: str) -> None:
+        byte = {c: b for b, c in enumerate(byte_characters())}
+        vocabulary = spelled_vocabulary(read_ranks(ranks_file))
+        tokens = [b""] * (max(vocabulary.values()) + 1)
+        for word, i in vocabulary.items():
+            tokens[i] = bytes(byte[c] for c in word)
+        self._tokens = pa.array(tokens, pa.large_binary())
+
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes of each list of ids; null for a null list or one that holds a null."""
-        tokens = pa.LargeListArray.from_arrays(ids.offsets.cast(pa.int64()), self.tokens.take(ids.values))
+        tokens = pa.LargeListArray.from_arrays(ids.offsets.cast(pa.int64()), self._tokens.take(ids.values))
         joined = pc.binary_join(tokens, pa.scalar(b"", pa.large_binary())).cast(pa.binary())
         return pc.if_else(ids.is_valid(), joined, pa.scalar(None, pa.binary()))
 
 
 @functools.lru_cache(maxsize=2)
-def load_byte_bpe(ranks_file: str, split: str = SPLIT) -> ByteBpe:
+def load_encoder(ranks_file: str, split: str = SPLIT) -> Encoder:
     """One encoder for each file and worker, so that the pieces it knows serve all tasks."""
-    return ByteBpe(ranks_file, split)
+    return Encoder(ranks_file, split)
+
+
+@functools.lru_cache(maxsize=2)
+def load_decoder(ranks_file: str) -> Decoder:
+    return Decoder(ranks_file)
 
 
 def encode_texts(
@@ -173,16 +193,16 @@ def encode_texts(
     schema = T.StructType([narrow.schema["doc_id"], T.StructField("ids", numbers), T.StructField("starts", numbers)])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = load_byte_bpe(ranks_file, split)
+        encoder = load_encoder(ranks_file, split)
         for batch in batches:
-            for part in sliced(batch, 1):
-                ids, starts = bpe.encode(part.column(1))
+            for part in sliced(batch, 1, _SLICE):
+                ids, starts = encoder.encode(part.column(1))
                 yield pa.RecordBatch.from_arrays([part.column(0), ids, starts], ["doc_id", "ids", "starts"])
 
     return narrow.mapInArrow(encode, schema)
 
 
-def decode_ids(tokens: DataFrame, ranks_file: str, split: str = SPLIT, ids: str = "ids") -> DataFrame:
+def decode_ids(tokens: DataFrame, ranks_file: str, ids: str = "ids") -> DataFrame:
     """All columns of ``tokens`` and ``decoded``, the bytes that its ids stand for.
 
     Ids that begin or end inside a character give its single bytes; ``make_valid_utf8``
@@ -193,8 +213,8 @@ def decode_ids(tokens: DataFrame, ranks_file: str, split: str = SPLIT, ids: str
     place = [f.name for f in schema].index(ids)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = load_byte_bpe(ranks_file, split)
+        decoder = load_decoder(ranks_file)
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([*batch.columns, bpe.decode(batch.column(place))], [*batch.schema.names, "decoded"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, decoder.decode(batch.column(place))], [*batch.schema.names, "decoded"])
 
     return kept.mapInArrow(decode, T.StructType([*schema, T.StructField("decoded", T.BinaryType())]))
