@@ -134,8 +134,7 @@ def train(
             terms, inverse = np.unique(at, return_inverse=True)
             gw = np.bincount(inverse, error[text], len(terms)) / len(own)
             each = error[text][:, None] * (total[text] - va)
-            gv = np.stack([np.bincount(inverse, each[:, f], len(terms)) for f in range(factors)], axis=1)
-            gv /= len(own)
+            gv = np.stack([np.bincount(inverse, each[:, f], len(terms)) for f in range(factors)], axis=1) / len(own)
             grad_w[terms] += gw**2
             grad_v[terms] += gv**2
             step = rate / np.sqrt(grad_w[terms])
