@@ -7,8 +7,9 @@ certain to share one.  How many parts are needed depends on the sizes; sets are
 therefore banded by size, and a set near a band's lower edge takes part in the band
 below as well.
 
-Sets that share a signature are compared exactly, in groups of bounded size, and
-each group reports the links that connect it, not all pairs.
+Sets that share a signature are compared in groups of bounded size, first by summaries
+of an eighth of their size.  Only sets that may still have a partner are then sent and
+compared whole, and each group reports the links that connect it, not all pairs.
 """
 
 from __future__ import annotations
@@ -176,14 +177,44 @@ def signatures(x: np.ndarray, percent: int) -> np.ndarray:
     return _distinct(np.concatenate(out))
 
 
+def summary(x: np.ndarray) -> np.ndarray:
+    """One byte for each of about as many equal cells of the hash domain as the set has elements.
+
+    A cell's byte is a sum over its elements, so adding neighbours gives the summary with half
+    as many cells, and two sets have no more different bytes than elements that only one has.
+    """
+    bits = max(1, round(math.log2(max(1, len(x)))))
+    edges = np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits)
+    return np.diff(_running_sums(x)[np.concatenate([[0], np.searchsorted(x, edges), [len(x)]])]).astype(np.uint8)
+
+
+def may_link(summaries: list[np.ndarray], sizes: list[int], percent: int) -> np.ndarray:
+    """Which sets may be linked with another one, as far as their summaries tell."""
+    size, cells = np.array(sizes), np.array([len(s) for s in summaries])
+    found = np.zeros(len(size), dtype=bool)
+    for n in np.unique(cells):
+        own = np.flatnonzero(cells == n)
+        larger = np.flatnonzero((cells > n) & (percent * size <= 100 * size[own].max()))
+        which = np.concatenate([own, larger])
+        # Sets with more cells are summed up to as many as the smaller ones have.
+        same = np.stack([summaries[i].reshape(n, -1).sum(axis=1, dtype=np.uint8) for i in which])
+        for i in range(len(own)):
+            a, b = size[which[i]], size[which[i + 1 :]]
+            differ = (same[i + 1 :] != same[i]).sum(axis=1)
+            linked = (differ * (100 + percent) <= (a + b) * (100 - percent)) & (100 * np.minimum(a, b) >= percent * np.maximum(a, b))
+            found[which[i + 1 :][linked]] = True
+            found[which[i]] |= linked.any()
+    return found
+
+
 def _key(x: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(x.tobytes()) - 2**63
 
 
 def _signed(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """``doc_id``, ``text_hash``, ``n_shingles``, ``key`` (a hash of the set) and ``signatures``.
+    """``doc_id``, ``text_hash``, ``n_shingles``, ``key`` (a hash of the set), ``signatures`` and ``summary``.
 
-    Copies have equal sets; within a task only the first of them carries signatures.
+    Copies have equal sets; within a task only the first of them carries signatures and a summary.
     """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,19 +222,22 @@ def _signed(docs: DataFrame, words: int, percent: int) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)
-                sizes, keys, signed = [], [], []
+                sizes, keys, signed, summaries = [], [], [], []
                 for text in part.column(1):
                     x = shingles(text.as_py(), words)
                     key = _key(x)
                     sizes.append(len(x))
                     keys.append(key if len(x) else None)
                     signed.append(signatures(x, percent).view(np.int64) if key not in seen else [])
+                    summaries.append(summary(x).tobytes() if len(x) and key not in seen else None)
                     seen.add(key)
                 columns = [part.column(0), part.column(2), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64())]
-                columns.append(pa.array(signed, pa.list_(pa.int64())))
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "n_shingles", "key", "signatures"])
+                columns += [pa.array(signed, pa.list_(pa.int64())), pa.array(summaries, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, schema.names)
 
-    schema = T.StructType.fromDDL("doc_id long, text_hash long, n_shingles long, key long, signatures array<long>")
+    schema = T.StructType.fromDDL(
+        "doc_id long, text_hash long, n_shingles long, key long, signatures array<long>, summary binary"
+    )
     return docs.withColumn("text_hash", F.xxhash64("text")).mapInArrow(sign, schema)
 
 
@@ -361,6 +395,40 @@ def _compare(percent: int, words: int):
     return compare
 
 
+def _possible(members: DataFrame, signed: DataFrame, percent: int, parts: int) -> DataFrame:
+    """The ``members`` that may have a partner in their unit, judged by summaries."""
+
+    def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unit, keys, sizes, summaries = None, [], [], []
+
+        def kept() -> list[tuple[int, int]]:
+            return [(unit, k) for k, linked in zip(keys, may_link(summaries, sizes, percent), strict=True) if linked]
+
+        def batch_of(rows: list[tuple[int, int]]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_pydict({n: pa.array([r[i] for r in rows], pa.int64()) for i, n in enumerate(("unit", "key"))})
+
+        for batch in batches:
+            rows = []
+            for u, key, size, cells in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if u != unit:
+                    rows += kept()
+                    unit, keys, sizes, summaries = u, [], [], []
+                keys.append(key)
+                sizes.append(size)
+                summaries.append(np.frombuffer(cells, dtype=np.uint8))
+            yield batch_of(rows)
+        yield batch_of(kept())
+
+    wanted = members.select(F.col("key").alias("_key")).distinct()
+    summaries = signed.where("summary is not null").select("key", "n_shingles", "summary")
+    summaries = written(
+        summaries.join(wanted, F.col("key") == F.col("_key"), "left_semi").dropDuplicates(["key"]).withColumnRenamed("key", "_key"),
+        "summaries",
+    )
+    rows = members.join(summaries, F.col("key") == F.col("_key")).select("unit", "key", "n_shingles", "summary")
+    return rows.repartition(parts, "unit").sortWithinPartitions("unit").mapInArrow(prune, "unit long, key long")
+
+
 def _components(docs: DataFrame, words: int, percent: int, doc_id: str, text: str) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``text_hash``, ``n_shingles``, and its component's ``root`` and smallest id.
 
@@ -375,7 +443,8 @@ def _components(docs: DataFrame, words: int, percent: int, doc_id: str, text: st
         ),
         "copies",
     )
-    members = written(_comparisons(signed, classes), "members")
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    members = written(_possible(written(_comparisons(signed, classes), "members"), signed, percent, parts), "possible")
 
     def as_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -390,7 +459,6 @@ def _components(docs: DataFrame, words: int, percent: int, doc_id: str, text: st
     wanted = written(wanted.select(F.col("first").alias("doc_id")).distinct(), "wanted")
     sets = narrow.join(wanted, "doc_id", "left_semi").mapInArrow(as_sets, "_key long, shingles binary")
     compared = members.join(sets, F.col("key") == F.col("_key")).select("unit", "key", "shingles")
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     links = compared.repartition(parts, "unit").sortWithinPartitions("unit").mapInArrow(
         _compare(percent, words), "a long, b long"
     )

@@ -87,6 +87,23 @@ def test_sets_are_compared_in_bounded_units(spark, monkeypatch):
     assert all(where[a] & where[b] for keys in sharing.values() for a in keys for b in keys if a < b)
 
 
+def test_summaries_lose_no_link():
+    """Sets that differ a little more or less than the limit, of all sizes."""
+    rng = np.random.default_rng(8)
+    for percent in (50, 80, 85):
+        sets = []
+        for n in (1, 2, 3, 7, 40, 90, 181, 182, 700):
+            base = rng.integers(0, 2**64, n, dtype=np.uint64)
+            for lost in (0, n // 12, n // 6, n // 4, n // 2):
+                sets.append(np.unique(np.append(base[lost:], rng.integers(0, 2**64, lost // 2, dtype=np.uint64))))
+        got = jaccard_join.may_link([jaccard_join.summary(x) for x in sets], [len(x) for x in sets], percent)
+        for i, x in enumerate(sets):
+            shared = [(len(np.intersect1d(x, y)), len(np.union1d(x, y))) for j, y in enumerate(sets) if j != i]
+            assert got[i] or not any(100 * a >= percent * b for a, b in shared)
+        strangers = [np.sort(rng.integers(0, 2**64, n, dtype=np.uint64)) for n in range(100, 160)]
+        assert not jaccard_join.may_link([jaccard_join.summary(x) for x in strangers], list(map(len, strangers)), 80).any()
+
+
 def test_one_row_of_each_component_stays(spark):
     """Made-up rows that share ids: copies with one id, and unrelated texts with one id."""
     rng = np.random.default_rng(7)
@@ -223,6 +240,14 @@ def test_toxicity_on_held_out_texts(spark, none):
     assert toxicity.score_toxicity(none, model).count() == 0
 
 
+def test_few_or_unexplained_labels_score_every_text(spark):
+    """Made-up labels that no word explains, and only a few of them."""
+    docs = spark.createDataFrame([(i, f"same words here {i % 2}", None, None) for i in range(8)], DOCS)
+    for labels in ([(i, i // 4 % 2) for i in range(8)], [(0, 1)], [(0, None)]):
+        model = toxicity.train_on_labels(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
+        assert all(0 <= r.score <= 1 for r in toxicity.score_toxicity(docs, model).collect())
+
+
 def test_word_beginnings_are_as_long_in_every_script():
     """The first word is a made-up insult; the last only shares two letters with it."""
     insult, inflected, other = (set(toxicity.word_terms(w.encode())) for w in ("зоркунец", "зоркунами", "зонтики"))
