@@ -34,6 +34,8 @@ DIFFERENCES, SUBPARTS = 1, 2
 BAND_RATIO = 1.25
 # Sets that are compared with each other in one task, and the shingles that these may have together.
 GROUP, GROUP_SHINGLES = 2048, 1 << 22
+# Signatures keep 48 bits, which compress better; two that happen to be equal cost a comparison.
+_KEPT_BITS = np.uint64(2**64 - 2**16)
 _LOWER = bytes(range(256)).lower()
 # Which bytes separate words: those that bytes.split() splits on.
 _SPACE = np.isin(np.arange(256), np.frombuffer(WHITE_SPACE.encode(), dtype=np.uint8))
@@ -174,7 +176,7 @@ def signatures(x: np.ndarray, percent: int) -> np.ndarray:
         if 100 * (edges[band] - 1) < percent * len(x):
             break
         band -= 1
-    return _distinct(np.concatenate(out))
+    return _distinct(np.concatenate(out) & _KEPT_BITS)
 
 
 def summary(x: np.ndarray) -> np.ndarray:
