@@ -40,11 +40,15 @@ BLOCK = 1 << 16
 RUN_BYTES = 3 << 20
 # Places of an anchor that are judged in one group.
 CROWD = 1 << 14
+# Crowded anchors that every task is told about (8 bytes each).  Where a corpus has more of them, those
+# with the fewest places are merged like any other.
+MAX_CROWDED = 1 << 21
 _BASE = 0x9E3779B97F4A7C15
 _NONE = np.uint64(2**64 - 1)
 _FINGERPRINTS = "part int, ids binary, doc binary, at binary, hash binary, times binary"
 _RUN = "part int, shared binary, rest binary, docs binary, at binary, before binary, after binary, windows binary, repeats binary"
-_REMOVED = "part int, docs binary, spans binary"
+_REPEATED = "part int, docs binary, counts binary, places binary, crowded array<struct<places: long, anchor: long>>"
+_REMOVED = "part int, docs binary, counts binary, places binary"
 
 
 def _slid(x: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -189,11 +193,43 @@ def _fingerprints(parts: int):
     return fingerprints
 
 
-def _repeated(crowd: int):
+def _packed(docs: np.ndarray, places: np.ndarray, parts: int) -> dict[str, pa.Array]:
+    """What was found in documents, one row for each part that gathers documents.
+
+    A row has the distinct documents, how many places each has, and the places.
+    """
+    part = ((docs.astype(np.uint64) * np.uint64(_BASE)) >> np.uint64(32)) % np.uint64(parts)
+    order = np.lexsort((docs, part))
+    docs, places, part = docs[order], places[order].astype("<u4"), part[order]
+    first = np.flatnonzero(np.append(True, docs[1:] != docs[:-1])[: len(docs)])
+    used, starts = np.unique(part[first], return_index=True)
+    counts = np.diff(np.append(first, len(docs))).astype("<u4")
+    columns = {"part": pa.array(used.astype(np.int32)), "docs": [], "counts": [], "places": []}
+    for low, high in zip(starts, np.append(starts[1:], len(first)), strict=True) if len(used) else ():
+        columns["docs"].append(docs[first[low:high]].tobytes())
+        columns["counts"].append(counts[low:high].tobytes())
+        columns["places"].append(places[first[low] : first[high] if high < len(first) else len(docs)].tobytes())
+    return {n: c if n == "part" else pa.array(c, pa.binary()) for n, c in columns.items()}
+
+
+def _by_document(width: int):
+    def by_document(key: tuple, rows: pa.Table) -> pa.Table:
+        """All places of each document of a part; a place is ``width`` numbers."""
+        read = lambda name, kind: np.concatenate([np.frombuffer(x.as_py(), dtype=kind) for x in rows[name]])
+        ids = np.repeat(read("docs", "<i8"), read("counts", "<u4"))
+        order = np.argsort(ids, kind="stable")
+        docs, starts = np.unique(ids[order], return_index=True)
+        own = [x.tobytes() for x in np.split(read("places", "<u4").reshape(-1, width)[order], starts[1:])]
+        return pa.table({"doc_id": pa.array(docs, pa.int64()), "places": pa.array(own, pa.binary())})
+
+    return by_document
+
+
+def _repeated(crowd: int, parts: int):
     def repeated(key: tuple, rows: pa.Table) -> pa.Table:
-        """The anchors of a part that are repeated, by document.
+        """The anchors of a part that are repeated, packed by the part that gathers their documents.
 
-        A row without a document has the fingerprints that occur more than ``crowd`` times.
+        One more row has the fingerprints that occur more than ``crowd`` times.
         """
         none = np.zeros(0, dtype="<u4")
         ids, places, hashes, times, sure = [np.zeros(0, dtype=np.int64)], [none], [none], [none], [np.zeros(0, dtype=bool)]
@@ -211,19 +247,21 @@ def _repeated(crowd: int):
             sure[counted[order[np.append(same, False) | np.append(False, same)]]] = True
         first = np.flatnonzero(np.append(True, ~same))[: len(order)]
         total = np.add.reduceat(times[order].astype(np.int64), first) if len(order) else times
-        crowded = (np.uint64(key[0].as_py()) << np.uint64(32)) | hashes[order][first[total > crowd]].astype(np.uint64)
-        own = np.flatnonzero(sure)
-        own = own[np.argsort(ids[own], kind="stable")]
-        docs, starts = np.unique(ids[own], return_index=True)
-        found = [p.tobytes() for p in np.split(places[own], starts[1:])] if len(docs) else []
-        docs = docs.tolist()
-        if len(crowded):
-            docs, found = [*docs, None], [*found, crowded.tobytes()]
-        return pa.table({"doc_id": pa.array(docs, pa.int64()), "anchors": pa.array(found, pa.binary())})
+        many = np.flatnonzero(total > crowd)
+        anchor = (np.uint64(key[0].as_py()) << np.uint64(32)) | hashes[order][first[many]].astype(np.uint64)
+        found = _packed(ids[sure], places[sure], parts)
+        rows = pa.table(found | {"crowded": pa.nulls(len(found["part"]), _CROWDED)})
+        if not len(many):
+            return rows
+        crowded = [{"places": n, "anchor": a} for n, a in zip(total[many].tolist(), anchor.view(np.int64).tolist(), strict=True)]
+        return pa.concat_tables([rows, pa.Table.from_pylist([{"crowded": crowded}], rows.schema)])
 
     return repeated
 
 
+_CROWDED = pa.list_(pa.struct([("places", pa.int64()), ("anchor", pa.int64())]))
+
+
 def _is_crowded(h: np.ndarray, crowded: np.ndarray, parts: int) -> np.ndarray:
     low = (h >> np.uint64(24)) & np.uint64(2**32 - 1)
     return np.isin(((h % np.uint64(parts)) << np.uint64(32)) | low, crowded)
@@ -276,26 +314,6 @@ def _judge_windows(found: np.ndarray) -> np.ndarray:
     return found[found[:, 2] > owner, 2:]
 
 
-def _spans(a: np.ndarray, parts: int) -> pa.Table:
-    """Removed byte spans ``(document, start, end)``, packed by the part that gathers the document's."""
-    part = ((a[:, 0].astype(np.uint64) * np.uint64(_BASE)) >> np.uint64(32)) % np.uint64(parts)
-    order = np.argsort(part, kind="stable")
-    a, (used, starts) = a[order], np.unique(part[order], return_index=True)
-    packed = [(own[:, 0].tobytes(), own[:, 1:].astype("<u4").tobytes()) for own in np.split(a, starts[1:])] if len(used) else []
-    columns = [pa.array(used.astype(np.int32)), *(pa.array([p[k] for p in packed], pa.binary()) for k in (0, 1))]
-    return pa.Table.from_arrays(columns, ["part", "docs", "spans"])
-
-
-def _by_document(key: tuple, rows: pa.Table) -> pa.Table:
-    """All spans of each document of a part."""
-    ids = np.concatenate([np.frombuffer(x.as_py(), dtype=np.int64) for x in rows["docs"]])
-    spans = np.concatenate([np.frombuffer(x.as_py(), dtype="<u4").reshape(-1, 2) for x in rows["spans"]])
-    order = np.argsort(ids, kind="stable")
-    docs, starts = np.unique(ids[order], return_index=True)
-    own = [x.tobytes() for x in np.split(spans[order], starts[1:])]
-    return pa.table({"doc_id": pa.array(docs, pa.int64()), "spans": pa.array(own, pa.binary())})
-
-
 def _shared_prefix(a: bytes, b: bytes, known: int) -> int:
     """Length of the common prefix of two equally long strings that agree on ``known`` bytes."""
     x = int.from_bytes(a[known:]) ^ int.from_bytes(b[known:])
@@ -506,7 +524,8 @@ def _merge(parts: int):
             group.append((string, *next(facts[run])))
         found += _judge(group) if group else []
         judged = [np.array(found, dtype=np.int64).reshape(-1, 3), _judge_windows(np.concatenate(windows).reshape(-1, 5))]
-        return _spans(np.concatenate([*judged, np.concatenate(repeats).reshape(-1, 3)]), parts)
+        removed = np.concatenate([*judged, np.concatenate(repeats).reshape(-1, 3)])
+        return pa.table(_packed(removed[:, 0], removed[:, 1:], parts))
 
     return merge
 
@@ -525,16 +544,15 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     known = narrow.where("doc_id is not null")
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     repeated = written(
-        known.mapInArrow(_fingerprints(parts), _FINGERPRINTS).groupBy("part").applyInArrow(_repeated(CROWD), "doc_id long, anchors binary"),
+        known.mapInArrow(_fingerprints(parts), _FINGERPRINTS).groupBy("part").applyInArrow(_repeated(CROWD, parts), _REPEATED),
         "repeated-anchors",
     )
-    crowded = [np.frombuffer(r.anchors, dtype=np.uint64) for r in repeated.where("doc_id is null").collect()]
-    crowded = np.concatenate([np.zeros(0, dtype=np.uint64), *crowded])
-    places = repeated.where("doc_id is not null").groupBy("doc_id").agg(F.array_join(F.collect_list(F.hex("anchors")), "").alias("_hex"))
-    places = places.select("doc_id", F.unhex("_hex").alias("anchors"))
+    most = repeated.select(F.inline("crowded")).orderBy(F.desc("places"), "anchor").limit(MAX_CROWDED)
+    crowded = most.select("anchor").toPandas()["anchor"].to_numpy(np.int64).view(np.uint64)
+    places = repeated.where("part is not null").groupBy("part").applyInArrow(_by_document(1), "doc_id long, places binary")
     runs = known.join(places, "doc_id").mapInArrow(_runs(parts, crowded), _RUN)
     spans = written(runs.groupBy("part").applyInArrow(_merge(parts), _REMOVED), "repeated-spans")
-    spans = spans.groupBy("part").applyInArrow(_by_document, "doc_id long, spans binary")
+    spans = spans.groupBy("part").applyInArrow(_by_document(2), "doc_id long, places binary")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -553,7 +571,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
             yield pa.RecordBatch.from_pylist(out, _CUT_SCHEMA)
 
     rows = narrow.join(spans, "doc_id", "left")
-    return rows.select("doc_id", "text", "spans").mapInArrow(
+    return rows.select("doc_id", "text", "places").mapInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
 
