@@ -60,5 +60,14 @@ def without(df: DataFrame, *names: str) -> list[Column]:
     return [_quoted(c) for c in df.columns if c.lower() not in dropped]
 
 
+def as_row(df: DataFrame, *names: str) -> Column:
+    """The columns of ``df`` apart from ``names`` as one struct, ``_row``.
+
+    An operator that carries the caller's columns like this can add columns of its own
+    whose names the caller may have used too; ``_row.*`` gives them back.
+    """
+    return F.struct(*without(df, *names)).alias("_row")
+
+
 def _quoted(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
