@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logtally.llm.common import WHITE_SPACE, written
+from logtally.llm.common import WHITE_SPACE, as_row, written
 from logtally.llm.components import connected_components
 
 # A part may hold DIFFERENCES differing elements; it is cut into SUBPARTS, of which all but so many agree.
@@ -509,9 +509,14 @@ def keep_one_of_each(
         (F.struct("doc_id", "text_hash") == F.col("_kept")).alias("_stays"),
     )
     touched = written(judged.where("not _stays or _rows > 1"), "copies-gone")
-    same = (F.col(doc_id).cast("long") == F.col("_id")) & (F.xxhash64(F.col(text).cast("string")) == F.col("_hash"))
-    single = docs.join(touched, same, "left_anti")
+    rows = docs.select(
+        as_row(docs), F.col(doc_id).cast("long").alias("_own_id"), F.xxhash64(F.col(text).cast("string")).alias("_own_hash")
+    )
+    same = (F.col("_own_id") == F.col("_id")) & (F.col("_own_hash") == F.col("_hash"))
+    single = rows.join(touched, same, "left_anti").select("_row.*")
     repeated = touched.where("_stays")
     if repeated.isEmpty():
         return single
-    return single.unionByName(docs.join(repeated, same, "left_semi").dropDuplicates([doc_id, text]))
+    return single.unionByName(
+        rows.join(repeated, same, "left_semi").dropDuplicates(["_own_id", "_own_hash"]).select("_row.*")
+    )

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from logtally.llm.common import without, written
+from logtally.llm.common import as_row, written
 
 # Bytes of text per token, for callers that have no token counts.
 BYTES_PER_TOKEN = 4
@@ -115,80 +115,76 @@ def mix_sources(
     source: str = "source",
     tokens: Column | None = None,
 ) -> DataFrame:
-    """The documents as often as their source's weight asks for.
+    """The documents as often as their source's weight asks for, each source spread over the whole mix.
 
     Each source's documents are dealt into blocks of about ``block_tokens``.  One
-    pass over the source is a permutation of its blocks; a budget of 2.4 passes
-    gives two whole passes and the first blocks of a third, the last of them only
-    as far as the budget goes.  What is taken misses the budget by less than one
-    document.
+    pass over the source is a permutation of its blocks, another one for each pass; a
+    budget of 2.4 passes gives two whole passes and the first blocks of a third, the
+    last of them only as far as the budget goes.  What is taken misses the budget by
+    less than one document and its repeated rows.
 
     Every row of the result is a row of ``docs`` with ``mix_pass`` (int, from 0),
-    ``mix_block`` (long, the block's place in that pass) and ``mix_order`` (long;
-    reading by pass, block and order gives the shuffled mix).  Input columns with
-    those names are replaced.  Documents without tokens cost nothing and take
-    part in the first pass.  Repeated rows are documents of their own.
+    ``mix_block`` (long, the block's place in that pass) and ``mix_order`` (double, how
+    much of the source's budget is spent before the row).  Sorted by ``mix_order``, any
+    long stretch of the mix has each source at about its weight.  Input columns with
+    those names are replaced.  Documents without tokens cost nothing and take part in
+    the first pass only.  Repeated rows are documents of their own.
     """
     count = estimated_tokens("text") if tokens is None else tokens
-    names = ("mix_pass", "mix_block", "mix_order")
     weights = source_weights(docs, entropy, max_repeats, budget, source, count)
     weights = written(
         weights.select(
             F.xxhash64("source", F.col("source").isNull()).alias("_source"),
             F.col("tokens").alias("_total"),
-            "budget",
+            F.col("budget").alias("_budget"),
             (F.floor(F.col("tokens") / block_tokens) + 1).alias("_blocks"),
         ),
         "source-budgets",
     )
-    place = F.xxhash64(F.lit(seed), F.col(doc_id))
     rows = docs.select(
-        *without(docs, *names),
+        as_row(docs, "mix_pass", "mix_block", "mix_order"),
         count.alias("_n"),
-        place.alias("_place"),
+        F.xxhash64(F.lit(seed), F.col(doc_id)).alias("_place"),
         F.xxhash64(F.col(source), F.col(source).isNull()).alias("_source"),
     )
     rows = rows.join(weights, "_source").withColumn("_block", F.pmod("_place", F.col("_blocks")))
 
-    # The last, partial pass: which blocks fit whole, and what is left for the one that does not.
-    whole = F.when(F.col("_total") > 0, F.floor(F.col("budget") / F.col("_total"))).otherwise(1)
-    by_block = rows.groupBy("_source", "_block").agg(
-        F.sum("_n").alias("_size"), F.first("budget").alias("_budget"), F.first("_total").alias("_total")
+    sizes = rows.groupBy("_source", "_block").agg(
+        F.sum("_n").alias("_size"), F.first("_budget").alias("_budget"), F.first("_total").alias("_total")
     )
-    shuffled = Window.partitionBy("_source").orderBy(F.xxhash64(F.lit(seed + 1), "_block"), "_block")
-    rest = F.when(F.col("_total") > 0, F.col("_budget") % F.col("_total")).otherwise(0)
+    passes = F.expr("case when _total > 0 then greatest((_budget + _total - 1) div _total, 1) else 1 end")
+    sizes = sizes.select("*", F.explode(F.sequence(F.lit(0), (passes - 1).cast("int"))).alias("mix_pass"))
+    shuffled = Window.partitionBy("_source", "mix_pass").orderBy(F.xxhash64(F.lit(seed + 1), "mix_pass", "_block"), "_block")
     ends = F.sum("_size").over(shuffled.rowsBetween(Window.unboundedPreceding, 0))
+    spent = F.col("mix_pass") * F.col("_total") + ends - F.col("_size")
     blocks = written(
-        by_block.select(
-            "_source",
-            "_block",
+        sizes.select(
+            F.col("_source").alias("_of"),
+            F.col("_block").alias("_nth"),
+            "mix_pass",
             (F.row_number().over(shuffled) - 1).cast("long").alias("mix_block"),
-            (rest - (ends - F.col("_size"))).alias("_left"),
+            spent.alias("_spent"),
+            (F.col("_budget") - spent).alias("_left"),
             "_size",
         ),
         "mix-blocks",
     )
-    placed = rows.join(blocks, ["_source", "_block"]).withColumn("_whole", whole)
-    order = F.col("_place").alias("mix_order")
-    kept = without(docs, *names)
-    fits = (F.col("_left") >= F.col("_size")) & (F.col("_size") > 0)
-    passes = F.col("_whole") + F.when(fits, 1).otherwise(0)
-    full = placed.where(passes > 0).select(
-        *kept, F.explode(F.sequence(F.lit(0), (passes - 1).cast("int"))).alias("mix_pass"), "mix_block", order
-    )
-    # One block per source is cut; a running sum over that block alone finds where.
-    cut = placed.where((F.col("_left") > 0) & ~fits)
-    taken = F.sum("_n").over(
-        Window.partitionBy("_source", "_block")
-        .orderBy("_place", doc_id)
-        .rowsBetween(Window.unboundedPreceding, 0)
-    )
-    partial = (
-        cut.withColumn("_taken", taken)
-        .where((F.col("_taken") <= F.col("_left")) & (F.col("_n") > 0))
-        .select(*kept, F.col("_whole").cast("int").alias("mix_pass"), "mix_block", order)
+    # The row's place in its block, another one for each pass, from 0 to 1.
+    at = F.shiftrightunsigned(F.xxhash64("mix_pass", "_place"), 11) / F.lit(2.0**53)
+    in_block = (F.col("_source") == F.col("_of")) & (F.col("_block") == F.col("_nth"))
+    # The budget ends within one block per source; a running sum over that block alone finds where.
+    cut = rows.select("_source", "_block", "_n", "_place").join(blocks.where("_left > 0 and _left < _size"), in_block)
+    taken = F.sum("_n").over(Window.partitionBy("_of", "_nth", "mix_pass").orderBy("_at"))
+    cut = cut.withColumn("_at", at).withColumn("_taken", taken).where("_taken <= _left")
+    cut = cut.groupBy("_of", "_nth", "mix_pass").agg(F.max("_at").alias("_last"))
+    until = F.when(F.col("_left") >= F.col("_size"), 1.0).otherwise(F.coalesce("_last", F.lit(-1.0)))
+    blocks = written(
+        blocks.join(cut, ["_of", "_nth", "mix_pass"], "left").withColumn("_until", until).drop("_left", "_last"), "mix-plan"
     )
-    return full.unionByName(partial)
+    placed = rows.join(blocks, in_block).withColumn("_at", at)
+    kept = placed.where("if(_n > 0, _at <= _until, mix_pass = 0)")
+    order = F.coalesce(F.try_divide(F.col("_spent") + F.col("_at") * F.col("_size"), F.col("_budget")), F.col("_at"))
+    return kept.select("_row.*", "mix_pass", "mix_block", order.alias("mix_order"))
 
 
 def mix_entropy(weights: list[float]) -> float:

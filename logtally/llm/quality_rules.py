@@ -15,11 +15,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logtally.llm.common import WHITE_SPACE
+from logtally.llm.common import WHITE_SPACE, as_row
 
 SYMBOLS = "#*$%&|<>"
 COUNTS = (
@@ -222,8 +223,9 @@ def rules_from_labels(
         .orderBy(F.xxhash64("_id"), "_id", "_bad")
         .limit(max_labels)
     )
-    found = docs.join(F.broadcast(known), F.col(doc_id) == F.col("_id"), "left_semi")
-    counted = text_counts(found, doc_id, text).join(F.broadcast(known), F.col("doc_id") == F.col("_id"))
+    narrow = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    found = narrow.join(F.broadcast(known), F.col("doc_id") == F.col("_id"), "left_semi")
+    counted = text_counts(found).join(F.broadcast(known), F.col("doc_id") == F.col("_id"))
     columns = measures()
     table = counted.select("_id", "_bad", *[c.alias(n) for n, c in columns.items()]).toPandas()
     if table.empty:
@@ -266,14 +268,12 @@ def keep_good(docs: DataFrame, rules: list[Rule], doc_id: str = "doc_id", text:
 
     def passes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = np.array([count_text(t.as_py()) for t in batch.column(text)], dtype=np.int64)
+            texts = pc.struct_field(batch.column(0), text)
+            rows = np.array([count_text(t.as_py()) for t in texts], dtype=np.int64)
             columns = [pa.array(c) for c in rows.reshape(-1, len(COUNTS)).T]
-            names = [*batch.schema.names, *[f"_{c}" for c in COUNTS]]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *columns], names)
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["_row", *COUNTS])
 
-    schema = T.StructType([*docs.schema, *[T.StructField(f"_{c}", T.LongType()) for c in COUNTS]])
-    counted = docs.mapInArrow(passes, schema)
-    own = docs.columns
-    nested = counted.select(F.struct(*[f"`{c}`" for c in own]).alias("_row"), *[F.col(f"_{c}").alias(c) for c in COUNTS])
+    nested = docs.select(as_row(docs))
+    counted = nested.mapInArrow(passes, T.StructType([*nested.schema, *[T.StructField(c, T.LongType()) for c in COUNTS]]))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return nested.where(~failed & verdict(rules).isNull()).select("_row.*")
+    return counted.where(~failed & verdict(rules).isNull()).select("_row.*")

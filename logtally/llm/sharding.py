@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from logtally.llm.common import written
+from logtally.llm.common import as_row, written
 
 # A key makes about ln(shards) jumps.  Stopping after this many leaves the shard of a key the same
 # for every larger count, so the consistency holds; no real key comes near it.
@@ -55,15 +55,16 @@ def assign_shards(
     rows are numbered in runs of bounded size, each starting where the runs
     before it end.
     """
-    placed = rows.drop("shard", "slot", "grown_shard").select(
-        "*",
+    placed = rows.select(
+        as_row(rows, "shard", "slot", "grown_shard"),
+        F.struct(*(order or [key])).alias("_order"),
         jump_shard(F.col(key), shards).alias("shard"),
         jump_shard(F.col(key), shards + 1).alias("grown_shard"),
     )
     runs = rows.select(key).count() // (shards * ROWS_PER_RUN) + 1
     # A hot key is spread over the runs by the other columns that order it.
     placed = written(
-        placed.withColumn("_run", F.pmod(F.xxhash64(*(order or [key])), F.lit(runs))), "shards"
+        placed.withColumn("_run", F.pmod(F.xxhash64("_order"), F.lit(runs))), "shards"
     )
     before = Window.partitionBy("shard").orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
@@ -71,13 +72,10 @@ def assign_shards(
         .count()
         .select("shard", "_run", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
     )
-    within = Window.partitionBy("shard", "_run").orderBy(*(order or [key]))
+    within = Window.partitionBy("shard", "_run").orderBy("_order")
     numbered = placed.withColumn("_nth", F.row_number().over(within) - 1)
-    return (
-        numbered.join(starts, ["shard", "_run"])
-        .withColumn("slot", (F.col("_start") + F.col("_nth")).cast("long"))
-        .drop("_run", "_nth", "_start")
-    )
+    slot = (F.col("_start") + F.col("_nth")).cast("long").alias("slot")
+    return numbered.join(starts, ["shard", "_run"]).select("_row.*", "shard", "grown_shard", slot)
 
 
 def write_shards(rows: DataFrame, path: str, key: str, shards: int) -> None:

@@ -184,6 +184,52 @@ def test_mixing_meets_budgets(spark, none):
     assert all(abs(r.weight - 0.5) < 0.01 for r in even.collect())
 
 
+def test_short_lines_go_with_the_boilerplate_around_them(spark):
+    """Made-up pages: the same two words stand in a menu, and between own lines."""
+    menu = "Subscribe to our weekly letter\nRead more\nLog in"
+    rows = [(i, f"{menu}\nown text of {i}\n Read more\nmore of {i}\n\nLog in", f"s{i % 12}", None) for i in range(24)]
+    got = {r.doc_id: r for r in line_spread.remove_boilerplate(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got[0].text == rows[0][1]
+    assert all(got[i].text == f"own text of {i}\n Read more\nmore of {i}\n\nLog in" for i in range(1, 24))
+    assert all(got[i].n_removed_lines == 3 and got[i].n_lines == 8 for i in range(1, 24))
+
+
+def test_every_stretch_of_the_mix_has_each_source_at_its_weight(spark):
+    """Made-up sources; the small one is read about five times."""
+    source = lambda i: "big" if i % 20 else "small"
+    rows = [(i, "x" * (20 + i % 50), source(i), None) for i in range(8000)] * 2 + [(9000, "", "small", None)]
+    mixed = mixing.mix_sources(spark.createDataFrame(rows, DOCS), max_repeats=5.0, block_tokens=1500).toPandas()
+    mixed = mixed.sort_values("mix_order", ignore_index=True)
+    assert (mixed["doc_id"] == 9000).sum() == 1 and 0 <= mixed["mix_order"].min() and mixed["mix_order"].max() < 1.01
+    small = mixed["source"] == "small"
+    for tenth in np.array_split(small.to_numpy(), 10):
+        assert abs(tenth.mean() - small.mean()) < 0.04
+    passes = [list(dict.fromkeys(own["mix_block"] * 10**6 + own["doc_id"])) for _, own in mixed[small].groupby("mix_pass")]
+    assert len(passes) >= 5 and passes[0][:20] != passes[1][:20]
+    # A plain count of what each pass may take.
+    tokens = (mixed["text"].str.len() + 3) // 4
+    once = {n: sum(2 * ((20 + i % 50 + 3) // 4) for i in range(8000) if source(i) == n) for n in ("big", "small")}
+    assert tokens[~small].sum() == once["big"] and abs(tokens[small].sum() - 5 * once["small"]) <= 2 * 18
+
+
+def test_columns_with_the_operators_own_names_stay(spark):
+    names = ["_id", "_n", "_run", "_n_words", "_row", "_text", "_hash", "_place", "_source", "_order"]
+    rng = np.random.default_rng(9)
+    rows = [(i, _text(rng, 70), f"s{i % 3}", *[100 * i + k for k in range(len(names))]) for i in range(40)]
+    rows.append((40, rows[3][1], "s1", *range(len(names))))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, " + ", ".join(f"{n} long" for n in names))
+    whole = sorted(rows)
+    for result in (
+        line_spread.remove_boilerplate(docs),
+        mixing.mix_sources(docs, max_repeats=1e9, entropy=None),
+        quality_rules.keep_good(docs, []),
+        sharding.assign_shards(docs, "doc_id", 6),
+    ):
+        own = result.select(docs.columns)
+        assert sorted(set(map(tuple, own.collect()))) == whole
+    assert sorted(map(tuple, jaccard_join.keep_one_of_each(docs).select(docs.columns).collect())) == whole[:-1]
+
+
 def test_packing_keeps_every_token(docs, none, rows):
     from tokenizers import Tokenizer
 
@@ -215,6 +261,24 @@ def test_shards(docs, none):
     assert sharding.assign_shards(none, "doc_id", 6).count() == 0
 
 
+def test_shards_follow_a_plain_jump_hash(spark):
+    keys, shards = 3000, 12
+    table = spark.range(keys).selectExpr("id", f"transform(sequence(0L, {shards}L), j -> xxhash64(id, j)) as draws")
+    draws = {r.id: [((d % 2**64 >> 11) + 1) / 2**53 for d in r.draws] for r in table.collect()}
+
+    def walk(key: int, count: int) -> int:
+        at = after = 0
+        while after < count:
+            at = after
+            after = int((at + 1) / draws[key][at])
+        return at
+
+    placed = sharding.assign_shards(spark.range(keys).toDF("doc_id"), "doc_id", shards).collect()
+    assert all((r.shard, r.grown_shard) == (walk(r.doc_id, shards), walk(r.doc_id, shards + 1)) for r in placed)
+    sizes = Counter(r.shard for r in placed)
+    assert len(sizes) == shards and max(sizes.values()) < 1.4 * keys / shards and min(sizes.values()) > 0.6 * keys / shards
+
+
 def test_quality_rules_on_held_out_texts(spark, none):
     rng = np.random.default_rng(2)
     bad = lambda i: i % 4 == 0
@@ -240,6 +304,16 @@ def test_toxicity_on_held_out_texts(spark, none):
     assert toxicity.score_toxicity(none, model).count() == 0
 
 
+def test_toxicity_of_two_words_together(spark):
+    """Made-up words: an insult or a group alone is harmless, both together are not."""
+    rng = np.random.default_rng(12)
+    words = {0: "", 1: " zorkhead", 2: " blenfolk", 3: " zorkhead blenfolk"}
+    docs = spark.createDataFrame([(i, _text(rng, 20) + words[i % 4], None, None) for i in range(2400)], DOCS)
+    labels = spark.createDataFrame([(i, int(i % 4 == 3)) for i in range(1600)], "doc_id long, toxic int")
+    got = toxicity.score_toxicity(docs, toxicity.train_on_labels(docs, labels)).where("doc_id >= 1600").collect()
+    assert sum(r.predicted == int(r.doc_id % 4 == 3) for r in got) > 780
+
+
 def test_few_or_unexplained_labels_score_every_text(spark):
     """Made-up labels that no word explains, and only a few of them."""
     docs = spark.createDataFrame([(i, f"same words here {i % 2}", None, None) for i in range(8)], DOCS)
