@@ -38,8 +38,11 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document once or more: scarce sources are read up to twice as often as the largest."""
-    return mix_sources(docs, max_repeats=2.0).select(docs.columns)
+    """Every document once or more: scarce sources are read up to twice as often as the largest.
+
+    The rows are stored in the order of the mix, so that neighbours are packed together.
+    """
+    return mix_sources(docs, max_repeats=2.0).orderBy("mix_order").select(docs.columns)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
