@@ -45,12 +45,30 @@ CROWD = 1 << 14
 MAX_CROWDED = 1 << 21
 _BASE = 0x9E3779B97F4A7C15
 _NONE = np.uint64(2**64 - 1)
-_FINGERPRINTS = "part int, ids binary, doc binary, at binary, hash binary, times binary"
+_FINGERPRINTS = "part int, ids binary, counts binary, at binary, hash binary, times binary"
 _RUN = "part int, shared binary, rest binary, docs binary, at binary, before binary, after binary, windows binary, repeats binary"
 _REPEATED = "part int, docs binary, counts binary, places binary, crowded array<struct<places: long, anchor: long>>"
 _REMOVED = "part int, docs binary, counts binary, places binary"
 
 
+def _squeezed(x: np.ndarray, steps: bool = False) -> bytes:
+    """Numbers for an exchange: all their lowest bytes, then all the next ones, compressed.
+
+    With ``steps``, what is stored is the step from each row to the next, which is small in sorted rows.
+    """
+    if steps:
+        x = np.diff(x, axis=0, prepend=np.zeros((1, *x.shape[1:]), dtype=x.dtype))
+    return zstandard.compress(np.ascontiguousarray(x).view(np.uint8).reshape(-1, x.itemsize).T.tobytes(), 1)
+
+
+def _loosened(raw: bytes, kind: str, width: int = 1, steps: bool = False) -> np.ndarray:
+    """What ``_squeezed`` made smaller; ``width`` numbers are a row."""
+    planes = np.frombuffer(zstandard.decompress(raw), dtype=np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    x = np.ascontiguousarray(planes.T).view(kind).ravel()
+    x = x if width == 1 else x.reshape(-1, width)
+    return np.cumsum(x, axis=0, dtype=x.dtype) if steps else x
+
+
 def _slid(x: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     """``pick`` over every ``width`` neighbours, by doubling."""
     done = 1
@@ -168,11 +186,11 @@ def _fingerprints(parts: int):
             at = at - np.append(0, ends)[doc]
 
             def row(p: int, own: np.ndarray, *counted: np.ndarray) -> pa.RecordBatch:
-                used, slot = np.unique(doc[own], return_inverse=True)
-                values = [ids[used], slot.astype("<u4"), at[own].astype("<u4"), *(c.astype("<u4") for c in counted)]
-                packed = [v.tobytes() for v in values] + [None] * (5 - len(values))
+                used, counts = np.unique(doc[own], return_counts=True)
+                packed = [_squeezed(ids[used]), _squeezed(counts.astype("<u4")), _squeezed(at[own].astype("<u4"), steps=True)]
+                packed += [_squeezed(c.astype("<u4")) for c in counted] or [None, None]
                 columns = [pa.array([p], pa.int32()), *(pa.array([v], pa.binary()) for v in packed)]
-                return pa.RecordBatch.from_arrays(columns, ["part", "ids", "doc", "at", "hash", "times"])
+                return pa.RecordBatch.from_arrays(columns, ["part", "ids", "counts", "at", "hash", "times"])
 
             order = np.argsort(h, kind="stable")
             first = np.flatnonzero(np.append(True, h[order][1:] != h[order][:-1]))
@@ -199,27 +217,27 @@ def _packed(docs: np.ndarray, places: np.ndarray, parts: int) -> dict[str, pa.Ar
     A row has the distinct documents, how many places each has, and the places.
     """
     part = ((docs.astype(np.uint64) * np.uint64(_BASE)) >> np.uint64(32)) % np.uint64(parts)
-    order = np.lexsort((docs, part))
+    order = np.lexsort((places if places.ndim == 1 else places[:, 0], docs, part))
     docs, places, part = docs[order], places[order].astype("<u4"), part[order]
     first = np.flatnonzero(np.append(True, docs[1:] != docs[:-1])[: len(docs)])
     used, starts = np.unique(part[first], return_index=True)
     counts = np.diff(np.append(first, len(docs))).astype("<u4")
     columns = {"part": pa.array(used.astype(np.int32)), "docs": [], "counts": [], "places": []}
     for low, high in zip(starts, np.append(starts[1:], len(first)), strict=True) if len(used) else ():
-        columns["docs"].append(docs[first[low:high]].tobytes())
-        columns["counts"].append(counts[low:high].tobytes())
-        columns["places"].append(places[first[low] : first[high] if high < len(first) else len(docs)].tobytes())
+        columns["docs"].append(_squeezed(docs[first[low:high]], steps=True))
+        columns["counts"].append(_squeezed(counts[low:high]))
+        columns["places"].append(_squeezed(places[first[low] : first[high] if high < len(first) else len(docs)], steps=True))
     return {n: c if n == "part" else pa.array(c, pa.binary()) for n, c in columns.items()}
 
 
 def _by_document(width: int):
     def by_document(key: tuple, rows: pa.Table) -> pa.Table:
         """All places of each document of a part; a place is ``width`` numbers."""
-        read = lambda name, kind: np.concatenate([np.frombuffer(x.as_py(), dtype=kind) for x in rows[name]])
-        ids = np.repeat(read("docs", "<i8"), read("counts", "<u4"))
+        read = lambda name, *form: np.concatenate([_loosened(x.as_py(), *form) for x in rows[name]])
+        ids = np.repeat(read("docs", "<i8", 1, True), read("counts", "<u4"))
         order = np.argsort(ids, kind="stable")
         docs, starts = np.unique(ids[order], return_index=True)
-        own = [x.tobytes() for x in np.split(read("places", "<u4").reshape(-1, width)[order], starts[1:])]
+        own = [x.tobytes() for x in np.split(read("places", "<u4", width, True)[order], starts[1:])]
         return pa.table({"doc_id": pa.array(docs, pa.int64()), "places": pa.array(own, pa.binary())})
 
     return by_document
@@ -234,12 +252,12 @@ def _repeated(crowd: int, parts: int):
         none = np.zeros(0, dtype="<u4")
         ids, places, hashes, times, sure = [np.zeros(0, dtype=np.int64)], [none], [none], [none], [np.zeros(0, dtype=bool)]
         for r in rows.to_pylist():
-            own = np.frombuffer(r["ids"], dtype=np.int64)[np.frombuffer(r["doc"], dtype="<u4")]
-            ids.append(own)
-            places.append(np.frombuffer(r["at"], dtype="<u4"))
-            sure.append(np.full(len(own), r["hash"] is None))
-            hashes.append(np.frombuffer(r["hash"] or b"", dtype="<u4"))
-            times.append(np.frombuffer(r["times"] or b"", dtype="<u4"))
+            ids.append(np.repeat(_loosened(r["ids"], "<i8"), _loosened(r["counts"], "<u4")))
+            places.append(_loosened(r["at"], "<u4", steps=True))
+            sure.append(np.full(len(ids[-1]), r["hash"] is None))
+            if r["hash"] is not None:
+                hashes.append(_loosened(r["hash"], "<u4"))
+                times.append(_loosened(r["times"], "<u4"))
         ids, places, hashes, times, sure = map(np.concatenate, (ids, places, hashes, times, sure))
         order, counted = np.argsort(hashes, kind="stable"), np.flatnonzero(~sure)
         same = hashes[order][1:] == hashes[order][:-1]
@@ -445,7 +463,7 @@ def _runs(parts: int, crowded: np.ndarray):
             spans = np.stack([doc, at - before, at + ANCHOR + after], axis=1).astype("<i8")
             repeats = np.concatenate([*repeats, spans[repeat]])
             if len(repeats):
-                row = {"part": _dealt(int(ids[0]), parts), "repeats": repeats.astype("<i8").tobytes()}
+                row = {"part": _dealt(int(ids[0]), parts), "repeats": _squeezed(repeats.astype("<i8"))}
                 yield pa.RecordBatch.from_pylist([row], _RUN_SCHEMA)
             edges = np.searchsorted(part, np.arange(parts + 1))
             for p in np.unique(part).tolist():
@@ -454,7 +472,7 @@ def _runs(parts: int, crowded: np.ndarray):
                 shared, rest = front_coded(strings[kept])
                 row = {"part": p, "shared": shared, "rest": packer.compress(rest)}
                 for name, values, kind in (("docs", doc, "<i8"), ("at", at, "<u4"), ("before", before, "u1"), ("after", after, "u1")):
-                    row[name] = values[kept].astype(kind).tobytes()
+                    row[name] = _squeezed(values[kept].astype(kind))
                 yield pa.RecordBatch.from_pylist([row], _RUN_SCHEMA)
 
     return runs
@@ -511,10 +529,12 @@ def _merge(parts: int):
         """Merge the runs of one part and judge each anchor's neighbours."""
         found: list[tuple[int, int, int]] = []
         runs, facts = [], []
-        windows, repeats = ([np.frombuffer(x.as_py() or b"", dtype="<i8") for x in rows[n]] for n in ("windows", "repeats"))
+        windows = [np.frombuffer(x.as_py() or b"", dtype="<i8") for x in rows["windows"]]
+        none = np.zeros((0, 3), dtype=np.int64)
+        repeats = [_loosened(x.as_py(), "<i8", 3) if x.is_valid else none for x in rows["repeats"]]
         for r in rows.filter(pc.is_valid(rows["shared"])).to_pylist():
             runs.append(decoded(r["shared"], zstandard.decompress(r["rest"]), LENGTH + SIDE))
-            numbers = [np.frombuffer(r[n], dtype=k).tolist() for n, k in (("before", "u1"), ("after", "u1"), ("docs", "<i8"), ("at", "<u4"))]
+            numbers = [_loosened(r[n], k).tolist() for n, k in (("before", "u1"), ("after", "u1"), ("docs", "<i8"), ("at", "<u4"))]
             facts.append(zip(*numbers, strict=True))
         group: list[tuple[bytes, int, int, int, int]] = []
         for shared, string, run in merged(runs):
@@ -524,7 +544,7 @@ def _merge(parts: int):
             group.append((string, *next(facts[run])))
         found += _judge(group) if group else []
         judged = [np.array(found, dtype=np.int64).reshape(-1, 3), _judge_windows(np.concatenate(windows).reshape(-1, 5))]
-        removed = np.concatenate([*judged, np.concatenate(repeats).reshape(-1, 3)])
+        removed = np.concatenate([*judged, *repeats])
         return pa.table(_packed(removed[:, 0], removed[:, 1:], parts))
 
     return merge

@@ -143,7 +143,7 @@ def test_a_rule_of_dashes_does_not_fill_one_group(spark, monkeypatch):
         merge = merge_parts(parts)
 
         def checked(key, runs):
-            assert sum(len(at.as_py() or b"") // 4 for at in runs["at"]) < 1000
+            assert sum(len(suffix_dedup._loosened(at.as_py(), "<u4")) for at in runs["at"] if at.is_valid) < 1000
             return merge(key, runs)
 
         return checked
