@@ -101,6 +101,10 @@ def member_start(file: pa.NativeFile, member: Member) -> int:
 # ---------------------------------------------------------------- records
 
 
+# What the format calls a revisit whose payload equals the one it refers to.
+_SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+
+
 def _record(page: dict, captured: str) -> bytes:
     """One page as a record: a whole response, or a reference to one with the same payload."""
     payload = (page["html"] or "").encode()
@@ -114,6 +118,7 @@ def _record(page: dict, captured: str) -> bytes:
         "WARC-Date": captured,
         "WARC-Target-URI": json.dumps(page["url"]) if page["url"] is not None else None,
         "WARC-Payload-Digest": f"sha1:{digest}",
+        "WARC-Profile": _SAME_PAYLOAD if revisit else None,
         "WARC-Refers-To": f"<{_ID}{page['refers_to']}>" if revisit else None,
         "Content-Type": "application/http; msgtype=response",
         "Content-Length": len(block),

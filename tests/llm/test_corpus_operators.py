@@ -343,6 +343,12 @@ def test_nearest_vectors(spark):
     assert va_search.nearest(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+def test_revisits_name_their_profile():
+    page = {"page_id": 1, "url": "u", "html": "x", "refers_to": 2}
+    assert b"\r\nWARC-Profile: http" in web_archive._record(page, "2020-01-01T00:00:00Z")
+    assert b"WARC-Profile" not in web_archive._record(page | {"refers_to": None}, "2020-01-01T00:00:00Z")
+
+
 def test_web_archives_round_trip(spark, scratch):
     long = "<p>é</p>" * 200
     rows = [(1, "http://a/ b", long), (2, None, long), (3, "u", None), (4, "u", "short"), (5, "u", "short"), (9, "u\nv", long)]
