@@ -34,6 +34,8 @@ DIFFERENCES, SUBPARTS = 1, 2
 BAND_RATIO = 1.25
 # Sets that are compared with each other in one task, and the shingles that these may have together.
 GROUP, GROUP_SHINGLES = 2048, 1 << 22
+# Buckets of signatures for each task that groups them.
+BUCKETS = 64
 # Signatures keep 48 bits, which compress better; two that happen to be equal cost a comparison.
 _KEPT_BITS = np.uint64(2**64 - 2**16)
 _LOWER = bytes(range(256)).lower()
@@ -246,30 +248,68 @@ def _signed(docs: DataFrame, words: int, percent: int) -> DataFrame:
 def _groups(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Set keys that share a signature: ``members`` (sorted, each group once), and the crowds.
 
-    A crowd is a signature that more than GROUP sets have.  It is not gathered but
-    stays one row per set: ``sig`` and ``key``.
+    A crowd is a signature that more than GROUP sets have.  It is not kept as one
+    group but as one row per set: ``sig`` and ``key``.  Signatures with so many sets
+    that they would fill a good part of a task never reach the grouping.  To find them
+    without shuffling every signature twice, signatures are first counted by bucket:
+    a bucket has at least as many rows as any signature in it.
     """
+    parts, limit = int(signed.sparkSession.conf.get("spark.sql.shuffle.partitions")), GROUP
     rows = signed.where("size(signatures) > 0").select(F.explode("signatures").alias("sig"), "key")
-    counts = rows.groupBy(F.col("sig").alias("_crowd")).count()
-    crowded = written(counts.where(F.col("count") > GROUP).select("_crowd"), "crowded-signatures")
-    crowds = written(rows.join(crowded, F.col("sig") == F.col("_crowd")).select("sig", "key").distinct(), "crowds")
+    bucket = F.pmod(F.shiftright("sig", 16), F.lit(BUCKETS * parts))
+    buckets = written(rows.groupBy(bucket.alias("_bucket")).agg(F.count("*").alias("_rows")), "signature-buckets")
+    # A quarter of a task's share; at most 4 * parts buckets can have more.
+    share = (buckets.agg(F.sum("_rows")).first()[0] or 0) // (4 * parts)
+    full = F.broadcast(buckets.where(F.col("_rows") > max(limit, share)).select("_bucket"))
+    counts = rows.join(full, bucket == F.col("_bucket"), "left_semi").groupBy(F.col("sig").alias("_crowd")).count()
+    crowded = written(counts.where(F.col("count") > limit).select("_crowd"), "crowded-signatures")
+    apart = rows.join(crowded, F.col("sig") == F.col("_crowd"), "left_semi")
     few = rows.join(crowded, F.col("sig") == F.col("_crowd"), "left_anti").select(F.col("sig").alias("place"), "key")
 
     def group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Collect the keys of each place; rows come sorted by place."""
-        place, key = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+        place, key, crowd = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), None
         for batch in batches:
             place = np.append(place, batch.column(0).to_numpy())
             key = np.append(key, batch.column(1).to_numpy())
             # The last place may go on in the next batch.
             last = int(np.searchsorted(place, place[-1])) if len(place) else 0
-            yield _arrays(place[:last], key[:last])
+            yield _members(place[:last], key[:last], limit, crowd)
             place, key = place[last:], key[last:]
-        yield _arrays(place, key)
+            if len(place) > 4 * limit:
+                key = _distinct(key)
+                place = place[: len(key)]
+            if len(place) > 4 * limit:
+                # A crowd is given out as it comes, not held.
+                crowd = int(place[0])
+                yield _members(place, key, limit, crowd)
+                place, key = place[:0], key[:0]
+        yield _members(place, key, limit, crowd)
 
-    parts = int(signed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sorted_rows = few.repartition(parts, "place").sortWithinPartitions("place")
-    return written(sorted_rows.mapInArrow(group, "members array<long>").distinct(), "candidates"), crowds
+    found = written(sorted_rows.mapInArrow(group, "crowd long, members array<long>").distinct(), "candidates")
+    crowds = found.where("crowd is not null").select(F.col("crowd").alias("sig"), F.explode("members").alias("key"))
+    return found.where("crowd is null").select("members"), written(apart.unionByName(crowds).distinct(), "crowds")
+
+
+def _members(place: np.ndarray, key: np.ndarray, limit: int, crowd: int | None) -> pa.RecordBatch:
+    """The sorted distinct keys of every place that has two or more.
+
+    ``crowd`` names the place if it has more than ``limit``, or is the one given, of which others were given out before.
+    """
+    starts = np.flatnonzero(np.append(True, place[1:] != place[:-1])) if len(place) else np.zeros(0, dtype=np.int64)
+    sizes = np.diff(np.append(starts, len(place)))
+    wanted = (sizes > 1) | (place[starts] == crowd) if crowd is not None else sizes > 1
+    names, members = [], []
+    for s, n in zip(starts[wanted].tolist(), sizes[wanted].tolist(), strict=True):
+        keys, own = _distinct(key[s : s + n]), int(place[s])
+        if len(keys) > limit or own == crowd:
+            names.append(own)
+            members.append(keys)
+        elif len(keys) > 1:
+            names.append(None)
+            members.append(keys)
+    return pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(members, pa.list_(pa.int64()))], ["crowd", "members"])
 
 
 def _chunks(sets: Column, shingles: Column) -> Column:
@@ -287,15 +327,6 @@ def _in_cells(rows: DataFrame, key: str, chunks: Column) -> DataFrame:
     return dealt.withColumn("_cell", F.least("_a", "_b") * F.col("_n") + F.greatest("_a", "_b"))
 
 
-def _arrays(place: np.ndarray, key: np.ndarray) -> pa.RecordBatch:
-    """The sorted distinct keys of every place that has two or more."""
-    starts = np.flatnonzero(np.append(True, place[1:] != place[:-1])) if len(place) else np.zeros(0, dtype=np.int64)
-    sizes = np.diff(np.append(starts, len(place)))
-    found = (_distinct(key[s : s + n]) for s, n in zip(starts[sizes > 1].tolist(), sizes[sizes > 1].tolist(), strict=True))
-    members = pa.array([m for m in found if len(m) > 1], pa.list_(pa.int64()))
-    return pa.RecordBatch.from_arrays([members], ["members"])
-
-
 def _comparisons(signed: DataFrame, classes: DataFrame) -> DataFrame:
     """Which sets to compare with which: ``unit`` and ``key``, all that share a signature within some unit.
 

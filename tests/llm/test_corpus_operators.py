@@ -67,16 +67,24 @@ def test_similar_documents(docs, none, rows):
     assert jaccard_join.similar_documents(none).count() == 0
 
 
-def test_sets_are_compared_in_bounded_units(spark, monkeypatch):
-    """Chained crowds, a family of near copies and a few very long texts, all as made-up signatures."""
+@pytest.mark.parametrize("spread", [1, 1 << 16])
+def test_sets_are_compared_in_bounded_units(spark, monkeypatch, spread):
+    """Chained crowds, a family of near copies and a few very long texts, all as made-up signatures.
+
+    Signatures are counted in one bucket, or in one each, where crowds are only found while they are grouped.
+    """
     monkeypatch.setattr(jaccard_join, "GROUP", 16)
     monkeypatch.setattr(jaccard_join, "GROUP_SHINGLES", 4000)
     sets = [(i, 10, [i // 100, i // 100 + 1] if i % 100 == 99 else [i // 100]) for i in range(9000)]
     sets += [(10_000 + i, 10, list(range(5000, 5040))) for i in range(60)] + [(20_000 + i, 1000, [6000]) for i in range(12)]
+    sets = [(key, size, [s * spread for s in signatures]) for key, size, signatures in sets]
     signed = spark.createDataFrame(sets, "key long, n_shingles long, signatures array<long>")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 70)
     classes = signed.select("key", "n_shingles")
     size, units, where = {k: n for k, n, _ in sets}, defaultdict(set), defaultdict(set)
-    for r in jaccard_join._comparisons(signed, classes).collect():
+    compared = jaccard_join._comparisons(signed, classes).collect()
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    for r in compared:
         units[r.unit].add(r.key)
         where[r.key].add(r.unit)
     assert max(map(len, units.values())) <= 40 and max(sum(size[k] for k in u) for u in units.values()) <= 10_000
