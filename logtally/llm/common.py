@@ -21,14 +21,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
+def written(df: DataFrame, name: str, **options: str) -> DataFrame:
     """The same rows, stored once as Parquet in the shared work folder.
 
     Later steps read the stored rows instead of recomputing them, also after
-    an executor is lost.
+    an executor is lost.  ``options`` are those of the Parquet writer.
     """
     path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

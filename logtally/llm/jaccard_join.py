@@ -8,7 +8,7 @@ therefore banded by size, and a set near a band's lower edge takes part in the b
 below as well.
 
 Sets that share a signature are compared in groups of bounded size, first by summaries
-of an eighth of their size.  Only sets that may still have a partner are then sent and
+of a sixteenth of their size.  Only sets that may still have a partner are then sent and
 compared whole, and each group reports the links that connect it, not all pairs.
 """
 
@@ -182,26 +182,32 @@ def signatures(x: np.ndarray, percent: int) -> np.ndarray:
 
 
 def summary(x: np.ndarray) -> np.ndarray:
-    """One byte for each of about as many equal cells of the hash domain as the set has elements.
+    """Four bits for each of about as many equal cells of the hash domain as the set has elements, two cells a byte.
 
-    A cell's byte is a sum over its elements, so adding neighbours gives the summary with half
-    as many cells, and two sets have no more different bytes than elements that only one has.
+    A cell holds a sum over its elements, so adding neighbours gives the summary with half
+    as many cells, and two sets have no more different cells than elements that only one has.
     """
     bits = max(1, round(math.log2(max(1, len(x)))))
     edges = np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits)
-    return np.diff(_running_sums(x)[np.concatenate([[0], np.searchsorted(x, edges), [len(x)]])]).astype(np.uint8)
+    sums = np.diff(_running_sums(x)[np.concatenate([[0], np.searchsorted(x, edges), [len(x)]])]).astype(np.uint8)
+    return sums[::2] & 15 | sums[1::2] << 4
+
+
+def _summed_to(cells: int, packed: np.ndarray) -> np.ndarray:
+    """A summary with only so many cells, one a byte."""
+    return np.stack([packed & 15, packed >> 4], axis=1).reshape(cells, -1).sum(axis=1, dtype=np.uint8) & 15
 
 
 def may_link(summaries: list[np.ndarray], sizes: list[int], percent: int) -> np.ndarray:
     """Which sets may be linked with another one, as far as their summaries tell."""
-    size, cells = np.array(sizes), np.array([len(s) for s in summaries])
+    size, cells = np.array(sizes), np.array([2 * len(s) for s in summaries])
     found = np.zeros(len(size), dtype=bool)
     for n in np.unique(cells):
         own = np.flatnonzero(cells == n)
         larger = np.flatnonzero((cells > n) & (percent * size <= 100 * size[own].max()))
         which = np.concatenate([own, larger])
         # Sets with more cells are summed up to as many as the smaller ones have.
-        same = np.stack([summaries[i].reshape(n, -1).sum(axis=1, dtype=np.uint8) for i in which])
+        same = np.stack([_summed_to(n, summaries[i]) for i in which])
         for i in range(len(own)):
             a, b = size[which[i]], size[which[i + 1 :]]
             differ = (same[i + 1 :] != same[i]).sum(axis=1)
@@ -469,7 +475,7 @@ def _components(docs: DataFrame, words: int, percent: int, doc_id: str, text: st
     ``root`` is null for rows without an id or without words.
     """
     narrow = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
-    signed = written(_signed(narrow, words, percent), "signatures")
+    signed = written(_signed(narrow, words, percent), "signatures", compression="zstd")
     classes = written(
         signed.where("key is not null and doc_id is not null").groupBy("key").agg(
             F.min("doc_id").alias("first"), F.first("n_shingles").alias("n_shingles")
