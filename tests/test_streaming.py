@@ -115,6 +115,25 @@ def test_archive_rewrite_replaces_batch(spark, scratch):
     assert got == sorted(rows)
 
 
+def test_archive_of_many_small_batches(spark, scratch):
+    rows = [(n // 2, f"10.0.0.{n % 7},t{n}\n") for n in range(1000)] + [(77, "large,t")] * (AR.HELD_LINES + 5) + [(None, "none,t")]
+    df = spark.createDataFrame(rows, "batch_id bigint, value string")
+    root = f"{scratch}/many archives"
+    AR.write_archive(df, root, "batch_id")
+    # Spark's writer leaves a checksum file beside each of its own; most batches must not go through it.
+    names = [name for _, _, files in os.walk(root) for name in files]
+    assert sum(name.endswith(".txt.crc") for name in names) < 50
+    order = lambda found: sorted((tuple(r) for r in found), key=lambda r: (r[0] is None, r))
+    assert order(AR.read_batches(df, root, "batch_id").collect()) == order(rows)
+    # Batches that exist are replaced, new ones are added, the others stay.
+    again = [(n, "new,t") for n in range(400, 600)]
+    AR.write_archive(spark.createDataFrame(again, df.schema), root, "batch_id")
+    expected = order([r for r in rows if r[0] is None or r[0] < 400] + again)
+    both = df.select("batch_id").unionByName(spark.range(400, 600).toDF("batch_id"))
+    assert order(AR.read_batches(both, root, "batch_id").collect()) == expected
+    assert order(AR.read_archive(spark, root, "batch_id").collect()) == expected
+
+
 def test_log_folder_reads_each_file_once(spark, scratch):
     logs = f"{scratch}/logs"
     os.makedirs(logs)
