@@ -8,8 +8,9 @@ therefore banded by size, and a set near a band's lower edge takes part in the b
 below as well.
 
 Sets that share a signature are compared in groups of bounded size, first by summaries
-of a sixteenth of their size.  Only sets that may still have a partner are then sent and
-compared whole, and each group reports the links that connect it, not all pairs.
+of a sixteenth of their size.  Only sets that may still have a partner are then compared
+whole.  They are sent as compressed texts, which take a third of the room of their shingles,
+and each group reports the links that connect it, not all pairs.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -406,23 +408,35 @@ def _links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return out
 
 
+def packed(text: str) -> bytes:
+    """A text as it is sent to each comparison: about a third of the size of its shingles."""
+    return zstandard.compress(text.encode().translate(_LOWER))
+
+
+def unpacked(data: bytes) -> str:
+    """The text that ``packed`` was given, with a-z for A-Z."""
+    return zstandard.decompress(data).decode()
+
+
 def _compare(percent: int, words: int):
-    """Links between the sets of a group, from rows that are sorted by group."""
+    """Links between the sets of a group, from rows that are sorted by group and hold packed texts."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, ids, sets = None, [], []
+        group, ids, texts = None, [], []
 
         def found() -> list[tuple[int, int]]:
-            return [(ids[i], ids[j]) for i, j in _links(sets, percent)] if len(ids) > 1 else []
+            if len(ids) < 2:
+                return []
+            return [(ids[i], ids[j]) for i, j in _links([shingles(unpacked(x), words) for x in texts], percent)]
 
         for batch in batches:
             links = []
             for g, own, x in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if g != group:
                     links += found()
-                    group, ids, sets = g, [], []
+                    group, ids, texts = g, [], []
                 ids.append(own)
-                sets.append(np.frombuffer(x, dtype=np.uint64))
+                texts.append(x)
             yield pa.RecordBatch.from_pydict(
                 {"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())}
             )
@@ -485,19 +499,19 @@ def _components(docs: DataFrame, words: int, percent: int, doc_id: str, text: st
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     members = written(_possible(written(_comparisons(signed, classes), "members"), signed, percent, parts), "possible")
 
-    def as_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def one_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            found = {_key(x): x.tobytes() for x in (shingles(t.as_py(), words) for t in batch.column(1))}
+            found = {_key(shingles(t, words)): t for t in batch.column(1).to_pylist()}
             new = [k for k in found if k not in seen]
             seen.update(new)
-            columns = [pa.array(new, pa.int64()), pa.array([found[k] for k in new], pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["_key", "shingles"])
+            columns = [pa.array(new, pa.int64()), pa.array([packed(found[k] or "") for k in new], pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["_key", "packed"])
 
     wanted = classes.join(members.select("key").distinct(), "key", "left_semi")
     wanted = written(wanted.select(F.col("first").alias("doc_id")).distinct(), "wanted")
-    sets = narrow.join(wanted, "doc_id", "left_semi").mapInArrow(as_sets, "_key long, shingles binary")
-    compared = members.join(sets, F.col("key") == F.col("_key")).select("unit", "key", "shingles")
+    texts = narrow.join(wanted, "doc_id", "left_semi").mapInArrow(one_of_each, "_key long, packed binary")
+    compared = members.join(texts, F.col("key") == F.col("_key")).select("unit", "key", "packed")
     links = compared.repartition(parts, "unit").sortWithinPartitions("unit").mapInArrow(
         _compare(percent, words), "a long, b long"
     )

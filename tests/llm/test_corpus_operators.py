@@ -112,6 +112,13 @@ def test_summaries_lose_no_link():
         assert not jaccard_join.may_link([jaccard_join.summary(x) for x in strangers], list(map(len, strangers)), 80).any()
 
 
+def test_texts_are_sent_smaller_than_their_shingles():
+    text = _text(np.random.default_rng(9), 400).replace("w1", "W\u00c91") + " \x00 \n end"
+    sent, found = jaccard_join.packed(text), jaccard_join.shingles(text, 4)
+    assert np.array_equal(jaccard_join.shingles(jaccard_join.unpacked(sent), 4), found)
+    assert 2 * len(sent) < found.nbytes
+
+
 def test_one_row_of_each_component_stays(spark):
     """Made-up rows that share ids: copies with one id, and unrelated texts with one id."""
     rng = np.random.default_rng(7)
