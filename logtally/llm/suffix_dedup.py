@@ -14,19 +14,21 @@ around it are looked up by themselves, by their hash, so that no task has to hol
 
 What is left is sorted where it is read, and each run is front-coded: a suffix is stored
 as the length of the prefix it shares with the one before, and the rest.  The runs are
-merged by a loser tree that knows these lengths and never compares a shared prefix
-again.
+merged by a loser tree that knows these lengths and compares two strings only where
+the lengths do not decide.  What lies around equal anchors is then judged by array
+operations, for many anchors at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.llm.common import written
@@ -43,6 +45,8 @@ CROWD = 1 << 14
 # Crowded anchors that every task is told about (8 bytes each).  Where a corpus has more of them, those
 # with the fewest places are merged like any other.
 MAX_CROWDED = 1 << 21
+# Merged strings that are judged together.
+JUDGED = 1 << 16
 _BASE = 0x9E3779B97F4A7C15
 _NONE = np.uint64(2**64 - 1)
 _FINGERPRINTS = "part int, ids binary, counts binary, at binary, hash binary, times binary"
@@ -332,12 +336,6 @@ def _judge_windows(found: np.ndarray) -> np.ndarray:
     return found[found[:, 2] > owner, 2:]
 
 
-def _shared_prefix(a: bytes, b: bytes, known: int) -> int:
-    """Length of the common prefix of two equally long strings that agree on ``known`` bytes."""
-    x = int.from_bytes(a[known:]) ^ int.from_bytes(b[known:])
-    return len(a) - (x.bit_length() + 7) // 8
-
-
 def decoded(shared: bytes, rest: bytes, length: int) -> Iterator[tuple[int, bytes]]:
     """Each string of a front-coded run with the length of the prefix it shares with the one before."""
     at, last = 0, b""
@@ -353,16 +351,17 @@ def merged(runs: list[Iterator[tuple[int, bytes]]]) -> Iterator[tuple[int, bytes
 
     Every waiting string keeps the length of the prefix that it shares with the last
     string that beat it.  Of two strings, the one that shares more with the last
-    winner is smaller; only when both share as much are they compared, from there on.
+    winner is smaller; only when both share as much are they compared.
     """
     size = 1
     while size < len(runs):
         size *= 2
-    done = (-1, b"", -1)
+    done = (-1, b"", -1, 0)
 
-    def advance(run: int) -> tuple[int, bytes, int]:
+    def advance(run: int) -> tuple[int, bytes, int, int]:
+        """The next string, also as a number: two of those are compared in one step."""
         entry = next(runs[run], None) if run < len(runs) else None
-        return done if entry is None else (entry[0], entry[1], run)
+        return done if entry is None else (*entry, run, int.from_bytes(entry[1]))
 
     def play(a: tuple, b: tuple) -> tuple[tuple, tuple]:
         """Winner and loser."""
@@ -370,10 +369,10 @@ def merged(runs: list[Iterator[tuple[int, bytes]]]) -> Iterator[tuple[int, bytes
             return (a, b) if a[0] > b[0] else (b, a)
         if a[0] < 0:
             return a, b
-        n = _shared_prefix(a[1], b[1], a[0])
-        if a[1] <= b[1]:
-            return a, (n, b[1], b[2])
-        return b, (n, a[1], a[2])
+        if a[3] > b[3]:
+            a, b = b, a
+        _, string, run, number = b
+        return a, (len(string) - ((a[3] ^ number).bit_length() + 7) // 8, string, run, number)
 
     losers = [done] * size
     level = [advance(r) for r in range(size)]
@@ -384,11 +383,16 @@ def merged(runs: list[Iterator[tuple[int, bytes]]]) -> Iterator[tuple[int, bytes
         level = [winner for winner, _ in games]
     winner = level[0]
     while winner[0] >= 0:
-        yield winner
+        yield winner[:3]
         at = (winner[2] + size) // 2
         winner = advance(winner[2])
         while at:
-            winner, losers[at] = play(winner, losers[at])
+            loser = losers[at]
+            # Most games are decided by the known lengths alone.
+            if loser[0] > winner[0]:
+                winner, losers[at] = loser, winner
+            elif loser[0] == winner[0]:
+                winner, losers[at] = play(winner, loser)
             at //= 2
 
 
@@ -481,75 +485,113 @@ def _runs(parts: int, crowded: np.ndarray):
 _RUN_SCHEMA = pa.schema([("part", pa.int32()), *((n, pa.binary()) for n in ("shared", "rest", "docs", "at", "before", "after", "windows", "repeats"))])
 
 
-def _judge_two(a: tuple[bytes, int, int, int, int], b: tuple[bytes, int, int, int, int]) -> Iterator[tuple[int, int, int]]:
-    """The same for two entries, from how far they agree on both sides of the anchor."""
-    if a[3] == b[3]:
-        return
-    after = min(_shared_prefix(a[0][:LENGTH], b[0][:LENGTH], ANCHOR) - ANCHOR, a[2], b[2])
-    before = min(_shared_prefix(a[0][LENGTH:], b[0][LENGTH:], 0), a[1], b[1])
-    if before + after >= SIDE:
-        _, _, _, doc, at = max(a, b, key=lambda e: e[3])
-        yield doc, at - before, at + ANCHOR + after
+def _agreed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """How many bytes each row of ``a`` shares with that of ``b``, from the first one on."""
+    differ = np.ones((len(a), a.shape[1] + 1), dtype=bool)
+    np.not_equal(a, b, out=differ[:, :-1])
+    return differ.argmax(axis=1)
 
 
-def _judge(group: list[tuple[bytes, int, int, int, int]]) -> Iterator[tuple[int, int, int]]:
-    """Removed spans of the entries ``(string, before, after, document, place)`` of one anchor.
+def judged(shared: np.ndarray, strings: np.ndarray, facts: np.ndarray) -> np.ndarray:
+    """Removed spans ``(document, start, end)`` around anchors, from all places of each in sorted order.
 
-    Every LENGTH bytes around the anchor belong to the first document that has them.
+    ``shared`` is the length of the prefix that a string shares with the one before, and a
+    row of ``facts`` is ``(before, after, document, place)``.  Every LENGTH bytes around an
+    anchor belong to the first document that has them.
     """
-    if len(group) == 2:
-        yield from _judge_two(*group)
-        return
-    owner = min(e[3] for e in group)
-    if all(e[3] == owner for e in group):
-        return
-    if len({e[:3] for e in group}) == 1:
-        yield from ((e[3], e[4] - e[1], e[4] + ANCHOR + e[2]) for e in group if e[3] > owner)
-        return
-    first: dict[tuple[int, bytes], int] = {}
-    windows = []
-    for string, before, after, doc, at in group:
-        # With j bytes before the anchor, SIDE - j follow it.
-        own = [(j, string[ANCHOR : LENGTH - j] + string[LENGTH : LENGTH + j]) for j in range(SIDE - after, before + 1)]
-        windows.append((own, doc, at))
-        for w in own:
-            if first.get(w, doc) >= doc:
-                first[w] = doc
-    for own, doc, at in windows:
-        gone = [w[0] for w in own if first[w] < doc]
-        for i, j in enumerate(gone):
-            if not i or gone[i - 1] != j - 1:
-                low = j
-            if i + 1 == len(gone) or gone[i + 1] != j + 1:
-                yield doc, at - j, at - low + LENGTH
+    new = shared < ANCHOR
+    first, group = np.flatnonzero(new), np.cumsum(new) - 1
+    before, after, doc, at = facts.T
+    # Most places agree with one in the anchor's first document as far as they reach, or have no other to agree with.
+    owner = np.lexsort((doc, group))[first][group]
+    behind = np.minimum(_agreed(strings[:, LENGTH:], strings[owner, LENGTH:]), np.minimum(before, before[owner]))
+    ahead = np.minimum(_agreed(strings[:, ANCHOR:LENGTH], strings[owner, ANCHOR:LENGTH]), np.minimum(after, after[owner]))
+    later = doc > doc[owner]
+    open_ = later & ((behind < before) | (ahead < after)) & (np.bincount(group)[group] > 2)
+    rest = np.bincount(group, weights=open_)[group] > 0
+    gone = later & (behind + ahead >= SIDE) & ~rest
+    spans = np.stack([doc, at - behind, at + ANCHOR + ahead], axis=1)[gone]
+    return np.concatenate([spans, _judge_each_window(shared[rest], strings[rest, LENGTH:], facts[rest])])
+
+
+def _judge_each_window(shared: np.ndarray, behind: np.ndarray, facts: np.ndarray) -> np.ndarray:
+    """The same by looking up the first document of every LENGTH bytes around the anchors."""
+    order = np.argsort(facts[:, 2], kind="stable")
+    before, after, doc, at = facts[order].T
+    backwards = np.argsort(np.ascontiguousarray(behind).view(f"S{SIDE}").ravel(), kind="stable")
+    known = np.append(0, _agreed(behind[backwards[1:]], behind[backwards[:-1]]))[: len(behind)]
+    low, high = np.full(len(doc), SIDE + 1), np.full(len(doc), -1)
+    left = np.zeros(len(doc), dtype=np.int64)
+    # With j bytes before the anchor, SIDE - j follow it.
+    for j in range(SIDE + 1):
+        left[backwards] = np.cumsum(known < j)
+        window = (np.cumsum(shared < LENGTH - j) * (len(doc) + 1) + left)[order]
+        own = np.flatnonzero((before >= j) & (after >= SIDE - j))
+        _, first, same = np.unique(window[own], return_index=True, return_inverse=True)
+        gone = own[doc[own] > doc[own[first[same]]]]
+        low[gone], high[gone] = np.minimum(low[gone], j), j
+    # All of them hold the anchor, so what lies between the outermost two is covered.
+    gone = high >= 0
+    return np.stack([doc, at - high, at - low + LENGTH], axis=1)[gone]
+
+
+def _by_anchor(strings: Iterator[tuple[int, bytes, int]]) -> Iterator[list[tuple[int, bytes, int]]]:
+    """Merged strings, JUDGED or more at a time, with all places of an anchor together."""
+    some: list[tuple[int, bytes, int]] = []
+    for entry in strings:
+        if entry[0] < ANCHOR and len(some) >= JUDGED:
+            yield some
+            some = []
+        some.append(entry)
+    if some:
+        yield some
 
 
 def _merge(parts: int):
     def merge(key: tuple, rows: pa.Table) -> pa.Table:
         """Merge the runs of one part and judge each anchor's neighbours."""
-        found: list[tuple[int, int, int]] = []
-        runs, facts = [], []
+        runs, facts = [], [np.zeros((0, 4), dtype=np.int64)]
         windows = [np.frombuffer(x.as_py() or b"", dtype="<i8") for x in rows["windows"]]
         none = np.zeros((0, 3), dtype=np.int64)
-        repeats = [_loosened(x.as_py(), "<i8", 3) if x.is_valid else none for x in rows["repeats"]]
+        removed = [_loosened(x.as_py(), "<i8", 3) if x.is_valid else none for x in rows["repeats"]]
+        removed.append(_judge_windows(np.concatenate(windows).reshape(-1, 5)))
         for r in rows.filter(pc.is_valid(rows["shared"])).to_pylist():
             runs.append(decoded(r["shared"], zstandard.decompress(r["rest"]), LENGTH + SIDE))
-            numbers = [_loosened(r[n], k).tolist() for n, k in (("before", "u1"), ("after", "u1"), ("docs", "<i8"), ("at", "<u4"))]
-            facts.append(zip(*numbers, strict=True))
-        group: list[tuple[bytes, int, int, int, int]] = []
-        for shared, string, run in merged(runs):
-            if shared < ANCHOR and group:
-                found += _judge(group)
-                group = []
-            group.append((string, *next(facts[run])))
-        found += _judge(group) if group else []
-        judged = [np.array(found, dtype=np.int64).reshape(-1, 3), _judge_windows(np.concatenate(windows).reshape(-1, 5))]
-        removed = np.concatenate([*judged, *repeats])
+            numbers = [_loosened(r[n], k) for n, k in (("before", "u1"), ("after", "u1"), ("docs", "<i8"), ("at", "<u4"))]
+            facts.append(np.stack(numbers, axis=1, dtype=np.int64, casting="unsafe"))
+        unread = np.cumsum([len(f) for f in facts])[:-1]
+        facts = np.concatenate(facts)
+        for some in _by_anchor(merged(runs)):
+            shared, strings, run = zip(*some, strict=True)
+            # The strings of one run come in its order.
+            order = np.argsort(run, kind="stable")
+            count = np.bincount(run, minlength=len(runs))
+            own = np.empty(len(run), dtype=np.int64)
+            own[order] = np.arange(len(run)) + np.repeat(unread - np.cumsum(count) + count, count)
+            unread = unread + count
+            text = np.frombuffer(b"".join(strings), dtype=np.uint8).reshape(-1, LENGTH + SIDE)
+            removed.append(judged(np.array(shared), text, facts[own]))
+        removed = np.concatenate(removed)
         return pa.table(_packed(removed[:, 0], removed[:, 1:], parts))
 
     return merge
 
 
+@contextmanager
+def _exchanges_removed(spark: SparkSession) -> Iterator[None]:
+    """Spark removes the files of an exchange when the query that made it ends, not some time later.
+
+    For queries whose rows are stored: each step here exchanges as much as the texts themselves.
+    """
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, "false")
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Every document without the bytes that a document with a smaller id already has.
 
@@ -563,15 +605,15 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     narrow = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
     known = narrow.where("doc_id is not null")
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    repeated = written(
-        known.mapInArrow(_fingerprints(parts), _FINGERPRINTS).groupBy("part").applyInArrow(_repeated(CROWD, parts), _REPEATED),
-        "repeated-anchors",
-    )
+    anchored = known.mapInArrow(_fingerprints(parts), _FINGERPRINTS)
+    with _exchanges_removed(docs.sparkSession):
+        repeated = written(anchored.groupBy("part").applyInArrow(_repeated(CROWD, parts), _REPEATED), "repeated-anchors")
     most = repeated.select(F.inline("crowded")).orderBy(F.desc("places"), "anchor").limit(MAX_CROWDED)
     crowded = most.select("anchor").toPandas()["anchor"].to_numpy(np.int64).view(np.uint64)
     places = repeated.where("part is not null").groupBy("part").applyInArrow(_by_document(1), "doc_id long, places binary")
     runs = known.join(places, "doc_id").mapInArrow(_runs(parts, crowded), _RUN)
-    spans = written(runs.groupBy("part").applyInArrow(_merge(parts), _REMOVED), "repeated-spans")
+    with _exchanges_removed(docs.sparkSession):
+        spans = written(runs.groupBy("part").applyInArrow(_merge(parts), _REMOVED), "repeated-spans")
     spans = spans.groupBy("part").applyInArrow(_by_document(2), "doc_id long, places binary")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

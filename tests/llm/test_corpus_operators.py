@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import cProfile
 import os
+import time
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -176,6 +180,44 @@ def test_merge_of_front_coded_runs():
     assert [s for _, s, _ in suffix_dedup.merged(coded)] == sorted(s for r in runs for s in r)
 
 
+def test_merging_takes_few_steps_for_each_string(monkeypatch):
+    """Made-up texts of a few phrases, so that an anchor stands in many documents between different words."""
+    monkeypatch.setattr(suffix_dedup, "JUDGED", 300, raising=False)
+    rng = np.random.default_rng(12)
+    phrases = [_text(rng, 9) for _ in range(12)] + ["\0" * 30, "a\0b", "end"]
+    texts = ["\0".join(rng.choice(phrases, int(rng.integers(1, 9)))).encode() for _ in range(400)]
+    runs = []
+    for low in range(0, len(texts), 25):
+        own = texts[low : low + 25]
+        places = [suffix_dedup.anchors(t, np.array([len(t)]))[0].astype("<u4").tobytes() for t in own]
+        batch = pa.RecordBatch.from_arrays([pa.array(range(low, low + 25)), pa.array([t.decode() for t in own]), pa.array(places)], ["doc_id", "text", "places"])
+        runs += suffix_dedup._runs(1, np.zeros(0, dtype=np.uint64))(iter([batch]))
+    runs = pa.Table.from_batches(runs)
+    profile = cProfile.Profile()
+    found = profile.runcall(suffix_dedup._merge(1), (pa.scalar(0),), runs)
+    n_strings = sum(len(r.as_py()) for r in runs["shared"] if r.is_valid)
+    assert n_strings > 3000 and sum(entry.callcount for entry in profile.getstats()) < 25 * n_strings
+
+    spans = {r["doc_id"]: np.frombuffer(r["places"], dtype="<u4").reshape(-1, 2) for r in suffix_dedup._by_document(2)((), found).to_pylist()}
+    seen: set[bytes] = set()
+    for i, text in enumerate(texts):
+        windows = [text[p : p + 50] for p in range(len(text) - 49)]
+        gone = {q for p, w in enumerate(windows) if w in seen for q in range(p, p + 50)}
+        assert gone == {q for a, b in spans.get(i, ()) for q in range(a, b)}
+        seen.update(windows)
+
+
+def test_stored_steps_leave_no_exchange_on_disk(spark, rows):
+    folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    exchanged = lambda: {f for d in folders for f in Path(d).rglob("shuffle_*.data")}
+    docs, before = spark.createDataFrame(rows, DOCS), exchanged()
+    suffix_dedup.remove_repeats(docs)
+    until = time.monotonic() + 20
+    while exchanged() - before and time.monotonic() < until:
+        time.sleep(0.2)
+    assert not exchanged() - before
+
+
 def test_boilerplate_lines(spark, none):
     bar = "Home | About us | Contact | Imprint"
     rows = [(i, f"{bar}\nown text of {i}\n{bar}", f"s{i % 12}", None) for i in range(24)]
