Access lines: extract each field once when unusable lines are left out

Symptom: batch_text_archive and every other job that leaves out unusable access lines spent most of its JVM time on cutting lines into fields.
Evidence: The filter named the address and the timestamp twice each, and every mention decoded the line and cut all of it at its spaces again.
Fix: The test for blank fields names its field once, and the timestamp is found without cutting what follows it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1226 -> 1273 s, shuffle 0.34 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 1.38 GB, longest task 35 -> 42 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 3639 -> 2203 s, shuffle 1.81 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 11.71 -> 8.32 GB, longest task 61 -> 35 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 1 GB of input CPU 1155 -> 984 s, shuffle 0.34 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 1.38 GB, longest task 29 -> 28 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -42,9 +42,10 @@ def log_timestamp(line: Column | str) -> Column:
     """Fourth space-separated token with every ``[`` and ``]`` removed.
 
     Trailing spaces are dropped first, so a line cut after ``- -`` has fewer
-    than four tokens and gives null.
+    than four tokens and gives null.  What follows the fourth token is left
+    uncut: a line has many more.
     """
-    tokens = F.split(F.rtrim(_col(line)), " ")
+    tokens = F.split(F.rtrim(_col(line)), " ", 5)
     return F.translate(F.get(tokens, 3), "[]", "")
 
 
@@ -100,7 +101,8 @@ def archive_timestamp(pair: Column | str) -> Column:
 
 
 def _blank(c: Column) -> Column:
-    return c.isNull() | (c == "")
+    """Null or empty; names ``c`` once, as a filter extracts the field each time it is named."""
+    return F.coalesce(c, F.lit("")) == ""
 
 
 def count_reason(ip: Column | str) -> Column:

@@ -59,6 +59,14 @@ def test_extraction_and_reasons(parsed, i):
     assert (row.reason_count, row.reason_last_seen) == (reason_count, reason_last_seen)
 
 
+def test_filter_on_reason_extracts_each_field_once(spark):
+    lines = parse_access_lines(record_value(topic_records(spark, [access_line("10.0.0.1"), None, ""])))
+    good = lines.filter(F.col("reason_last_seen").isNull()).select("partition")
+    plan = good._jdf.queryExecution().optimizedPlan().toString()
+    assert (plan.count("substring_index("), plan.count("split(")) == (1, 1)
+    assert good.count() == 1
+
+
 def test_invalid_utf8_decodes_to_text(spark):
     # Made-up record whose bytes are not valid UTF-8.
     bad = b'10.0.0.1 - - [01/Nov/2026:10:00:00 +0000] "GET / HTTP/1.1 \xff\xfe" 200 1'
