Text archive: find the batches to read back without parsing lines again

Symptom: batch_text_archive parsed every access line a third time, only to learn which batches its archive has.
Evidence: The list of batches came from the usable lines, so the scan read and cut up all text for its filter.
Fix: The list comes from all lines, which needs only their record times; a batch without usable lines has no folder and adds nothing.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1226 -> 1273 s, shuffle 0.34 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 1.38 GB, longest task 35 -> 42 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 3639 -> 2203 s, shuffle 1.81 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 11.71 -> 8.32 GB, longest task 61 -> 35 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 1 GB of input CPU 1155 -> 984 s, shuffle 0.34 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 1.38 GB, longest task 29 -> 28 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -136,6 +136,8 @@ def read_archive(spark: SparkSession, root: str, batch: str) -> DataFrame:
 def read_batches(batches: DataFrame, root: str, batch: str) -> DataFrame:
     """What ``read_archive`` gives for the distinct values of ``batch`` in ``batches``.
 
+    Values that have no folder add nothing.
+
     Tasks list the folders and read the files, so that the driver never holds a
     list of them all.
     """

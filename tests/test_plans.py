@@ -7,6 +7,7 @@ import os
 import pytest
 
 from logtally.plans import batch
+from rows import access_line, topic_records
 
 JOBS = [
     "visits_by_ip_job",
@@ -48,3 +49,14 @@ def test_scan_reads_only_needed_columns(spark, data_root):
 def test_geo_document_parsed_once(spark, data_root):
     plan = plan_text(batch.visits_by_country_job(spark, os.path.join(data_root, "sf0.001")))
     assert plan.count("parseJson") == 1
+
+
+def test_text_archive_is_read_back_without_the_lines(spark, scratch):
+    # Made-up lines: the third second has only a line without a timestamp, the fourth only a null.
+    values = [access_line("10.0.0.1"), access_line("10.0.0.2"), access_line("10.0.0.2"), "10.0.0.3 - -", None]
+    topic_records(spark, values, seconds=[0, 1, 1.5, 2, 3]).write.parquet(f"{scratch}/access_records.parquet")
+    archive = batch.batch_text_archive_job(spark, scratch)
+    assert "ReadSchema: struct<topic:string,timestamp:timestamp>" in plan_text(archive)
+    assert sorted((r.batch_start.second, r.value) for r in archive.collect()) == [
+        (0, "10.0.0.1,01/Nov/2026:10:00:00"), *[(1, "10.0.0.2,01/Nov/2026:10:00:00")] * 2,
+    ]
