Last seen: archive a micro-batch without sampling, sorting or shuffling it

Symptom: last_seen_by_ip went over each micro-batch once more than its outputs need, then shuffled, sorted and passed it through Python.
Evidence: The archive writer looked for ranges of batches to deal out, but a micro-batch is a single batch with a single folder.
Fix: For one batch, the tasks that have the lines write them directly. The number of files follows the tasks that read the batch, not the shuffle partitions.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 809 -> 643 s, shuffle 0.29 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 9.79 -> 4.18 GB, longest task 16 -> 23 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 2868 -> 2060 s, shuffle 1.77 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 44.06 -> 20.53 GB, longest task 30 -> 28 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 697 -> 625 s, shuffle 0.29 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 9.79 -> 4.18 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -88,7 +88,22 @@ def _write_new(uri: str, batch: str):
     return write
 
 
-def write_archive(lines: DataFrame, root: str, batch: str) -> None:
+def _by_batch(rows: DataFrame, root: str, batch: str) -> DataFrame:
+    """Bring each batch's lines together; write small new batches and keep the lines of all others."""
+    spark = rows.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = (
+        rows.withColumn("value", F.col("value").cast("binary"))
+        .repartitionByRange(parts, batch, "value")
+        .sortWithinPartitions(batch)
+    )
+    uri = _address(spark, root)
+    if uri:
+        rows = rows.mapInArrow(_write_new(uri, batch), rows.schema)
+    return rows.withColumn("value", F.col("value").cast("string"))
+
+
+def write_archive(lines: DataFrame, root: str, batch: str, *, one_batch: bool = False) -> None:
     """Write archive lines into one folder per value of ``batch``, a whole number.
 
     Rows are range-partitioned on the batch and then the line text, so a batch
@@ -105,21 +120,16 @@ def write_archive(lines: DataFrame, root: str, batch: str) -> None:
     large or split over tasks.  If the write fails, writing the same lines again
     replaces what it left.
 
+    With ``one_batch``, all lines are of the same batch, as in a stream.  Then each
+    task writes the lines that it has: nothing is sampled, shuffled or sorted.
+
     Each value takes one line; line feeds and backslashes in it are escaped.
     """
-    spark = lines.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = (
-        lines.select(F.col(batch).cast("bigint").alias(batch), escape_line("value").cast("binary").alias("value"))
-        .repartitionByRange(parts, batch, "value")
-        .sortWithinPartitions(batch)
-    )
-    uri = _address(spark, root)
-    if uri:
-        rows = rows.mapInArrow(_write_new(uri, batch), rows.schema)
+    rows = lines.select(F.col(batch).cast("bigint").alias(batch), escape_line("value").alias("value"))
+    if not one_batch:
+        rows = _by_batch(rows, root, batch)
     (
-        rows.withColumn("value", F.col("value").cast("string"))
-        .write.mode("overwrite")
+        rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(batch)
         .text(root)

@@ -229,6 +229,7 @@ def start_last_seen_by_ip(
                     archive_lines(batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")), BATCH_COLUMN),
                     folders.archive,
                     BATCH_COLUMN,
+                    one_batch=True,
                 )
             if on_error == QUARANTINE:
                 write_batch(

@@ -134,6 +134,19 @@ def test_archive_of_many_small_batches(spark, scratch):
     assert order(AR.read_archive(spark, root, "batch_id").collect()) == expected
 
 
+def test_a_streamed_batch_is_archived_by_the_tasks_that_read_it(spark, scratch):
+    values = [access_line(f"10.0.0.{i % 7}") for i in range(100)] + [None, "", "10.0.0.9 - -"]
+    stage(topic_records(spark, values), f"{scratch}/topic", "a")
+    folders = J.JobFolders(f"{scratch}/last_seen")
+    lines = J.access_lines(stream_topic(spark, f"{scratch}/topic", fmt="parquet", starting="earliest"))
+    J.finish(J.start_last_seen_by_ip(lines, folders, trigger=J.available_now()))
+    archive = AR.read_archive(spark, folders.archive, "batch_id")
+    assert len(archive.inputFiles()) == 1
+    expected = [(0, f"10.0.0.{i % 7},01/Nov/2026:10:00:00") for i in range(100)]
+    assert sorted(tuple(r) for r in archive.collect()) == sorted(expected)
+    assert spark.read.parquet(folders.quarantine).count() == 3
+
+
 def test_log_folder_reads_each_file_once(spark, scratch):
     logs = f"{scratch}/logs"
     os.makedirs(logs)
